@@ -27,24 +27,34 @@ def _places(
     descending: bool,
     order: list[Column],
     bounded_buckets: bool,
+    groups: list[str] | None = None,
 ) -> DataFrame:
     """For distinct key rows carrying weight ``_n``: ``_before`` (weight of keys strictly before,
-    in the given order) and ``_total`` (all weight). ``bounded_buckets`` says the bucket
-    expression has a fixed number of values, so the bucket table may be broadcast."""
+    in the given order, within the same ``groups``) and ``_total`` (all weight of the group).
+    ``bounded_buckets`` says the bucket expression (times the groups) has a fixed number of
+    values, so the bucket table may be broadcast."""
+    groups = groups or []
     keyed = keys.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
+    sizes = keyed.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_bucket_n"))
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    earlier_buckets = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = (
+        Window.partitionBy(*groups).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = sizes.select(
+        *groups,
         "_bucket",
         F.coalesce(F.sum("_bucket_n").over(earlier_buckets), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_n").over(Window.partitionBy()).alias("_total"),
+        F.sum("_bucket_n").over(Window.partitionBy(*groups)).alias("_total"),
+    )
+    inside = (
+        Window.partitionBy(*groups, "_bucket")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = keyed.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
     if bounded_buckets:
         offsets = F.broadcast(offsets)
-    return placed.join(offsets, on="_bucket", how="inner").select(
+    return placed.join(offsets, on=[*groups, "_bucket"], how="inner").select(
         *[c for c in keys.columns if c != "_n"],
         (F.col("_offset") + F.col("_inside")).alias("_before"),
         F.col("_total"),
@@ -52,27 +62,39 @@ def _places(
 
 
 def rank_by_score(
-    df: DataFrame, score: str, rank_col: str = "rank", total_col: str | None = "outof"
+    df: DataFrame,
+    score: str,
+    rank_col: str = "rank",
+    total_col: str | None = "outof",
+    groups: list[str] | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1 + rows whose score, rounded to 12 decimals, is strictly greater.
 
     Equal rounded scores share a rank and leave a gap after them. ``total_col`` (if given) is the
-    number of rows with a score. Scores must lie in [0, 1]; rows with a NULL score get NULLs.
+    number of rows with a score. With ``groups``, ranks and totals are computed within each group
+    (the groups must be few, e.g. a handful of dates or splits). Scores must lie in [0, 1]; rows
+    with a NULL score get NULLs.
     """
+    groups = groups or []
     with_key = df.withColumn("_key", rank_key(F.col(score)))
-    keys = with_key.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+    keys = with_key.where(F.col("_key").isNotNull()).groupBy(*groups, "_key").agg(
         F.count(F.lit(1)).alias("_n")
     )
     bucket = F.least(
         F.greatest(F.floor(F.col("_key") * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS - 1)
     )
     places = _places(
-        keys, bucket, descending=True, order=[F.col("_key").desc()], bounded_buckets=True
+        keys,
+        bucket,
+        descending=True,
+        order=[F.col("_key").desc()],
+        bounded_buckets=True,
+        groups=groups,
     )
-    cols = [F.col("_key"), (F.col("_before") + 1).cast("int").alias(rank_col)]
+    cols = [*groups, F.col("_key"), (F.col("_before") + 1).cast("int").alias(rank_col)]
     if total_col:
         cols.append(F.col("_total").cast("bigint").alias(total_col))
-    return with_key.join(places.select(*cols), on="_key", how="left").drop("_key")
+    return with_key.join(places.select(*cols), on=[*groups, "_key"], how="left").drop("_key")
 
 
 def position_by_name(

@@ -136,3 +136,36 @@ def count_vs_overall(cells: DataFrame, directory: DataFrame, count: str = "3-0")
         "pitcher", "pitcher_name", "count", "ff_p_total", "ff_p",
         (F.col("ff_p") - F.col("ff_p_total")).alias("gap"), "num_count",
     )
+
+
+def grouped_published_scores(
+    tallies: DataFrame, groups: list[str], weight_cols: tuple[str, str] = ("num_count", "n_fast")
+) -> DataFrame:
+    """Published score per (``groups``, pitcher), each group scored on its own.
+
+    ``tallies`` holds ``groups``, ``pitcher``, ``count`` and the cell's pitches and fastballs
+    (columns ``weight_cols``; they may be fractional weights). League weights come from each
+    group's own cells; no qualification is applied here. Returns ``groups``, ``pitcher``,
+    ``mixingscore`` and ``num_total`` (the pitcher's pitches in the group).
+
+    The league table has at most 12 rows per group, so with few groups it is broadcast.
+    """
+    n_col, f_col = weight_cols
+    league = tallies.groupBy(*groups, "count").agg(F.sum(n_col).alias("_league_n"))
+    league = league.select(
+        *groups,
+        "count",
+        share(F.col("_league_n"), F.sum("_league_n").over(Window.partitionBy(*groups))).alias(
+            "freq"
+        ),
+    )
+    by_pitcher = Window.partitionBy(*groups, "pitcher")
+    cells = (
+        tallies.join(F.broadcast(league), on=[*groups, "count"], how="inner")
+        .withColumn("_ff_p", share(F.col(f_col), F.col(n_col)))
+        .withColumn("_adj", F.sum(F.col("_ff_p") * F.col("freq")).over(by_pitcher))
+    )
+    return cells.groupBy(*groups, "pitcher").agg(
+        F.sum(F.abs(F.col("_ff_p") - F.col("_adj")) * F.col("freq")).alias("mixingscore"),
+        F.sum(n_col).alias("num_total"),
+    )

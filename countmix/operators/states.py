@@ -34,7 +34,8 @@ def count_states(pitches: DataFrame, outcomes: DataFrame) -> DataFrame:
     * ``last``: the at-bat's final pitch; there ``next_count`` is the outcome class.
     * ``balls, strikes, count``: the previous pitch's values, ``0, 0, '0-0'`` on the first pitch.
       Since the previous pitch is never the last one, they equal the counts *excluding* this pitch.
-    * Every pitch advances the count, whatever its code, and a pitcher change keeps it.
+    * Every pitch advances the count, whatever its code, and a pitcher change keeps it;
+      ``prev_pitcher`` is the previous pitch's pitcher (NULL on the first pitch).
 
     ``pitches`` should hold one row per pitch (see :func:`dedup_pitches`); ``outcomes`` maps
     ``event`` to ``simple_event`` and is small.
@@ -49,6 +50,7 @@ def count_states(pitches: DataFrame, outcomes: DataFrame) -> DataFrame:
         .withColumn("_balls_to_date", _running(is_ball, seq))
         .withColumn("_strikes_to_date", _running(is_strike, seq))
         .withColumn("last", F.lead(F.lit(1), 1).over(seq).isNull())
+        .withColumn("prev_pitcher", F.lag("pitcher", 1).over(seq))
         .withColumn("next_balls", F.least(F.col("_balls_to_date"), F.lit(MAX_BALLS)).cast("int"))
         .withColumn(
             "next_strikes", F.least(F.col("_strikes_to_date"), F.lit(MAX_STRIKES)).cast("int")

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countmix.operators import chart
+from countmix.operators import analysis as an
+from countmix.operators import atbats, chart
 from countmix.operators import lookups as lk
 from countmix.operators.documents import offspeed_profile_wide as _wide
+from countmix.operators.quality import pitch_log_quality as _quality
 from countmix.operators.rates import (
     frequent_pitch_types as _frequent,
     pitch_mix_by_count as _mix,
@@ -195,3 +197,102 @@ def heatmap_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def pitcher_headlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Viewer headline per document."""
     return chart.pitcher_headlines(Season(spark, base_dir).documents)
+
+
+# -- at-bats and data quality --------------------------------------------------------------
+def at_bat_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per at-bat with pitch count, pitchers, outcome and a final-count check."""
+    return atbats.at_bat_summary(Season(spark, base_dir).states)
+
+
+def pitcher_change_at_bats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mid at-bat pitcher changes with the inherited count."""
+    return atbats.pitcher_change_at_bats(Season(spark, base_dir).states)
+
+
+def count_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each count leads to each next state."""
+    return atbats.count_transitions(Season(spark, base_dir).states)
+
+
+def outcome_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome classes by the count before the final pitch."""
+    return atbats.outcome_by_count(Season(spark, base_dir).states)
+
+
+def pitch_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copies, NULLs, unknown codes, shared order keys and late loads in the raw log."""
+    s = Season(spark, base_dir)
+    return _quality(s.raw_pitches, s.outcomes, s.classes)
+
+
+# -- analyses ------------------------------------------------------------------------------
+def score_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation between each pair of the three scores."""
+    return an.score_agreement(Season(spark, base_dir).scores)
+
+
+def score_by_repertoire(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published score summarized by number of fastball types."""
+    return an.score_by_repertoire(Season(spark, base_dir).scores)
+
+
+def own_count_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Own share of pitches per count beside the league share."""
+    return an.own_count_mix(Season(spark, base_dir).cells)
+
+
+def export_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Qualified pitchers the export drops or must disambiguate."""
+    s = Season(spark, base_dir)
+    return an.export_gaps(s.ranking, s.directory)
+
+
+def split_half_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published score on odd and even at-bats separately."""
+    s = Season(spark, base_dir)
+    return an.split_half_scores(s.eligible, s.ranking)
+
+
+def platoon_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published score within same-hand and opposite-hand matchups."""
+    s = Season(spark, base_dir)
+    return an.platoon_scores(s.eligible, s.threshold)
+
+
+def threshold_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Qualified pitchers and leader per qualification threshold."""
+    return an.threshold_sensitivity(spark, Season(spark, base_dir).tallies)
+
+
+def season_to_date_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores and ranks as of the end of each month of the season."""
+    s = Season(spark, base_dir)
+    return an.season_to_date_scores(spark, s.eligible, threshold=s.threshold)
+
+
+def approx_batters_faced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct batters per pitcher."""
+    return an.approx_batters_faced(Season(spark, base_dir).pitches)
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate deciles of the published score."""
+    return an.approx_score_quantiles(Season(spark, base_dir).ranking)
+
+
+def bootstrap_score_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap intervals of each qualified pitcher's published score."""
+    s = Season(spark, base_dir)
+    return an.bootstrap_score_intervals(s.eligible, s.ranking)
+
+
+def count_shuffle_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permutation test of each qualified pitcher's published score."""
+    return an.count_shuffle_test(Season(spark, base_dir).cells)
+
+
+def fastball_count_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shrunken fastball probability per pitcher and count."""
+    s = Season(spark, base_dir)
+    return an.fastball_count_model(s.tallies, s.grid)
