@@ -15,8 +15,12 @@ from countmix.functions import MAX_BALLS, MAX_STRIKES, count_label
 AT_BAT = ["gid", "ab_num"]
 
 
-def at_bat_order() -> Window:
-    return Window.partitionBy(*AT_BAT).orderBy("pitch_seq", "pitch_id")
+#: Pitch order within an at-bat for the scraped log; ``pitch_id`` breaks ties.
+PITCH_ORDER = ["pitch_seq", "pitch_id"]
+
+
+def at_bat_order(order: list[str] | None = None) -> Window:
+    return Window.partitionBy(*AT_BAT).orderBy(*(order or PITCH_ORDER))
 
 
 def _running(condition: Column, window: Window) -> Column:
@@ -26,7 +30,9 @@ def _running(condition: Column, window: Window) -> Column:
     )
 
 
-def count_states(pitches: DataFrame, outcomes: DataFrame) -> DataFrame:
+def count_states(
+    pitches: DataFrame, outcomes: DataFrame, order: list[str] | None = None
+) -> DataFrame:
     """Every pitch with the count before it (``balls, strikes, count``) and after it.
 
     * ``next_balls`` / ``next_strikes``: balls (``type == 'B'``) and strikes (``type == 'S'``) so far,
@@ -38,9 +44,10 @@ def count_states(pitches: DataFrame, outcomes: DataFrame) -> DataFrame:
       ``prev_pitcher`` is the previous pitch's pitcher (NULL on the first pitch).
 
     ``pitches`` should hold one row per pitch (see :func:`dedup_pitches`); ``outcomes`` maps
-    ``event`` to ``simple_event`` and is small.
+    ``event`` to ``simple_event`` and is small. ``order`` lists the columns that order an at-bat's
+    pitches (by default ``pitch_seq, pitch_id``; raw files use ``file_name, line_no``).
     """
-    seq = at_bat_order()
+    seq = at_bat_order(order)
     is_ball = F.col("type") == "B"
     is_strike = F.col("type") == "S"
     ball_before = F.coalesce(is_ball, F.lit(False)).cast("int")

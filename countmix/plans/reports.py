@@ -23,8 +23,12 @@ from countmix.operators.rates import (
 from countmix.operators.scores import count_vs_overall as _vs_overall
 from countmix.operators.scores import leaderboard
 from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS
-from countmix.plans.season import Season
-from countmix.sources.tables import read_pitches, read_players
+from countmix.plans import jobs
+from countmix.plans.season import Season, season_scores_table
+from countmix.session import fresh_dir
+from countmix.sources import csv_lines as csv
+from countmix.sources.documents_json import document_cells
+from countmix.sources.tables import read_pitch_files, read_pitches, read_players
 
 
 # -- lookups and enrichment ----------------------------------------------------------------
@@ -296,3 +300,88 @@ def fastball_count_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shrunken fastball probability per pitcher and count."""
     s = Season(spark, base_dir)
     return an.fastball_count_model(s.tallies, s.grid)
+
+
+# -- raw files -----------------------------------------------------------------------------
+def pitch_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the raw pitch files into typed rows; writes the pitch and quarantine tables."""
+    out = fresh_dir(spark, "pitch_csv_scan")
+    return csv.scan_pitch_files(read_pitch_files(spark, base_dir), out).select(*csv.GOOD_COLUMNS)
+
+
+def csv_season_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the raw pitch files into a typed table; a rerun over the same files adds nothing."""
+    state = fresh_dir(spark, "csv_season_load")
+    lines = read_pitch_files(spark, base_dir)
+    csv.load_pitch_files(lines, state)
+    return csv.load_pitch_files(lines, state)
+
+
+def csv_predictivity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published scores straight from the raw files, pitch order being line order."""
+    good = csv.good_rows(csv.parse_pitch_lines(read_pitch_files(spark, base_dir)))
+    s = Season(spark, base_dir, pitches=good, order=["file_name", "line_no"], dedup=False)
+    return season_scores_table(s).select(
+        "pitcher", "pitcher_name", "mean_abs_diff", "sq_diff", "mixingscore", "rank", "outof"
+    )
+
+
+# -- exports and jobs ----------------------------------------------------------------------
+def pitcher_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as one JSON object, then read the cells back from the file."""
+    path = fresh_dir(spark, "pitcher_json_export") + "/allPitchers.json"
+    return document_cells(jobs.export_documents(Season(spark, base_dir), path))
+
+
+def export_key_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of an exported document file in file order, with their observed cell counts."""
+    path = fresh_dir(spark, "export_key_listing") + "/allPitchers.json"
+    back = jobs.export_documents(Season(spark, base_dir), path)
+    observed = F.size(F.filter("allCounts", lambda c: c["pitches"].isNotNull()))
+    return back.select("position", "doc_key", observed.cast("int").alias("n_observed"))
+
+
+def season_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole scoring job; writes cells, scores and leaderboards and returns the scores."""
+    return jobs.season_score_job(spark, base_dir, fresh_dir(spark, "season_score_job"))
+
+
+def document_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole export job; writes and checks the viewer's JSON file and returns its cells."""
+    return jobs.document_export_job(spark, base_dir, fresh_dir(spark, "document_export_job"))
+
+
+def chart_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes heatmap corners, labels and tiles; returns the corners with names."""
+    return jobs.chart_data_job(spark, base_dir, fresh_dir(spark, "chart_data_job"))
+
+
+def player_directory_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the player directory and a review table of conflicting spellings."""
+    return jobs.player_directory_load(spark, base_dir, fresh_dir(spark, "player_directory_load"))
+
+
+def pitch_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the pitch log into a clean table month by month of load time, then replay the last
+    month; replays and re-loads never duplicate a pitch."""
+    target = fresh_dir(spark, "pitch_upsert_merge")
+    raw = read_pitches(spark, base_dir)
+    month = F.date_format("loaded_at", "yyyy-MM")
+    bounds = raw.agg(F.min(month).alias("lo"), F.max(month).alias("hi")).first()
+    if bounds.lo is None:
+        jobs.merge_pitch_batch(spark, raw, target, "empty")
+        return jobs.read_merged_pitches(spark, target)
+    months = _month_range(bounds.lo, bounds.hi)
+    for m in months:
+        jobs.merge_pitch_batch(spark, raw.where(month == F.lit(m)), target, m)
+    jobs.merge_pitch_batch(spark, raw.where(month == F.lit(months[-1])), target, months[-1])
+    return jobs.read_merged_pitches(spark, target)
+
+
+def _month_range(lo: str, hi: str) -> list[str]:
+    y, m = int(lo[:4]), int(lo[5:7])
+    out = []
+    while f"{y:04d}-{m:02d}" <= hi:
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out

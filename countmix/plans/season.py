@@ -40,7 +40,11 @@ REPERTOIRE_SHARE = 0.1
 
 
 class Season:
-    """Lazy scoring stages over the tables in ``base_dir``."""
+    """Lazy scoring stages over the tables in ``base_dir``.
+
+    ``pitches`` replaces the pitch log read from ``base_dir`` (for example pitches parsed from raw
+    files); ``order`` gives the at-bat order columns and ``dedup=False`` keeps repeated rows.
+    """
 
     def __init__(
         self,
@@ -49,12 +53,16 @@ class Season:
         threshold: int = QUALIFY_THRESHOLD,
         min_share: float = REPERTOIRE_SHARE,
         pitches: DataFrame | None = None,
+        order: list[str] | None = None,
+        dedup: bool = True,
     ):
         self.spark = spark
         self.base_dir = base_dir
         self.threshold = threshold
         self.min_share = min_share
         self._pitches = pitches
+        self.order = order
+        self.dedup = dedup
 
     # -- inputs ------------------------------------------------------------------------------
     @cached_property
@@ -63,8 +71,8 @@ class Season:
 
     @cached_property
     def pitches(self) -> DataFrame:
-        """One row per pitch id, its earliest load."""
-        return dedup_pitches(self.raw_pitches)
+        """One row per pitch id, its earliest load (or the given rows as they are)."""
+        return dedup_pitches(self.raw_pitches) if self.dedup else self.raw_pitches
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -85,7 +93,7 @@ class Season:
     # -- pitch level -------------------------------------------------------------------------
     @cached_property
     def states(self) -> DataFrame:
-        return count_states(self.pitches, self.outcomes)
+        return count_states(self.pitches, self.outcomes, self.order)
 
     @cached_property
     def eligible(self) -> DataFrame:

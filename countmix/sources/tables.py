@@ -6,6 +6,7 @@ job starts. Extra columns in the files are ignored, so column pruning reaches th
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,3 +118,11 @@ def read_pitch_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_pitch_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_declared(spark, table_path(base_dir, "pitch_files"), PITCH_FILE_SCHEMA)
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
