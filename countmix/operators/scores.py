@@ -42,27 +42,27 @@ def qualified_cells(
     """
     by_pitcher = Window.partitionBy("pitcher")
     ff_p = share(F.col("n_fast"), F.col("num_count"))
+    num_total = F.sum("num_count").over(by_pitcher)
     flags = [
-        (share(F.sum(f"n_{flag}").over(by_pitcher), F.col("num_total")) > F.lit(min_share)).cast(
-            "int"
-        )
+        (share(F.sum(f"n_{flag}").over(by_pitcher), num_total) > F.lit(min_share)).cast("int")
         for flag, _ in REPERTOIRE_TYPES
     ]
-    cells = (
-        tallies.join(F.broadcast(league.select("count", "freq")), on="count", how="left")
-        .withColumn("ff_p", ff_p)
-        .withColumn("num_total", F.sum("num_count").over(by_pitcher).cast("bigint"))
-        .withColumn("ff_p_total", share(F.sum("n_fast").over(by_pitcher), F.col("num_total")))
-        .withColumn("ff_p_total_adj", F.sum(F.col("ff_p") * F.col("freq")).over(by_pitcher))
-        .withColumn("diffs", sum(flags).cast("int"))
-        .where(F.col("num_total") > F.lit(threshold))
-    )
+    with_league = tallies.join(F.broadcast(league.select("count", "freq")), on="count", how="left")
+    cells = with_league.select(
+        "*",
+        ff_p.alias("ff_p"),
+        num_total.cast("bigint").alias("num_total"),
+        share(F.sum("n_fast").over(by_pitcher), num_total).alias("ff_p_total"),
+        F.sum(ff_p * F.col("freq")).over(by_pitcher).alias("ff_p_total_adj"),
+        sum(flags).cast("int").alias("diffs"),
+    ).where(F.col("num_total") > F.lit(threshold))
     diff = F.col("ff_p") - F.col("ff_p_total_adj")
-    return (
-        cells.withColumn("ff_p_diff", diff)
-        .withColumn("weighted_diff", F.abs(F.col("ff_p_diff")) * F.col("num_count"))
-        .withColumn("weighted_diff_2", F.abs(F.col("ff_p_diff")) * F.col("freq"))
-        .withColumn("sq_diff", F.col("ff_p_diff") * F.col("ff_p_diff") * F.col("num_count"))
+    return cells.select(
+        "*",
+        diff.alias("ff_p_diff"),
+        (F.abs(diff) * F.col("num_count")).alias("weighted_diff"),
+        (F.abs(diff) * F.col("freq")).alias("weighted_diff_2"),
+        (diff * diff * F.col("num_count")).alias("sq_diff"),
     )
 
 

@@ -50,38 +50,36 @@ def count_states(
     seq = at_bat_order(order)
     is_ball = F.col("type") == "B"
     is_strike = F.col("type") == "S"
-    ball_before = F.coalesce(is_ball, F.lit(False)).cast("int")
-    strike_before = F.coalesce(is_strike, F.lit(False)).cast("int")
-    states = (
-        pitches.join(outcomes.select("event", "simple_event"), on="event", how="left")
-        .withColumn("_balls_to_date", _running(is_ball, seq))
-        .withColumn("_strikes_to_date", _running(is_strike, seq))
-        .withColumn("last", F.lead(F.lit(1), 1).over(seq).isNull())
-        .withColumn("prev_pitcher", F.lag("pitcher", 1).over(seq))
-        .withColumn("next_balls", F.least(F.col("_balls_to_date"), F.lit(MAX_BALLS)).cast("int"))
-        .withColumn(
-            "next_strikes", F.least(F.col("_strikes_to_date"), F.lit(MAX_STRIKES)).cast("int")
-        )
-        .withColumn(
-            "balls",
-            F.least(F.col("_balls_to_date") - ball_before, F.lit(MAX_BALLS)).cast("int"),
-        )
-        .withColumn(
-            "strikes",
-            F.least(F.col("_strikes_to_date") - strike_before, F.lit(MAX_STRIKES)).cast("int"),
-        )
-        .withColumn("count", count_label(F.col("balls"), F.col("strikes")))
-        .withColumn(
-            "next_count",
-            F.when(F.col("last"), F.col("simple_event")).otherwise(
-                count_label(F.col("next_balls"), F.col("next_strikes"))
-            ),
-        )
-        .withColumn("final_count", count_label(F.col("b"), F.col("s")))
-        .withColumn("hand_match", F.col("b_hand") == F.col("p_throws"))
-        .drop("_balls_to_date", "_strikes_to_date")
+    balls_to_date = _running(is_ball, seq)
+    strikes_to_date = _running(is_strike, seq)
+    with_outcome = pitches.join(outcomes.select("event", "simple_event"), on="event", how="left")
+    windowed = with_outcome.select(
+        "*",
+        balls_to_date.alias("_balls_to_date"),
+        strikes_to_date.alias("_strikes_to_date"),
+        F.lead(F.lit(1), 1).over(seq).isNull().alias("last"),
+        F.lag("pitcher", 1).over(seq).alias("prev_pitcher"),
+    )
+    ball_here = F.coalesce(is_ball, F.lit(False)).cast("int")
+    strike_here = F.coalesce(is_strike, F.lit(False)).cast("int")
+    next_balls = F.least(F.col("_balls_to_date"), F.lit(MAX_BALLS)).cast("int")
+    next_strikes = F.least(F.col("_strikes_to_date"), F.lit(MAX_STRIKES)).cast("int")
+    balls = F.least(F.col("_balls_to_date") - ball_here, F.lit(MAX_BALLS)).cast("int")
+    strikes = F.least(F.col("_strikes_to_date") - strike_here, F.lit(MAX_STRIKES)).cast("int")
+    keep = [c for c in windowed.columns if not c.startswith("_")]
+    return windowed.select(
+        *keep,
+        next_balls.alias("next_balls"),
+        next_strikes.alias("next_strikes"),
+        balls.alias("balls"),
+        strikes.alias("strikes"),
+        count_label(balls, strikes).alias("count"),
+        F.when(F.col("last"), F.col("simple_event"))
+        .otherwise(count_label(next_balls, next_strikes))
+        .alias("next_count"),
+        count_label(F.col("b"), F.col("s")).alias("final_count"),
+        (F.col("b_hand") == F.col("p_throws")).alias("hand_match"),
     )
-    return states
 
 
 COUNT_STATE_COLUMNS = [

@@ -19,7 +19,7 @@ from countmix.operators.documents import (
     pitcher_documents,
     pitcher_roster,
 )
-from countmix.operators.lookups import broadcast_if_small, name_of, player_directory
+from countmix.operators.lookups import name_of, player_directory
 from countmix.operators.rates import cell_tallies, count_rates, league_count_frequency
 from countmix.operators.scores import (
     count_deviations,
@@ -28,6 +28,7 @@ from countmix.operators.scores import (
     score_ranking,
 )
 from countmix.operators.states import count_states, scorable
+from countmix.session import checkpointed
 from countmix.sources.tables import (
     read_outcome_codes,
     read_pitch_codes,
@@ -76,11 +77,13 @@ class Season:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return broadcast_if_small(read_outcome_codes(self.spark, self.base_dir))
+        """Outcome lookup; Spark broadcasts it when its file statistics are under the broadcast
+        threshold and shuffles otherwise."""
+        return read_outcome_codes(self.spark, self.base_dir)
 
     @cached_property
     def classes(self) -> DataFrame:
-        return broadcast_if_small(read_pitch_codes(self.spark, self.base_dir))
+        return read_pitch_codes(self.spark, self.base_dir)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -103,7 +106,14 @@ class Season:
     # -- cell level --------------------------------------------------------------------------
     @cached_property
     def tallies(self) -> DataFrame:
-        return cell_tallies(self.eligible)
+        """Cell tallies, the boundary between pitch-level and pitcher-level work.
+
+        Every later stage reads them several times (league weights, qualification, ranks, names),
+        so they are checkpointed to the shared checkpoint folder: the pitch-level shuffles run once,
+        and a lost executor after this point never sends Spark back to the raw pitches. At most
+        12 rows per pitcher are written.
+        """
+        return checkpointed(cell_tallies(self.eligible))
 
     @cached_property
     def rates(self) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a scoring session wants; callers may override any of them.
 DEFAULT_CONF = {
@@ -33,17 +34,26 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs write their tables and streaming progress below it, so that lost executors never
-    take results with them. The setting belongs to the cluster; this function only reads it.
+    Jobs write their tables, checkpoints and streaming progress below it, so that lost executors
+    never take results with them. On a cluster the setting must be given; only a local-mode
+    session without one gets a fresh local folder (the executors share the machine there).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="countmix-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder (eager, cuts the lineage)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

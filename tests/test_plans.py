@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from countmix.operators.rates import cell_tallies
 from countmix.plans.season import Season
 
 
@@ -13,14 +14,14 @@ def _plan(df) -> str:
 
 def test_scoring_plan_has_no_python_and_no_cartesian(spark, data_root):
     season = Season(spark, os.path.join(data_root, "sf0.001"))
-    text = _plan(season.ranking)
+    text = _plan(cell_tallies(season.eligible)) + _plan(season.ranking) + _plan(season.documents)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
 
 
 def test_pitch_scan_reads_only_needed_columns(spark, data_root):
     season = Season(spark, os.path.join(data_root, "sf0.001"))
-    text = _plan(season.tallies)
+    text = _plan(cell_tallies(season.eligible))
     scan = [line for line in text.splitlines() if "pitches.parquet" in line][0]
     assert "des" not in scan.split("ReadSchema")[-1]
     assert "start_speed" not in scan.split("ReadSchema")[-1]
