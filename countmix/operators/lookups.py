@@ -56,7 +56,7 @@ def positional_lookup(
 
     Returns ``key``, one column per label list, and ``position`` (1-based). Raises
     :class:`LookupShapeError` when the lists differ in length or the number of distinct values
-    differs from it. Only ``len(labels) + 1`` values ever reach the driver.
+    differs from it. Only ``len(labels) + 1`` values ever reach the Spark driver.
     """
     lengths = {name: len(v) for name, v in labels.items()}
     if len(set(lengths.values())) != 1:

@@ -67,7 +67,7 @@ def qualified_cells(
 
 
 def count_deviations(cells: DataFrame, directory: DataFrame) -> DataFrame:
-    """The qualified cells with ``pitcher_name`` and the contract's deviation columns."""
+    """The qualified cells with ``pitcher_name`` and the deviation table's columns."""
     return name_of(cells, directory, "pitcher", "pitcher_name").select(*DEVIATION_COLUMNS)
 
 

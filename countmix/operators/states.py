@@ -1,8 +1,14 @@
 """Rebuild the ball-strike count before and after every pitch, and pick the scorable pitches.
 
 An at-bat is the pitches sharing ``(gid, ab_num)``, ordered by ``pitch_seq`` (ties by
-``pitch_id``). This is the one full-size shuffle of the scoring path: one exchange on the at-bat
-key and one sort feed a single window operator that computes every state column.
+``pitch_id``). This is the one full-size shuffle of the scoring path.
+
+The count is a running total, so it is computed as a two-level prefix sum: each at-bat is cut into
+pieces of ``PIECE_WIDTH`` consecutive ``pitch_seq`` values, running totals are taken within each
+piece (one exchange and one sort of the pitches, partitioned by at-bat and piece), and each piece
+adds the totals of the at-bat's earlier pieces from a small table with one row per piece. A normal
+at-bat is a single piece; an at-bat key holding a huge share of the rows is spread over many tasks
+instead of landing in one.
 """
 
 from __future__ import annotations
@@ -18,6 +24,9 @@ AT_BAT = ["gid", "ab_num"]
 #: Pitch order within an at-bat for the scraped log; ``pitch_id`` breaks ties.
 PITCH_ORDER = ["pitch_seq", "pitch_id"]
 
+#: ``pitch_seq`` values per piece of an at-bat.
+PIECE_WIDTH = 1 << 12
+
 
 def at_bat_order(order: list[str] | None = None) -> Window:
     return Window.partitionBy(*AT_BAT).orderBy(*(order or PITCH_ORDER))
@@ -31,7 +40,10 @@ def _running(condition: Column, window: Window) -> Column:
 
 
 def count_states(
-    pitches: DataFrame, outcomes: DataFrame, order: list[str] | None = None
+    pitches: DataFrame,
+    outcomes: DataFrame,
+    order: list[str] | None = None,
+    piece: list[Column] | None = None,
 ) -> DataFrame:
     """Every pitch with the count before it (``balls, strikes, count``) and after it.
 
@@ -45,36 +57,67 @@ def count_states(
 
     ``pitches`` should hold one row per pitch (see :func:`dedup_pitches`); ``outcomes`` maps
     ``event`` to ``simple_event`` and is small. ``order`` lists the columns that order an at-bat's
-    pitches (by default ``pitch_seq, pitch_id``; raw files use ``file_name, line_no``).
+    pitches (by default ``pitch_seq, pitch_id``; raw files use ``file_name, line_no``) and
+    ``piece`` the expressions that cut an at-bat into ordered pieces; they must never decrease along
+    ``order`` (by default ``pitch_seq / PIECE_WIDTH``, rounded down).
     """
-    seq = at_bat_order(order)
+    order = order or PITCH_ORDER
+    if piece is None:
+        piece = [F.floor(F.col(order[0]) / PIECE_WIDTH)] if order == PITCH_ORDER else []
+    piece_key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(piece)]) if piece else F.lit(0)
+    in_piece = Window.partitionBy(*AT_BAT, "_piece").orderBy(*order)
     is_ball = F.col("type") == "B"
     is_strike = F.col("type") == "S"
-    balls_to_date = _running(is_ball, seq)
-    strikes_to_date = _running(is_strike, seq)
-    with_outcome = pitches.join(outcomes.select("event", "simple_event"), on="event", how="left")
+    ball_here = F.coalesce(is_ball, F.lit(False)).cast("int")
+    strike_here = F.coalesce(is_strike, F.lit(False)).cast("int")
+    with_outcome = pitches.join(
+        outcomes.select("event", "simple_event"), on="event", how="left"
+    ).withColumn("_piece", piece_key)
     windowed = with_outcome.select(
         "*",
-        balls_to_date.alias("_balls_to_date"),
-        strikes_to_date.alias("_strikes_to_date"),
-        F.lead(F.lit(1), 1).over(seq).isNull().alias("last"),
-        F.lag("pitcher", 1).over(seq).alias("prev_pitcher"),
+        _running(is_ball, in_piece).alias("_balls_in_piece"),
+        _running(is_strike, in_piece).alias("_strikes_in_piece"),
+        F.lead(F.lit(1), 1).over(in_piece).isNull().alias("_last_in_piece"),
+        F.lag(F.lit(1), 1).over(in_piece).isNull().alias("_first_in_piece"),
+        F.lag("pitcher", 1).over(in_piece).alias("_prev_in_piece"),
     )
-    ball_here = F.coalesce(is_ball, F.lit(False)).cast("int")
-    strike_here = F.coalesce(is_strike, F.lit(False)).cast("int")
-    next_balls = F.least(F.col("_balls_to_date"), F.lit(MAX_BALLS)).cast("int")
-    next_strikes = F.least(F.col("_strikes_to_date"), F.lit(MAX_STRIKES)).cast("int")
-    balls = F.least(F.col("_balls_to_date") - ball_here, F.lit(MAX_BALLS)).cast("int")
-    strikes = F.least(F.col("_strikes_to_date") - strike_here, F.lit(MAX_STRIKES)).cast("int")
-    keep = [c for c in windowed.columns if not c.startswith("_")]
-    return windowed.select(
+    # One row per piece; the aggregate reuses the window's partitioning, so no pitch moves again.
+    pieces = windowed.groupBy(*AT_BAT, "_piece").agg(
+        F.sum(ball_here).alias("_piece_balls"),
+        F.sum(strike_here).alias("_piece_strikes"),
+        F.max_by("pitcher", F.struct(*order)).alias("_piece_last_pitcher"),
+    )
+    earlier = Window.partitionBy(*AT_BAT).orderBy("_piece")
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        *AT_BAT,
+        "_piece",
+        F.coalesce(F.sum("_piece_balls").over(before), F.lit(0)).alias("_balls_before"),
+        F.coalesce(F.sum("_piece_strikes").over(before), F.lit(0)).alias("_strikes_before"),
+        F.lag("_piece_last_pitcher", 1).over(earlier).alias("_pitcher_before"),
+        F.lead(F.lit(1), 1).over(earlier).isNull().alias("_last_piece"),
+    )
+    joined = windowed.join(offsets, on=[*AT_BAT, "_piece"], how="inner")
+    balls_to_date = F.col("_balls_before") + F.col("_balls_in_piece")
+    strikes_to_date = F.col("_strikes_before") + F.col("_strikes_in_piece")
+    last = F.col("_last_in_piece") & F.col("_last_piece")
+    next_balls = F.least(balls_to_date, F.lit(MAX_BALLS)).cast("int")
+    next_strikes = F.least(strikes_to_date, F.lit(MAX_STRIKES)).cast("int")
+    balls = F.least(balls_to_date - ball_here, F.lit(MAX_BALLS)).cast("int")
+    strikes = F.least(strikes_to_date - strike_here, F.lit(MAX_STRIKES)).cast("int")
+    keep = [c for c in with_outcome.columns if not c.startswith("_")]
+    return joined.select(
         *keep,
+        last.alias("last"),
+        F.when(F.col("_first_in_piece"), F.col("_pitcher_before"))
+        .otherwise(F.col("_prev_in_piece"))
+        .alias("prev_pitcher"),
         next_balls.alias("next_balls"),
         next_strikes.alias("next_strikes"),
         balls.alias("balls"),
         strikes.alias("strikes"),
         count_label(balls, strikes).alias("count"),
-        F.when(F.col("last"), F.col("simple_event"))
+        F.when(last, F.col("simple_event"))
         .otherwise(count_label(next_balls, next_strikes))
         .alias("next_count"),
         count_label(F.col("b"), F.col("s")).alias("final_count"),

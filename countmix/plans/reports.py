@@ -22,7 +22,7 @@ from countmix.operators.rates import (
 )
 from countmix.operators.scores import count_vs_overall as _vs_overall
 from countmix.operators.scores import leaderboard
-from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS
+from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS, PIECE_WIDTH
 from countmix.plans import jobs
 from countmix.plans.season import Season, season_scores_table
 from countmix.session import fresh_dir
@@ -320,7 +320,14 @@ def csv_season_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_predictivity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published scores straight from the raw files, pitch order being line order."""
     good = csv.good_rows(csv.parse_pitch_lines(read_pitch_files(spark, base_dir)))
-    s = Season(spark, base_dir, pitches=good, order=["file_name", "line_no"], dedup=False)
+    s = Season(
+        spark,
+        base_dir,
+        pitches=good,
+        order=["file_name", "line_no"],
+        piece=[F.col("file_name"), F.floor(F.col("line_no") / PIECE_WIDTH)],
+        dedup=False,
+    )
     return season_scores_table(s).select(
         "pitcher", "pitcher_name", "mean_abs_diff", "sq_diff", "mixingscore", "rank", "outof"
     )

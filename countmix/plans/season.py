@@ -56,6 +56,7 @@ class Season:
         pitches: DataFrame | None = None,
         order: list[str] | None = None,
         dedup: bool = True,
+        piece: list | None = None,
     ):
         self.spark = spark
         self.base_dir = base_dir
@@ -63,6 +64,7 @@ class Season:
         self.min_share = min_share
         self._pitches = pitches
         self.order = order
+        self.piece = piece
         self.dedup = dedup
 
     # -- inputs ------------------------------------------------------------------------------
@@ -96,7 +98,7 @@ class Season:
     # -- pitch level -------------------------------------------------------------------------
     @cached_property
     def states(self) -> DataFrame:
-        return count_states(self.pitches, self.outcomes, self.order)
+        return count_states(self.pitches, self.outcomes, self.order, self.piece)
 
     @cached_property
     def eligible(self) -> DataFrame:

@@ -227,3 +227,26 @@ def test_upsert_merge_keeps_first_load_and_ignores_replays(spark, scratch):
     jobs.merge_pitch_batch(spark, again, target, "2")
     out = jobs.read_merged_pitches(spark, target).collect()
     assert sorted((r.pitch_id, r.loaded_at) for r in out) == sorted((r[0], r[16]) for r in rows)
+
+
+def test_at_bat_split_into_many_pieces_matches_brute_force(spark, scratch):
+    rng = random.Random(9)
+    spec = " ".join(rng.choice(["B", "S", "X", "-"]) + "/P07" for _ in range(60))
+    rows = pitch_rows({1: spec}, event="E31")
+    rows = [r[:3] + (r[3] * 7,) + r[4:] for r in rows]  # spread pitch_seq over many small pieces
+    rows[40] = rows[40][:4] + (2,) + rows[40][5:]  # a pitcher change midway
+    s = _states(spark, scratch, rows)
+    from countmix.operators.states import count_states
+
+    pieces = count_states(s.pitches, s.outcomes, piece=[F.floor(F.col("pitch_seq") / 20)])
+    got = {r.pitch_id: (r["count"], r.next_count, r["last"], r.prev_pitcher) for r in pieces.collect()}
+    balls = strikes = 0
+    prev = None
+    for i, r in enumerate(sorted(rows, key=lambda r: r[3])):
+        before = f"{balls}-{strikes}"
+        balls = min(balls + (r[8] == "B"), 3)
+        strikes = min(strikes + (r[8] == "S"), 2)
+        last = i == len(rows) - 1
+        after = "BB" if last else f"{balls}-{strikes}"
+        assert got[r[0]] == (before, after, last, prev)
+        prev = r[4]
