@@ -32,6 +32,20 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def ordered_sum(value: Column, order: Column) -> Column:
+    """Aggregate: the sum of ``value`` added in ascending ``order``, NULL values skipped.
+
+    Floating-point addition depends on its order, and the order rows reach an aggregate after a
+    shuffle varies from run to run; adding in a fixed order makes a score bit-for-bit
+    reproducible. Meant for small groups (a pitcher's at most twelve count cells), since the
+    group's terms are gathered into one array.
+    """
+    term = F.struct(order.alias("k"), value.cast("double").alias("v"))
+    terms = F.array_sort(F.collect_list(F.when(value.isNotNull(), term)))
+    total = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t["v"])
+    return F.when(F.count(value) > 0, total)
+
+
 def viewer_fill(share_col: Column) -> Column:
     """Viewer heatmap fill: yellow at 0, orange at 0.5, red at 1, blended per RGB channel.
 
@@ -49,6 +63,7 @@ __all__ = [
     "RANK_DECIMALS",
     "count_label",
     "flag_count",
+    "ordered_sum",
     "rank_key",
     "share",
     "viewer_fill",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countmix.functions import flag_count, rank_key, share
+from countmix.functions import flag_count, ordered_sum, rank_key, share
 from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import grouped_published_scores
 
@@ -384,7 +384,7 @@ def count_shuffle_test(cells: DataFrame, permutations: int = 999, seed: int = 11
     are unchanged by the shuffle. ``p_value = (1 + #null >= observed) / (permutations + 1)``.
     """
     per_pitcher = cells.groupBy("pitcher").agg(
-        F.sum("weighted_diff_2").alias("mixingscore"),
+        ordered_sum(F.col("weighted_diff_2"), F.col("count")).alias("mixingscore"),
         F.collect_list(F.struct("count", "num_count", "n_fast", "freq")).alias("_cells"),
     ).select(
         "pitcher",

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countmix.functions import rank_key, share
+from countmix.functions import ordered_sum, rank_key, share
 from countmix.operators.lookups import name_of
 from countmix.operators.ranking import rank_by_score
 from countmix.operators.rates import REPERTOIRE_TYPES
@@ -41,6 +41,10 @@ def qualified_cells(
     by construction, so it is broadcast.
     """
     by_pitcher = Window.partitionBy("pitcher")
+    # Whole-pitcher frame in count order: the weighted sum is added in the same order every run.
+    by_pitcher_ordered = by_pitcher.orderBy("count").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     ff_p = share(F.col("n_fast"), F.col("num_count"))
     num_total = F.sum("num_count").over(by_pitcher)
     flags = [
@@ -53,7 +57,7 @@ def qualified_cells(
         ff_p.alias("ff_p"),
         num_total.cast("bigint").alias("num_total"),
         share(F.sum("n_fast").over(by_pitcher), num_total).alias("ff_p_total"),
-        F.sum(ff_p * F.col("freq")).over(by_pitcher).alias("ff_p_total_adj"),
+        F.sum(ff_p * F.col("freq")).over(by_pitcher_ordered).alias("ff_p_total_adj"),
         sum(flags).cast("int").alias("diffs"),
     ).where(F.col("num_total") > F.lit(threshold))
     diff = F.col("ff_p") - F.col("ff_p_total_adj")
@@ -78,9 +82,11 @@ def predictivity_scores(cells: DataFrame, directory: DataFrame) -> DataFrame:
     per-pitcher result.
     """
     scores = cells.groupBy("pitcher").agg(
-        share(F.sum("weighted_diff"), F.sum("num_count")).alias("mean_abs_diff"),
-        share(F.sum("sq_diff"), F.sum("num_count")).alias("sq_diff"),
-        F.sum("weighted_diff_2").alias("mean_abs_diff_2"),
+        share(ordered_sum(F.col("weighted_diff"), F.col("count")), F.sum("num_count")).alias(
+            "mean_abs_diff"
+        ),
+        share(ordered_sum(F.col("sq_diff"), F.col("count")), F.sum("num_count")).alias("sq_diff"),
+        ordered_sum(F.col("weighted_diff_2"), F.col("count")).alias("mean_abs_diff_2"),
         F.max("ff_p_total").alias("ff_p_total"),
         F.max("diffs").alias("diffs"),
     )
@@ -159,13 +165,19 @@ def grouped_published_scores(
             "freq"
         ),
     )
-    by_pitcher = Window.partitionBy(*groups, "pitcher")
+    by_pitcher = (
+        Window.partitionBy(*groups, "pitcher")
+        .orderBy("count")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     cells = (
         tallies.join(F.broadcast(league), on=[*groups, "count"], how="inner")
         .withColumn("_ff_p", share(F.col(f_col), F.col(n_col)))
         .withColumn("_adj", F.sum(F.col("_ff_p") * F.col("freq")).over(by_pitcher))
     )
     return cells.groupBy(*groups, "pitcher").agg(
-        F.sum(F.abs(F.col("_ff_p") - F.col("_adj")) * F.col("freq")).alias("mixingscore"),
+        ordered_sum(F.abs(F.col("_ff_p") - F.col("_adj")) * F.col("freq"), F.col("count")).alias(
+            "mixingscore"
+        ),
         F.sum(n_col).alias("num_total"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countmix.functions import share
+from countmix.functions import ordered_sum, share
 from countmix.operators.chart import heatmap_corners, heatmap_labels, heatmap_tiles
 from countmix.operators.dedup import dedup_pitches
 from countmix.operators.documents import (
@@ -39,9 +39,11 @@ def _scores_from_cells(cells: DataFrame) -> DataFrame:
     """Score table from a written cell table that carries names, ``diffs`` and all terms."""
     scores = cells.groupBy("pitcher").agg(
         F.max("pitcher_name").alias("pitcher_name"),
-        share(F.sum("weighted_diff"), F.sum("num_count")).alias("mean_abs_diff"),
-        share(F.sum("sq_diff"), F.sum("num_count")).alias("sq_diff"),
-        F.sum("weighted_diff_2").alias("mean_abs_diff_2"),
+        share(ordered_sum(F.col("weighted_diff"), F.col("count")), F.sum("num_count")).alias(
+            "mean_abs_diff"
+        ),
+        share(ordered_sum(F.col("sq_diff"), F.col("count")), F.sum("num_count")).alias("sq_diff"),
+        ordered_sum(F.col("weighted_diff_2"), F.col("count")).alias("mean_abs_diff_2"),
         F.max("ff_p_total").alias("ff_p_total"),
         F.max("diffs").alias("diffs"),
     )
