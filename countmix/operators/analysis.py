@@ -449,10 +449,46 @@ def _grid_labels() -> list[str]:
     return [f"{b}-{s}" for b in range(4) for s in range(3)]
 
 
+def split_at_bat_tallies(eligible: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cell tallies ``pitcher, count, num_count, n_fast`` of odd- and of even-numbered at-bats.
+
+    One aggregation over the scorable pitches keyed by (pitcher, count, half), partial
+    map-side, so the pitch level is read once and both halves are at most 12 rows per pitcher.
+    Whole at-bats fall in one half, so a half never sees part of another half's at-bat.
+    """
+    halves = eligible.groupBy(
+        "pitcher", "count", (F.col("ab_num") % 2 == 1).alias("_odd")
+    ).agg(
+        F.count(F.lit(1)).alias("num_count"),
+        flag_count(F.col("fastball") == "F").alias("n_fast"),
+    )
+    cols = ["pitcher", "count", "num_count", "n_fast"]
+    return halves.where(F.col("_odd")).select(*cols), halves.where(~F.col("_odd")).select(*cols)
+
+
+def model_holdout(eligible: DataFrame, grid: DataFrame, prior_strength: float = 20.0) -> DataFrame:
+    """Held-out check of :func:`fastball_count_model`: trained on odd-numbered at-bats, scored on
+    even-numbered ones against the pitcher's flat training rate.
+
+    One row: ``model_log_loss``, ``flat_log_loss``, ``improvement`` (flat minus model, positive
+    when the count helps predict the pitch), ``pitches`` (held-out pitches of pitchers seen in
+    training) and ``pitchers``.
+    """
+    train, test = split_at_bat_tallies(eligible)
+    loss = model_log_loss(fastball_count_model(train, grid, prior_strength), test)
+    return loss.select(
+        "model_log_loss",
+        "flat_log_loss",
+        (F.col("flat_log_loss") - F.col("model_log_loss")).alias("improvement"),
+        F.col("pitches").cast("bigint").alias("pitches"),
+        F.col("pitchers").cast("bigint").alias("pitchers"),
+    )
+
+
 def model_log_loss(predictions: DataFrame, held_out: DataFrame) -> DataFrame:
     """Mean log loss per pitch of ``predicted`` and, as a baseline, of the pitcher's flat overall
     rate from the same training tallies, on held-out cell tallies
-    ``pitcher, count, num_count, n_fast``."""
+    ``pitcher, count, num_count, n_fast``; pitchers absent from training are left out."""
     eps = 1e-9
     flat = predictions.groupBy("pitcher").agg(
         (F.sum("n_fast") / F.sum("num_count")).alias("_flat")
@@ -470,4 +506,5 @@ def model_log_loss(predictions: DataFrame, held_out: DataFrame) -> DataFrame:
         (F.sum(loss(F.col("predicted"))) / F.sum("num_count")).alias("model_log_loss"),
         (F.sum(loss(F.col("_flat"))) / F.sum("num_count")).alias("flat_log_loss"),
         F.sum("num_count").alias("pitches"),
+        F.count_distinct("pitcher").alias("pitchers"),
     )

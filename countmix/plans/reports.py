@@ -302,6 +302,12 @@ def fastball_count_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.fastball_count_model(s.tallies, s.grid)
 
 
+def fastball_count_model_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out log loss of the count model against the flat rate (odd at-bats train, even test)."""
+    s = Season(spark, base_dir)
+    return an.model_holdout(s.eligible, s.grid)
+
+
 # -- raw files -----------------------------------------------------------------------------
 def pitch_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the raw pitch files into typed rows; writes the pitch and quarantine tables."""

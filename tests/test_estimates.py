@@ -61,6 +61,29 @@ def test_count_model_beats_flat_rate_on_held_out_at_bats(spark, odd):
     assert loss.model_log_loss < loss.flat_log_loss
 
 
+def test_holdout_report_matches_separate_half_tallies(spark, odd):
+    got = an.model_holdout(odd.eligible, odd.grid).first()
+    halves = odd.eligible.withColumn("_odd", F.col("ab_num") % 2 == 1)
+
+    def tallies(df):
+        return df.groupBy("pitcher", "count").agg(
+            F.count(F.lit(1)).alias("num_count"),
+            flag_count(F.col("fastball") == "F").alias("n_fast"),
+        )
+
+    train = tallies(halves.where(F.col("_odd")))
+    test = tallies(halves.where(~F.col("_odd")))
+    want = an.model_log_loss(an.fastball_count_model(train, odd.grid), test).first()
+    trained = {r.pitcher for r in train.select("pitcher").distinct().collect()}
+    tested = {r.pitcher for r in test.select("pitcher").distinct().collect()}
+    assert got.pitchers == len(trained & tested)
+    assert got.pitches == want.pitches
+    assert got.model_log_loss == pytest.approx(want.model_log_loss, rel=1e-12)
+    assert got.flat_log_loss == pytest.approx(want.flat_log_loss, rel=1e-12)
+    assert got.improvement == pytest.approx(want.flat_log_loss - want.model_log_loss, abs=1e-12)
+    assert got.improvement > 0
+
+
 def test_permutation_null_matches_brute_force_shuffles(spark, odd):
     ours = {r.pitcher: r for r in an.count_shuffle_test(odd.cells, permutations=400).collect()}
     pitcher = max(ours, key=lambda p: ours[p].mixingscore)
