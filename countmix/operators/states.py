@@ -81,7 +81,9 @@ def count_states(
         F.lag(F.lit(1), 1).over(in_piece).isNull().alias("_first_in_piece"),
         F.lag("pitcher", 1).over(in_piece).alias("_prev_in_piece"),
     )
-    # One row per piece; the aggregate reuses the window's partitioning, so no pitch moves again.
+    # One row per piece. Column pruning gives this branch its own narrow scan and dedup (the
+    # pitch-level columns it needs are a fraction of a row), and partial aggregation leaves one
+    # row per piece and map task before the exchange.
     pieces = windowed.groupBy(*AT_BAT, "_piece").agg(
         F.sum(ball_here).alias("_piece_balls"),
         F.sum(strike_here).alias("_piece_strikes"),
