@@ -86,50 +86,58 @@ def parse_pitch_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed columns and ``reason`` (NULL for good lines).
 
     Output: ``file_name, line_no, line, reason`` plus the typed pitch columns.
+
+    The work is staged as successive projections (fields, then each column's text, then typed
+    values and validity flags, then the reason) so that every expression is evaluated once per
+    line; the stages still fuse into one generated code span.
     """
     headers = file_headers(lines)
     data = lines.where(F.col("line_no") > 1).join(headers, on="file_name", how="left")
-    fields = _fields(_clean(F.col("line")))
-    parsed = data.withColumn("_fields", fields)
+    parsed = data.select("*", _fields(_clean(F.col("line"))).alias("_fields"))
 
     def raw(name: str) -> Column:
         pos = F.array_position(F.col("header"), name)
         return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
 
-    text = {name: raw(name) for name, _ in CSV_COLUMNS}
-    typed = {}
-    checks = [
-        (
-            F.col("header").isNull() | (F.size("_fields") != F.size("header")),
-            F.lit("field count differs from header"),
-        )
-    ]
+    texts = parsed.select(
+        "file_name",
+        "line_no",
+        "line",
+        (F.col("header").isNull() | (F.size("_fields") != F.size("header"))).alias("_bad_shape"),
+        *[raw(name).alias(f"_text_{name}") for name, _ in CSV_COLUMNS],
+    )
+    typed = []
+    flags = [(F.col("_bad_shape"), "field count differs from header")]
     for name, dtype in CSV_COLUMNS:
-        value = text[name]
+        value = F.col(f"_text_{name}")
         if name in INTEGER_COLUMNS:
             missing = value.isNull() | (value == "") | (value == NA)
-            ok = missing | F.trim(value).rlike(r"^[+-]?[0-9]+$")
-            typed[name] = F.when(missing, F.lit(None)).otherwise(F.trim(value)).try_cast(dtype)
+            cast = F.when(missing, F.lit(None)).otherwise(F.trim(value)).try_cast(dtype)
             # Integers too large for the column type are bad too.
-            ok = ok & (missing | typed[name].isNotNull())
-            checks.append((~ok, F.lit(f"{name} is not an integer")))
+            ok = missing | (F.trim(value).rlike(r"^[+-]?[0-9]+$") & cast.isNotNull())
+            flags.append((~F.col(f"_ok_{name}"), f"{name} is not an integer"))
         elif name in NUMBER_COLUMNS:
             missing = value.isNull() | (F.trim(value) == "") | (value == NA)
             number = F.trim(value).try_cast(T.DoubleType())
-            typed[name] = F.when(missing, F.lit(None)).otherwise(number)
-            checks.append((~(missing | number.isNotNull()), F.lit(f"{name} is not a number")))
+            cast = F.when(missing, F.lit(None)).otherwise(number)
+            ok = missing | number.isNotNull()
+            flags.append((~F.col(f"_ok_{name}"), f"{name} is not a number"))
         else:
-            typed[name] = F.when(value == NA, F.lit(None).cast("string")).otherwise(value)
+            cast = F.when(value == NA, F.lit(None).cast("string")).otherwise(value)
+            ok = F.lit(True)
+        typed += [cast.cast(dtype).alias(f"_value_{name}"), ok.alias(f"_ok_{name}")]
+    values = texts.select("file_name", "line_no", "line", "_bad_shape", *typed)
     reason = F.lit(None).cast("string")
-    for bad, why in reversed(checks):
-        reason = F.when(bad, why).otherwise(reason)
-    return parsed.select(
+    for bad, why in reversed(flags):
+        reason = F.when(bad, F.lit(why)).otherwise(reason)
+    checked = values.select("*", reason.alias("reason"))
+    return checked.select(
         "file_name",
         "line_no",
         "line",
-        reason.alias("reason"),
+        "reason",
         *[
-            F.when(reason.isNull(), typed[name]).cast(dtype).alias(name)
+            F.when(F.col("reason").isNull(), F.col(f"_value_{name}")).cast(dtype).alias(name)
             for name, dtype in CSV_COLUMNS
         ],
     )
