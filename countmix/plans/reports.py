@@ -24,7 +24,7 @@ from countmix.operators.scores import count_vs_overall as _vs_overall
 from countmix.operators.scores import leaderboard
 from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS, PIECE_WIDTH
 from countmix.plans import jobs
-from countmix.plans.season import Season, season_scores_table
+from countmix.plans.season import QUALIFY_THRESHOLD, Season, season_scores_table
 from countmix.session import fresh_dir
 from countmix.sources import csv_lines as csv
 from countmix.sources.documents_json import document_cells
@@ -323,9 +323,16 @@ def csv_season_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv.load_pitch_files(lines, state)
 
 
-def csv_predictivity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Published scores straight from the raw files, pitch order being line order."""
-    good = csv.good_rows(csv.parse_pitch_lines(read_pitch_files(spark, base_dir)))
+def csv_predictivity_scores(
+    spark: SparkSession, base_dir: str, threshold: int = QUALIFY_THRESHOLD
+) -> DataFrame:
+    """Published scores straight from the raw files, pitch order being line order.
+
+    The lines are parsed once into a written typed table (bad lines to its quarantine), which the
+    count rebuild's passes then read by column instead of parsing every line again.
+    """
+    out = fresh_dir(spark, "csv_predictivity_scores")
+    good = csv.scan_pitch_files(read_pitch_files(spark, base_dir), out)
     s = Season(
         spark,
         base_dir,
@@ -333,6 +340,7 @@ def csv_predictivity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         order=["file_name", "line_no"],
         piece=[F.col("file_name"), F.floor(F.col("line_no") / PIECE_WIDTH)],
         dedup=False,
+        threshold=threshold,
     )
     return season_scores_table(s).select(
         "pitcher", "pitcher_name", "mean_abs_diff", "sq_diff", "mixingscore", "rank", "outof"
