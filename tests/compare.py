@@ -80,7 +80,7 @@ def compare(spark_df, expected: pd.DataFrame) -> list[str]:
     columns = list(got.columns)
     missing = [c for c in columns if c not in expected.columns]
     if missing:
-        return [f"reference lacks columns {missing}"]
+        return [f"expected result lacks columns {missing}"]
     if len(got) != len(expected):
         return [f"row count {len(got)} != {len(expected)}"]
     a = sorted(_rows(got, columns), key=_key)
@@ -88,7 +88,7 @@ def compare(spark_df, expected: pd.DataFrame) -> list[str]:
     problems = []
     for ra, rb in zip(a, b):
         if not all(_close(x, y) for x, y in zip(ra, rb)):
-            problems.append(f"spark {ra} != reference {rb}")
+            problems.append(f"spark {ra} != expected {rb}")
             if len(problems) >= 5:
                 break
     return problems
