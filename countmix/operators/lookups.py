@@ -50,20 +50,32 @@ def broadcast_if_small(table: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS)
 
 
 def positional_lookup(
-    spark: SparkSession, values: DataFrame, key: str, labels: dict[str, list[str]]
+    spark: SparkSession,
+    values: DataFrame,
+    key: str,
+    labels: dict[str, list[str]],
+    collation: str | None = None,
 ) -> DataFrame:
     """Pair the sorted distinct non-null ``key`` values with the label lists by position.
 
     Returns ``key``, one column per label list, and ``position`` (1-based). Raises
     :class:`LookupShapeError` when the lists differ in length or the number of distinct values
     differs from it. Only ``len(labels) + 1`` values ever reach the Spark driver.
+
+    Values are distinct as binary strings and sorted in binary order (``A B a b``) unless
+    ``collation`` names a Spark collation to sort by instead (``UNICODE`` gives ``a A b B``), for
+    label lists written against another text order.
     """
     lengths = {name: len(v) for name, v in labels.items()}
     if len(set(lengths.values())) != 1:
         raise LookupShapeError(f"label lists differ in length: {lengths}")
     n = next(iter(lengths.values()))
     distinct = (
-        values.select(F.col(key)).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n + 1)
+        values.select(F.col(key))
+        .where(F.col(key).isNotNull())
+        .distinct()
+        .orderBy(F.collate(F.col(key), collation) if collation else F.col(key))
+        .limit(n + 1)
     )
     found = [row[0] for row in distinct.collect()]
     if len(found) != n:
@@ -82,11 +94,14 @@ def positional_lookup(
 
 
 def outcome_lookup(
-    spark: SparkSession, pitches: DataFrame, classes: list[str] | None = None
+    spark: SparkSession,
+    pitches: DataFrame,
+    classes: list[str] | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """``event, simple_event, position`` from the distinct outcomes of ``pitches``."""
     return positional_lookup(
-        spark, pitches, "event", {"simple_event": classes or OUTCOME_CLASSES}
+        spark, pitches, "event", {"simple_event": classes or OUTCOME_CLASSES}, collation
     )
 
 
@@ -95,6 +110,7 @@ def pitch_class_lookup(
     pitches: DataFrame,
     simple_types: list[str] | None = None,
     fastball: list[str] | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """``pitch_type, simple_pitch_type, fastball, position``; the empty code is a valid value."""
     return positional_lookup(
@@ -105,6 +121,7 @@ def pitch_class_lookup(
             "simple_pitch_type": simple_types or SIMPLE_PITCH_TYPES,
             "fastball": fastball or FASTBALL_CLASSES,
         },
+        collation,
     )
 
 

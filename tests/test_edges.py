@@ -81,6 +81,17 @@ def test_positional_lookup_rejects_wrong_lengths(spark):
         positional_lookup(spark, values, "pitch_type", {"a": ["x"] * 17, "b": ["y"] * 9})
 
 
+def test_positional_lookup_orders_by_binary_or_given_collation(spark):
+    values = spark.createDataFrame([("b",), ("A",), ("a",), ("B",), ("a",), (None,)], "k string")
+    labels = {"label": ["1", "2", "3", "4"]}
+    binary = positional_lookup(spark, values, "k", labels).orderBy("position").collect()
+    assert [(r.k, r.label) for r in binary] == [("A", "1"), ("B", "2"), ("a", "3"), ("b", "4")]
+    unicode = positional_lookup(spark, values, "k", labels, collation="UNICODE")
+    rows = unicode.orderBy("position").collect()
+    assert [(r.k, r.label) for r in rows] == [("a", "1"), ("A", "2"), ("b", "3"), ("B", "4")]
+    assert dict(unicode.dtypes)["k"] == "string"
+
+
 def test_thresholds_are_strict(spark, scratch):
     # 9 fastballs and one cutter: the cutter share is exactly 0.1, so no cutter flag.
     s = _states(spark, scratch, pitch_rows({1: " ".join(["B/P07"] * 9 + ["B/P06"])}))
