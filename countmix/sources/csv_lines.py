@@ -11,7 +11,7 @@ quarantine table with the reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,43 @@ FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NA = "NA"
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files under ``path`` as ``file_name`` (the file's full path), ``line_no`` (from 1,
+    in file order) and ``line`` (without its line break; a byte-order mark opening a file is
+    dropped by Spark's text reader).
+
+    Files are read split by split, so a large file is spread over many tasks. Spark's monotonic id,
+    taken straight off the scan, numbers a split's lines consecutively; a small table with one row
+    per split (its first id and line count) gives each split the number of lines in the file's
+    earlier splits, found by a window over splits only. No line is ever grouped by file.
+    """
+    scanned = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = scanned.groupBy("file_name", "_block").agg(
+        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = (
+        Window.partitionBy("file_name")
+        .orderBy("_block")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = splits.select(
+        "file_name",
+        "_block",
+        "_first_id",
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+    )
+    return scanned.join(offsets, ["file_name", "_block"], "inner").select(
+        "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
 def _fields(text: Column) -> Column:
     """Split a line into unquoted field strings."""
     return F.transform(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -15,7 +16,7 @@ from countmix.operators.ranking import position_by_name, rank_by_score
 from countmix.operators.rates import frequent_pitch_types
 from countmix.plans import jobs
 from countmix.plans.season import Season
-from countmix.sources.csv_lines import load_pitch_files, parse_pitch_lines
+from countmix.sources.csv_lines import load_pitch_files, parse_pitch_lines, read_text_lines
 from countmix.sources.documents_json import read_document_object, write_document_object
 from countmix.sources.tables import MissingColumnError
 from tests.builders import pitch_code_rows, pitch_rows, write_base
@@ -261,3 +262,29 @@ def test_at_bat_split_into_many_pieces_matches_brute_force(spark, scratch):
         after = "BB" if last else f"{balls}-{strikes}"
         assert got[r[0]] == (before, after, last, prev)
         prev = r[4]
+
+
+def test_text_files_read_as_numbered_lines_across_many_splits(spark, scratch):
+    # Made-up pitch files; one starts with a byte-order mark and uses CRLF line ends.
+    files = {
+        "a.csv": ["﻿gid,ab_num,pitcher", *[f"g{i},{i % 7},{100 + i}" for i in range(400)]],
+        "b.csv": ['pitcher,gid,ab_num', *[f'"{200 + i}",h{i},{i % 5}' for i in range(250)]],
+        "c.csv": ["gid,ab_num,pitcher"],
+    }
+    for name, lines in files.items():
+        end = "\r\n" if name == "a.csv" else "\n"
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(end.join(lines) + end)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_text_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    have = {(os.path.basename(r.file_name), r.line_no): r.line for r in got}
+    want = {
+        (name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)
+    }
+    # Spark's text reader drops a byte-order mark at the start of a file.
+    want[("a.csv", 1)] = want[("a.csv", 1)].lstrip("\ufeff")
+    assert have == want

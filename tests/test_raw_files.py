@@ -12,9 +12,12 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from countmix.functions import RANK_DECIMALS
 from countmix.plans import reports
+from countmix.sources.csv_lines import parse_pitch_lines, read_text_lines
+from countmix.sources.tables import read_pitch_files
 
 THRESHOLD = 60
 
@@ -79,3 +82,19 @@ def test_csv_scores_match_pandas_replay(spark, data_root, folder):
             assert have[col] == pytest.approx(row[col], rel=1e-9, abs=1e-12)
         assert (have["rank"], have["outof"]) == (row["rank"], row["outof"])
         assert have["pitcher_name"] == names.get(pitcher)
+
+
+def test_files_on_disk_parse_like_the_line_table(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    table = pd.read_parquet(os.path.join(base, "pitch_files.parquet"))
+    for name, lines in table.sort_values("line_no").groupby("file_name"):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines["line"]) + "\n")
+    from_disk = parse_pitch_lines(read_text_lines(spark, scratch)).withColumn(
+        "file_name", F.element_at(F.split("file_name", "/"), -1)
+    )
+    from_table = parse_pitch_lines(read_pitch_files(spark, base))
+    cols = [c for c in from_table.columns if c != "line"]
+    a, b = from_disk.select(*cols), from_table.select(*cols)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
