@@ -31,24 +31,11 @@ FASTBALL_CLASSES = [
     "F", "UN", "O", "O", "O", "UN", "F", "O", "UN",
 ]
 
-#: Largest lookup that is broadcast to every task instead of joined by shuffle.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 class LookupShapeError(ValueError):
     """The data's distinct values and the label lists do not line up one to one."""
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``table`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Larger tables are returned unmarked, so the join falls back to a shuffle join.
-    """
-    if table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
-    return table
-
-
 def positional_lookup(
     spark: SparkSession,
     values: DataFrame,

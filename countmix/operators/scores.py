@@ -154,7 +154,8 @@ def grouped_published_scores(
     group's own cells; no qualification is applied here. Returns ``groups``, ``pitcher``,
     ``mixingscore`` and ``num_total`` (the pitcher's pitches in the group).
 
-    The league table has at most 12 rows per group, so with few groups it is broadcast.
+    The league table has at most 12 rows per group and is broadcast, so ``groups`` must have a
+    bounded number of values (halves, hands, months, bootstrap replicates), never one per row.
     """
     n_col, f_col = weight_cols
     league = tallies.groupBy(*groups, "count").agg(F.sum(n_col).alias("_league_n"))
