@@ -24,10 +24,23 @@ AT_BAT = ["gid", "ab_num"]
 #: Pitch order within an at-bat for the scraped log; ``pitch_id`` breaks ties.
 PITCH_ORDER = ["pitch_seq", "pitch_id"]
 
-#: ``pitch_seq`` values per piece of an at-bat.
+#: Pitch order for raw files, which have no order key: the line order of each file.
+LINE_ORDER = ["file_name", "line_no"]
+
+#: ``pitch_seq`` values (or lines) per piece of an at-bat.
 PIECE_WIDTH = 1 << 12
 
 
+def default_pieces(order: list[str]) -> list[Column]:
+    """Piece expressions for the known orders: ranges of ``pitch_seq``, or of line numbers within
+    a file; other orders keep each at-bat in one piece."""
+    if order == PITCH_ORDER:
+        return [F.floor(F.col("pitch_seq") / PIECE_WIDTH)]
+    if order == LINE_ORDER:
+        return [F.col("file_name"), F.floor(F.col("line_no") / PIECE_WIDTH)]
+    return []
+
+
 def at_bat_order(order: list[str] | None = None) -> Window:
     return Window.partitionBy(*AT_BAT).orderBy(*(order or PITCH_ORDER))
 
@@ -59,11 +72,11 @@ def count_states(
     ``event`` to ``simple_event`` and is small. ``order`` lists the columns that order an at-bat's
     pitches (by default ``pitch_seq, pitch_id``; raw files use ``file_name, line_no``) and
     ``piece`` the expressions that cut an at-bat into ordered pieces; they must never decrease along
-    ``order`` (by default ``pitch_seq / PIECE_WIDTH``, rounded down).
+    ``order`` (by default :func:`default_pieces`).
     """
     order = order or PITCH_ORDER
     if piece is None:
-        piece = [F.floor(F.col(order[0]) / PIECE_WIDTH)] if order == PITCH_ORDER else []
+        piece = default_pieces(order)
     piece_key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(piece)]) if piece else F.lit(0)
     in_piece = Window.partitionBy(*AT_BAT, "_piece").orderBy(*order)
     is_ball = F.col("type") == "B"

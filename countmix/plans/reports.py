@@ -22,7 +22,7 @@ from countmix.operators.rates import (
 )
 from countmix.operators.scores import count_vs_overall as _vs_overall
 from countmix.operators.scores import leaderboard
-from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS, PIECE_WIDTH
+from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS, LINE_ORDER
 from countmix.plans import jobs
 from countmix.plans.season import QUALIFY_THRESHOLD, Season, season_scores_table
 from countmix.session import fresh_dir
@@ -337,8 +337,7 @@ def csv_predictivity_scores(
         spark,
         base_dir,
         pitches=good,
-        order=["file_name", "line_no"],
-        piece=[F.col("file_name"), F.floor(F.col("line_no") / PIECE_WIDTH)],
+        order=LINE_ORDER,
         dedup=False,
         threshold=threshold,
     )
