@@ -175,6 +175,21 @@ def month_ends(year: int = 2016, first: int = 3, last: int = 10) -> list[str]:
     return [f"{year}-{m:02d}-{calendar.monthrange(year, m)[1]:02d}" for m in range(first, last + 1)]
 
 
+def observed_month_ends(pitches: DataFrame) -> list[str]:
+    """Last day of every month that has games in ``pitches``, as ISO dates in order.
+
+    For scoring another season with :func:`season_to_date_scores`. One date per month reaches the
+    Spark driver (a season spans a handful of months).
+    """
+    months = (
+        pitches.select(F.last_day(game_date()).alias("_end"))
+        .where(F.col("_end").isNotNull())
+        .distinct()
+        .orderBy("_end")
+    )
+    return [r["_end"].isoformat() for r in months.collect()]
+
+
 def game_date(gid: str = "gid"):
     """The game's date, written in its id as ``gid_YYYY_MM_DD_...``."""
     return F.to_date(F.substring(F.col(gid), 5, 10), "yyyy_MM_dd")

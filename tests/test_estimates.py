@@ -114,3 +114,12 @@ def test_bootstrap_intervals_are_reproducible_and_ordered(spark, odd):
         assert r.replicates == 60 and r.std_error > 0
         assert r.lower <= r.median <= r.upper
         assert r.lower - 4 * r.std_error <= r.mixingscore <= r.upper + 4 * r.std_error
+
+
+def test_observed_month_ends_cover_every_game_month(spark, odd):
+    ends = an.observed_month_ends(odd.pitches)
+    dates = [r.d for r in odd.pitches.select(an.game_date().alias("d")).distinct().collect() if r.d]
+    months = sorted({(d.year, d.month) for d in dates})
+    assert [e[:7] for e in ends] == [f"{y}-{m:02d}" for y, m in months]
+    scores = an.season_to_date_scores(spark, odd.eligible, as_of=ends, threshold=60)
+    assert {r.as_of.isoformat() for r in scores.select("as_of").distinct().collect()} <= set(ends)
