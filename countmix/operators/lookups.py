@@ -32,6 +32,20 @@ FASTBALL_CLASSES = [
 ]
 
 
+def unique_lookup(table: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``key`` and ``columns`` with one row per non-null key (the smallest value of each column).
+
+    Joining a lookup then never repeats the rows it is joined to, even if a key is listed twice,
+    and since Spark knows the result is unique on ``key`` it drops a left join whose columns a
+    plan never uses.
+    """
+    return (
+        table.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(*[F.min(c).alias(c) for c in columns])
+    )
+
+
 class LookupShapeError(ValueError):
     """The data's distinct values and the label lists do not line up one to one."""
 

@@ -32,8 +32,16 @@ def pitch_log_quality(raw: DataFrame, outcomes: DataFrame, classes: DataFrame) -
     )
     pitches = (
         dedup_pitches(raw)
-        .join(outcomes.select("event", F.lit(True).alias("_known_event")), "event", "left")
-        .join(classes.select("pitch_type", F.lit(True).alias("_known_code")), "pitch_type", "left")
+        .join(
+            outcomes.select("event").distinct().withColumn("_known_event", F.lit(True)),
+            "event",
+            "left",
+        )
+        .join(
+            classes.select("pitch_type").distinct().withColumn("_known_code", F.lit(True)),
+            "pitch_type",
+            "left",
+        )
     )
     seq_groups = (
         pitches.groupBy("gid", "ab_num", "pitch_seq")

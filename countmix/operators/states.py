@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countmix.functions import MAX_BALLS, MAX_STRIKES, count_label
+from countmix.operators.lookups import unique_lookup
 
 AT_BAT = ["gid", "ab_num"]
 
@@ -83,9 +84,12 @@ def count_states(
     is_strike = F.col("type") == "S"
     ball_here = F.coalesce(is_ball, F.lit(False)).cast("int")
     strike_here = F.coalesce(is_strike, F.lit(False)).cast("int")
-    with_outcome = pitches.join(
-        outcomes.select("event", "simple_event"), on="event", how="left"
-    ).withColumn("_piece", piece_key)
+    # One class per outcome, so Spark drops this join (and the ``event`` column) from every plan
+    # that does not use ``simple_event``, such as the cell tallies.
+    outcome_class = unique_lookup(outcomes, "event", ["simple_event"])
+    with_outcome = pitches.join(outcome_class, on="event", how="left").withColumn(
+        "_piece", piece_key
+    )
     windowed = with_outcome.select(
         "*",
         _running(is_ball, in_piece).alias("_balls_in_piece"),
@@ -153,9 +157,10 @@ def scorable(states: DataFrame, classes: DataFrame) -> DataFrame:
     Drops NULL or unmapped codes and the ``UN`` and ``PO`` classes. Apply it only to
     :func:`count_states` output: the dropped pitches must still have advanced the count.
     """
-    return states.join(
-        classes.select("pitch_type", "simple_pitch_type", "fastball"), on="pitch_type", how="inner"
-    ).where(~F.col("simple_pitch_type").isin("UN", "PO"))
+    pitch_class = unique_lookup(classes, "pitch_type", ["simple_pitch_type", "fastball"])
+    return states.join(pitch_class, on="pitch_type", how="inner").where(
+        ~F.col("simple_pitch_type").isin("UN", "PO")
+    )
 
 
 ELIGIBLE_COLUMNS = [

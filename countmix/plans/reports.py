@@ -57,8 +57,10 @@ def enriched_pitches(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Season(spark, base_dir)
     joined = s.pitches.select(
         "pitch_id", "gid", "ab_num", "pitch_seq", "pitcher", "batter", "event", "pitch_type", "type"
-    ).join(s.outcomes.select("event", "simple_event"), on="event", how="left").join(
-        s.classes.select("pitch_type", "simple_pitch_type", "fastball"), on="pitch_type", how="left"
+    ).join(lk.unique_lookup(s.outcomes, "event", ["simple_event"]), on="event", how="left").join(
+        lk.unique_lookup(s.classes, "pitch_type", ["simple_pitch_type", "fastball"]),
+        on="pitch_type",
+        how="left",
     )
     joined = lk.name_of(joined, s.directory, "batter", "batter_name")
     joined = lk.name_of(joined, s.directory, "pitcher", "pitcher_name")
