@@ -19,7 +19,7 @@ from countmix.plans.season import Season
 from countmix.sources.csv_lines import load_pitch_files, parse_pitch_lines, read_text_lines
 from countmix.sources.documents_json import read_document_object, write_document_object
 from countmix.sources.tables import MissingColumnError
-from tests.builders import pitch_code_rows, pitch_rows, write_base
+from tests.builders import outcome_rows, pitch_code_rows, pitch_rows, write_base
 
 PLAYERS = [(1, "Ann", "Able", "P", "R", "R"), (2, "Bo", "Baker", "P", "R", "R")]
 
@@ -74,6 +74,18 @@ def test_duplicate_player_id_does_not_repeat_pitches(spark, scratch):
     assert {r.name for r in s.directory.collect()} == {"ANN Able", "Bo Baker"}
 
 
+def test_repeated_lookup_keys_do_not_repeat_pitches(spark, scratch):
+    outcomes = outcome_rows() + [("E20", "Out")]
+    codes = pitch_code_rows() + [("P07", "FF", "F")]
+    s = _states(
+        spark, scratch, pitch_rows({1: "B/P07 S/P07 X/P07"}), outcomes=outcomes, codes=codes
+    )
+    assert s.states.count() == 3
+    assert [r["count"] for r in s.states.orderBy("pitch_seq").collect()] == ["0-0", "1-0", "1-1"]
+    assert s.eligible.count() == 3
+    assert s.rates.agg(F.sum("num_count")).first()[0] == 3
+
+
 def test_positional_lookup_rejects_wrong_lengths(spark):
     values = spark.createDataFrame([(f"P{i:02d}",) for i in range(17)], "pitch_type string")
     with pytest.raises(LookupShapeError):
