@@ -34,3 +34,11 @@ def test_code_filter_applies_after_the_at_bat_window(spark, data_root):
     window_at = plan.find("Window [")
     join_at = plan.find("Join Inner")
     assert 0 <= join_at < window_at
+
+
+def test_tallies_plan_skips_the_unused_outcome_lookup(spark, data_root):
+    season = Season(spark, os.path.join(data_root, "sf0.001"))
+    text = _plan(cell_tallies(season.eligible))
+    assert "outcome_codes.parquet" not in text
+    scans = [line for line in text.splitlines() if "pitches.parquet" in line]
+    assert scans and all("event" not in s.split("ReadSchema")[-1] for s in scans)
