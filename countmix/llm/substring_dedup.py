@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from countmix.llm.words import Words, mix, slices, split_words
 from countmix.session import fresh_dir
 
-ROUNDS = 3
+ROUNDS = 2
 FILTER_BITS = 27
 LAST = (1 << 63) - 1
 NOWHERE_BEFORE = -1
@@ -269,6 +269,16 @@ def _name_pairs(names, document, low, high, level):
     return names[keep], document[keep], low[keep], high[keep]
 
 
+def _widest_first(names, document, rounds):
+    """Symbols that a window may hold: neighbours of the last round as one, then single ones."""
+    levels = list(recompress(names, document, rounds))
+    symbols, low, high = levels[-1]
+    levels.append((mix(symbols[:-1] * np.uint64(9) + symbols[1:]), low[:-1], high[1:]))
+    for symbols, low, high in reversed(levels):
+        inside = (low >= 0) & (high < NOWHERE_AFTER)
+        yield symbols[inside], low[inside], high[inside]
+
+
 def window_starts(first: np.ndarray, width: int) -> np.ndarray:
     """First words of all windows that lie within one document."""
     counts = np.maximum(np.diff(first) - width + 1, 0)
@@ -308,12 +318,10 @@ def window_anchors(
     prints = window_prints(names, width)[starts]
     anchors = prints.copy()
     open_windows = np.arange(len(starts))
-    for symbols, low, high in reversed(list(recompress(names, document, rounds))):
-        inside = (low >= 0) & (high < NOWHERE_AFTER)
-        low, high = low[inside], high[inside]
+    for symbols, low, high in _widest_first(names, document, rounds):
         # Wider symbols come first, as they recur less by chance.
         rank = np.uint64(15) - np.minimum(high - low, 15).astype(np.uint64)
-        symbols = (symbols[inside] >> np.uint64(4)) | (rank << np.uint64(60))
+        symbols = (symbols >> np.uint64(4)) | (rank << np.uint64(60))
         begin = np.cumsum(np.bincount(low + 1, minlength=len(names)))[starts[open_windows]]
         ending = np.cumsum(np.bincount(high, minlength=len(names)))
         end = ending[starts[open_windows] + width - 1]
