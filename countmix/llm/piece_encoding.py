@@ -159,7 +159,10 @@ class PieceEncoder:
         return text[1:] if text[:1] == " " else text
 
 
-_encoder = lru_cache(maxsize=1)(PieceEncoder)
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """The tables, made once in each Python worker."""
+    return PieceEncoder(model)
 
 
 def piece_functions(spark: SparkSession, model_file: str):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countmix.llm.tables import shuffles_removed
 from countmix.llm.words import Words, mix, slices, split_words
 from countmix.session import fresh_dir
 
@@ -53,17 +54,18 @@ def remove_repeats(docs: DataFrame, width: int = 13, filter_bits: int = FILTER_B
         F.xxhash64("text").alias("version"),
         "text",
     )
-    anchors = source.select("doc", "text").mapInArrow(_anchors(width), "name long, doc long")
-    shared = spark.sparkContext.broadcast(_bit_set(_shared(anchors), filter_bits))
-    likely = source.select("doc", "text").mapInArrow(
-        _likely_windows(width, filter_bits, shared), "name long, doc long"
-    )
-    # Written and read again, so that both sides of the join below are shuffled for it, and Spark
-    # can split a passage that very many documents hold.
     path = fresh_dir(spark, "repeated_windows")
-    _shared(likely).write.parquet(path)
-    firsts = spark.read.schema("name long, first_doc long").parquet(path)
-    repeated = spark.sparkContext.broadcast(_bit_set(firsts, filter_bits))
+    with shuffles_removed(spark):
+        anchors = source.select("doc", "text").mapInArrow(_anchors(width), "name long, doc long")
+        shared = spark.sparkContext.broadcast(_bit_set(_shared(anchors), filter_bits))
+        likely = source.select("doc", "text").mapInArrow(
+            _likely_windows(width, filter_bits, shared), "name long, doc long"
+        )
+        # Written and read again, so that both sides of the join below are shuffled for it, and
+        # Spark can split a passage that very many documents hold.
+        _shared(likely).write.parquet(path)
+        firsts = spark.read.schema("name long, first_doc long").parquet(path)
+        repeated = spark.sparkContext.broadcast(_bit_set(firsts, filter_bits))
     places = (
         source.mapInArrow(
             _repeated_windows(width, filter_bits, repeated),

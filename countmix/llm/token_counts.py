@@ -104,7 +104,10 @@ class PieceCounter:
         return node, total
 
 
-_counter = lru_cache(maxsize=1)(PieceCounter)
+@lru_cache(maxsize=1)
+def _counter(first: tuple[str, ...], inner: tuple[str, ...]) -> PieceCounter:
+    """The tables, made once in each Python worker."""
+    return PieceCounter(first, inner)
 
 
 def count_tokens(docs: DataFrame, first: list[str], inner: list[str]) -> DataFrame:
