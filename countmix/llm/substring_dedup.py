@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countmix.llm.tables import shuffles_removed
+from countmix.llm.tables import bit_set, in_bit_set, shuffles_removed, written
 from countmix.llm.words import Words, mix, slices, split_words
-from countmix.session import fresh_dir
 
 ROUNDS = 2
 FILTER_BITS = 27
@@ -54,18 +53,16 @@ def remove_repeats(docs: DataFrame, width: int = 13, filter_bits: int = FILTER_B
         F.xxhash64("text").alias("version"),
         "text",
     )
-    path = fresh_dir(spark, "repeated_windows")
     with shuffles_removed(spark):
         anchors = source.select("doc", "text").mapInArrow(_anchors(width), "name long, doc long")
-        shared = spark.sparkContext.broadcast(_bit_set(_shared(anchors), filter_bits))
+        shared = spark.sparkContext.broadcast(bit_set(_shared(anchors), "name", filter_bits))
         likely = source.select("doc", "text").mapInArrow(
             _likely_windows(width, filter_bits, shared), "name long, doc long"
         )
         # Written and read again, so that both sides of the join below are shuffled for it, and
         # Spark can split a passage that very many documents hold.
-        _shared(likely).write.parquet(path)
-        firsts = spark.read.schema("name long, first_doc long").parquet(path)
-        repeated = spark.sparkContext.broadcast(_bit_set(firsts, filter_bits))
+        firsts = written(_shared(likely))
+        repeated = spark.sparkContext.broadcast(bit_set(firsts, "name", filter_bits))
     places = (
         source.mapInArrow(
             _repeated_windows(width, filter_bits, repeated),
@@ -112,25 +109,6 @@ def _shared(names: DataFrame) -> DataFrame:
     return documents.where("first_doc < last").drop("last")
 
 
-def _bit_set(names: DataFrame, filter_bits: int) -> np.ndarray:
-    """Set of the names' lowest bits, as 64-bit words; at most 2**filter_bits / 64 rows are read."""
-    place = F.col("name").bitwiseAND((1 << filter_bits) - 1)
-    words = (
-        names.groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(name & 63 as int)))").alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(1 << (filter_bits - 6), np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits
-
-
-def _in_set(names: np.ndarray, bits: np.ndarray, filter_bits: int) -> np.ndarray:
-    """Whether each name's place in the bit set is taken."""
-    place = (names & np.uint64((1 << filter_bits) - 1)).astype(np.int64)
-    return (bits[place >> 6] >> (place & 63)) & 1 == 1
-
-
 def _by_slice(rows):
     """A mapInArrow function that calls `rows` on each part of a batch and its words."""
 
@@ -163,7 +141,7 @@ def _likely_windows(width: int, filter_bits: int, shared):
 
     def rows(part: pa.RecordBatch, words: Words) -> dict:
         starts, prints, anchors = window_anchors(words.hashes, words.first, width)
-        likely = _in_set(anchors, shared.value, filter_bits)
+        likely = in_bit_set(anchors, shared.value, filter_bits)
         return {
             "name": prints[likely].view(np.int64),
             "doc": part["doc"].to_numpy()[words.documents()[starts[likely]]],
@@ -178,7 +156,7 @@ def _repeated_windows(width: int, filter_bits: int, repeated):
     def rows(part: pa.RecordBatch, words: Words) -> dict:
         starts = window_starts(words.first, width)
         prints = window_prints(words.hashes, width)[starts]
-        found = _in_set(prints, repeated.value, filter_bits)
+        found = in_bit_set(prints, repeated.value, filter_bits)
         document = words.documents()[starts[found]]
         return {
             "name": prints[found].view(np.int64),

@@ -1,11 +1,15 @@
-"""Keep disk use low in operators that take several steps."""
+"""Intermediate tables and fixed-size sets for operators that take several steps."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from countmix.session import fresh_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,3 +26,41 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(CLEANUP, before)
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Write a table to the cluster's shared folder and read it back.
+
+    This cuts its lineage, so that a lost executor never repeats the work behind it, and tells Spark
+    its size.
+    """
+    path = fresh_dir(frame.sparkSession, "steps")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def bit_set(names: DataFrame, column: str, bits: int) -> np.ndarray:
+    """Set of the lowest `bits` bits of a column of hashes, as 64-bit words.
+
+    Spark sends at most 2**bits / 64 rows to the driver, however many names there are.
+    """
+    place = F.col(column).bitwiseAND((1 << bits) - 1)
+    within = F.col(column).bitwiseAND(63).cast("int")
+    words = (
+        names.select(
+            F.shiftright(place, 6).alias("word"),
+            F.call_function("shiftleft", F.lit(1).cast("long"), within).alias("bit"),
+        )
+        .groupBy("word")
+        .agg(F.bit_or("bit").alias("bits"))
+        .toArrow()
+    )
+    taken = np.zeros(1 << (bits - 6), np.int64)
+    taken[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return taken
+
+
+def in_bit_set(names: np.ndarray, taken: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each name's place in the set is taken; true for every name that was put in."""
+    place = (names & np.uint64((1 << bits) - 1)).astype(np.int64)
+    return (taken[place >> 6] >> (place & 63)) & 1 == 1

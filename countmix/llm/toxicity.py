@@ -144,16 +144,22 @@ def learn_terms(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
 
 
 def fit(texts: list[str], toxic: np.ndarray, rounds: int = 50) -> ToxicityModel:
-    """Learn terms from one half of the labelled texts and the readings' weights from the other."""
+    """Learn the terms from all labelled texts, and how much each reading counts.
+
+    For the latter, either half of the texts is read with terms learned from the other half, as
+    terms always look telling in the texts that they come from.
+    """
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel()
-    terms = learn_terms(texts[::2], toxic[::2])
-    model = ToxicityModel(terms={**dict.fromkeys(INSULTS + THREATS, 1.0), **terms})
-    rows = np.array([[1.0, *model.features(text)] for text in texts[1::2]])
-    labels = toxic[1::2].astype(float)
-    if not len(rows):
-        return ToxicityModel()
+    listed = dict.fromkeys(INSULTS + THREATS, 1.0)
+    rows = np.ones((len(texts), len(ToxicityModel().weights)))
+    for half, other in ((0, 1), (1, 0)):
+        reader = ToxicityModel(terms={**listed, **learn_terms(texts[other::2], toxic[other::2])})
+        for i in range(half, len(texts), 2):
+            rows[i, 1:] = reader.features(texts[i])
+    labels = toxic.astype(float)
+    model = ToxicityModel(terms={**listed, **learn_terms(texts, toxic)})
     weights, ridge = np.zeros(rows.shape[1]), np.eye(rows.shape[1])
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
