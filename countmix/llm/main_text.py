@@ -330,7 +330,7 @@ def example_page(draw: random.Random) -> tuple[str, set[str]]:
         return tag, "" if plain else draw.choice(names.split())
 
     def extra():
-        make = draw.randrange(6)
+        make = draw.choice([0, 0, 0, 1, 2, 3, 4, 5])
         if make == 0:
             inner = draw.choice([words(3, 30), side_text(1, 1)])
             return element("div", inner, draw.choice("ad ads advert sponsored promo".split()))

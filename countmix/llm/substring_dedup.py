@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from countmix.llm.tables import bit_set, in_bit_set, shuffles_removed, written
 from countmix.llm.words import Words, mix, slices, split_words
 
+ADDED = ("n_words", "n_removed", "kept_words")
 ROUNDS = 2
 FILTER_BITS = 27
 LAST = (1 << 63) - 1
@@ -73,7 +74,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, filter_bits: int = FILTER_B
         .groupBy("doc", "version")
         .agg(F.collect_list("place").alias("places"))
     )
-    kept = docs.drop("n_words", "n_removed", "kept_words")
+    kept = docs.drop(*ADDED)
     fields = kept.schema.fields + [
         T.StructField("n_words", T.LongType()),
         T.StructField("n_removed", T.LongType()),
