@@ -32,7 +32,8 @@ def winnow(texts: DataFrame, column: str, out: str) -> DataFrame:
             F.lit(top).cast("long") - i.bitwiseAND(top)
         ),
     )
-    steps = texts.withColumn("_words", F.split(F.trim(F.coalesce(column, F.lit(""))), SEPARATORS))
+    trimmed = F.trim(F.coalesce(column, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    steps = texts.withColumn("_words", F.split(trimmed, SEPARATORS))
     steps = steps.withColumn("_pairs", _joined("_words", 1, lambda a, b: F.xxhash64(a, b)))
     steps = steps.withColumn(
         "_grams",

@@ -6,8 +6,8 @@ darts arrive in a fixed random order, the same in every document that has the sh
 with a chance equal to their similarity, and only about as many darts as kinds are ever thrown,
 however long the text is.
 
-Documents that agree in a band of darts share a bucket. There, everyone is compared with a leader
-first; only those unlike it go on to further leaders, four times as many each round. The size of a
+Documents that agree in a band of darts share a bucket. There, everyone is compared with one leader
+first; only those unlike it go on to other members, four times as many each round. The size of a
 group of copies therefore adds rows, not pairs of rows.
 """
 
@@ -135,11 +135,10 @@ def near_duplicate_classes(
         )
         names = classes.groupBy("root").agg(F.min("doc").alias("class_id"))
         named = written(classes.join(names, "root").select("version", "class_id"))
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    named = named.withColumnRenamed("version", "_text_version")
     return (
-        docs.drop("class_id")
-        .withColumn("version", F.xxhash64(F.coalesce("text", F.lit(""))))
-        .join(named, "version")
-        .drop("version")
+        docs.drop("class_id").join(named, key == F.col("_text_version")).drop("_text_version")
     )
 
 
@@ -194,26 +193,30 @@ def _shingle_sets(counted: bool, chosen):
 
 
 def _shared_buckets(versions: DataFrame) -> DataFrame:
-    """Bucket and version, for the buckets that hold several versions."""
+    """Bucket, version and the bucket's `members`, for the buckets that hold several versions."""
     buckets = versions.select(F.explode("bands").alias("bucket"), "version")
-    shared = buckets.groupBy("bucket").agg(
-        F.min("version").alias("least"), F.max("version").alias("most")
-    )
-    return buckets.join(shared.where("least < most").select("bucket"), "bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return buckets.join(shared, "bucket")
 
 
 def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between similar versions that connect the similar versions of each bucket.
+    """Links between similar versions of the same bucket.
 
-    Each bucket draws its leaders in an order of its own, so that a version meets many different
-    ones over all its buckets.
+    Everyone is compared with one leader, then those without a link so far with 4, 16 and more
+    members drawn anew, until they have a link or have met the whole bucket. The first leader is the
+    least version, which tends to be the same one in all buckets of a group.
     """
     links, leaders = None, 1
     waiting = buckets
     while links is None or not waiting.isEmpty():
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "version"))
+        drawn = F.col("version") if leaders == 1 else F.xxhash64("bucket", "version")
+        asked = buckets if leaders == 1 else buckets.join(
+            waiting.select("bucket").distinct(), "bucket", "left_semi"
+        )
         leading = written(
-            waiting.withColumn("place", F.row_number().over(order))
+            asked.withColumn(
+                "place", F.row_number().over(Window.partitionBy("bucket").orderBy(drawn))
+            )
             .where(F.col("place") <= leaders)
             .select("bucket", F.col("version").alias("leader"))
         )
@@ -232,10 +235,13 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select("one", "other")
         )
         links = alike if links is None else links.unionByName(alike)
-        settled = pairs.join(alike, ["one", "other"]).select("bucket", "version")
-        led = leading.select("bucket", F.col("leader").alias("version"))
-        done = settled.unionByName(led).distinct()
-        waiting = written(waiting.join(done, ["bucket", "version"], "left_anti"))
+        linked = pairs.join(alike, ["one", "other"])
+        settled = linked.select("bucket", "version").union(linked.select("bucket", "leader"))
+        waiting = written(
+            waiting.where(F.col("members") > leaders).join(
+                settled.distinct(), ["bucket", "version"], "left_anti"
+            )
+        )
         leaders *= 4
     return links
 
