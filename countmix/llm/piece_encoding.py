@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 400_000
 
 
 class PieceEncoder:
@@ -33,26 +33,30 @@ class PieceEncoder:
         self.pieces, self.bytes, self.ranks = [], [0] * 256, {}
         self.output = []
         for i in range(library.get_piece_size()):
-            piece = library.id_to_piece(i)
+            piece = library.id_to_piece(i)  # spaces are marked there; here they stay spaces
             if library.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
                 self.output.append(bytes([int(piece[1:-1], 16)]))
             elif library.is_control(i) or library.is_unknown(i) or library.is_unused(i):
                 self.output.append(b"")
             else:
+                piece = piece.replace(SPACE, " ")
                 self.ranks[piece] = (-library.get_score(i), i)
-                self.output.append(piece.replace(SPACE, " ").encode())
+                self.output.append(piece.encode())
         self.goes_with: dict[int, bool] = {}
         self.left_edge: dict[int, list[str]] = {}
         self.right_edge: dict[int, list[str]] = {}
+        self.sizes: dict[int, int] = {}
         self.matches = ahocorasick.Automaton()
         for piece, (_, i) in self.ranks.items():
             symbols, self.left_edge[i], self.right_edge[i] = self._merge(piece)
             if len(symbols) == 1:
-                self.matches.add_word(piece, (len(piece), i))
+                self.matches.add_word(piece, (len(piece) - 1, i))
+            self.sizes[i] = len(piece)
         self.matches.make_automaton()
         self.word = self._word_pattern()
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> tuple[list[str], list[str], list[str]]:
         """Merge a short text step by step: its pieces, and all symbols seen at either edge."""
@@ -95,61 +99,72 @@ class PieceEncoder:
                 j += 1
 
     def _word_pattern(self) -> re.Pattern:
-        """Cut texts where no piece reaches across: before spaces, and around lone characters.
+        """Cut texts where no piece reaches across, so that words can be looked up.
 
-        Lone characters are those that no piece of two or more characters holds.
+        That is before spaces, around lone characters, which no longer piece holds, and before
+        marks, which follow nothing but spaces and other marks in any piece.
         """
-        joined = {c for piece in self.ranks if len(piece) > 1 for c in piece}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ranks):
+        if any(" " in piece.lstrip(" ") for piece in self.ranks):
             return re.compile(r"(?s).+")
-        letters = re.escape("".join(sorted(joined - {SPACE})))
-        return re.compile(rf"(?s){SPACE}*[{letters}]+|{SPACE}+|.")
+        joined = {c for piece in self.ranks if len(piece) > 1 for c in piece} - {" "}
+        pairs = {pair for piece in self.ranks for pair in zip(piece, piece[1:])}
+        marks, before = {c for c in joined if not (c.isalpha() or c.isdecimal())}, None
+        while marks != before:
+            before = marks
+            marks = marks - {b for a, b in pairs if a != " " and a not in marks}
+        letter, mark = (re.escape("".join(sorted(x))) for x in (joined - marks, marks))
+        return re.compile(rf"(?s) *[{letter}]+| *[{mark}]+[{letter}]*| +|.")
 
     def encode_word(self, word: str) -> list[int]:
-        """Pieces of a text, from the table of last pieces."""
-        size = len(word)
-        last, start = [-1] * (size + 1), [0] * (size + 1)
-        goes_with = self.goes_with
-        for end, (length, piece) in self.matches.iter(word):
-            end += 1
-            begin = end - length
-            if last[end] >= 0:
-                continue
-            # Nothing stands before the text, nor does a character without a piece of its own bind.
-            before = last[begin]
-            if before >= 0:
+        """Pieces of a text, from the table of last pieces of its prefixes."""
+        last = [-1] * (len(word) + 1)  # the final entry, which -1 also reaches, is the empty prefix
+        goes_with, sizes = self.goes_with, self.sizes
+        for end, (back, piece) in self.matches.iter(word):
+            if last[end] < 0:
+                # Nothing stands before the text, nor does a character without a piece bind.
+                before = last[end - back - 1]
+                if before < 0:
+                    last[end] = piece
+                    continue
                 pair = before << 32 | piece
                 fits = goes_with.get(pair)
                 if fits is None:
                     if len(goes_with) >= KEPT_WORDS:
                         goes_with.clear()
                     fits = goes_with[pair] = self._together(before, piece)
-                if not fits:
-                    continue
-            last[end], start[end] = piece, begin
-        ids = []
-        end = size
-        while end > 0:
-            if last[end] >= 0:
-                ids.append(last[end])
-                end = start[end]
+                if fits:
+                    last[end] = piece
+        ids, end = [], len(word) - 1
+        while end >= 0:
+            piece = last[end]
+            if piece >= 0:
+                ids.append(piece)
+                end -= sizes[piece]
             else:
-                ids.extend(self.bytes[b] for b in reversed(word[end - 1].encode()))
+                ids.extend(self.bytes[b] for b in reversed(word[end].encode()))
                 end -= 1
         return ids[::-1]
 
+    def _look_up(self, word: str) -> bytes:
+        """Ids of a word that is not among the latest ones, as bytes; two sets of words are kept."""
+        pieces = self.known_before.get(word)
+        if pieces is None:
+            pieces = array("i", self.encode_word(word)).tobytes()
+        if len(word) < 40:
+            if len(self.known) >= KEPT_WORDS:
+                self.known_before = dict(self.known)
+                self.known.clear()
+            self.known[word] = pieces
+        return pieces
+
     def encode(self, text: str) -> array:
         ids = []
         if text:
             known = self.known
-            for word in self.word.findall(SPACE + text.replace(" ", SPACE)):
+            for word in self.word.findall(" " + text.replace(SPACE, " ")):
                 pieces = known.get(word)
                 if pieces is None:
-                    pieces = array("i", self.encode_word(word)).tobytes()
-                    if len(word) < 40:
-                        if len(known) >= KEPT_WORDS:
-                            known.clear()
-                        known[word] = pieces
+                    pieces = self._look_up(word)
                 ids.append(pieces)
         return array("i", b"".join(ids))
 
