@@ -1,7 +1,7 @@
 """Rebuild the ball-strike count before and after every pitch, and pick the scorable pitches.
 
 An at-bat is the pitches sharing ``(gid, ab_num)``, ordered by ``pitch_seq`` (ties by
-``pitch_id``). This is the one full-size shuffle of the scoring path.
+``pitch_id``).
 
 The count is a running total, so it is computed as a two-level prefix sum: each at-bat is cut into
 pieces of ``PIECE_WIDTH`` consecutive ``pitch_seq`` values, running totals are taken within each
@@ -98,25 +98,27 @@ def count_states(
         F.lag(F.lit(1), 1).over(in_piece).isNull().alias("_first_in_piece"),
         F.lag("pitcher", 1).over(in_piece).alias("_prev_in_piece"),
     )
-    # One row per piece. Column pruning gives this branch its own narrow scan and dedup (the
-    # pitch-level columns it needs are a fraction of a row), and partial aggregation leaves one
-    # row per piece and map task before the exchange.
-    pieces = windowed.groupBy(*AT_BAT, "_piece").agg(
-        F.sum(ball_here).alias("_piece_balls"),
-        F.sum(strike_here).alias("_piece_strikes"),
-        F.max_by("pitcher", F.struct(*order)).alias("_piece_last_pitcher"),
+    # A piece's last row holds its totals.
+    pieces = windowed.where("_last_in_piece").select(
+        *AT_BAT,
+        "_piece",
+        F.col("_balls_in_piece").alias("_piece_balls"),
+        F.col("_strikes_in_piece").alias("_piece_strikes"),
+        F.col("pitcher").alias("_piece_last_pitcher"),
     )
     earlier = Window.partitionBy(*AT_BAT).orderBy("_piece")
     before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*AT_BAT, "_piece"]
     offsets = pieces.select(
-        *AT_BAT,
-        "_piece",
+        *[F.col(key).alias(f"_of_{key}") for key in keys],
         F.coalesce(F.sum("_piece_balls").over(before), F.lit(0)).alias("_balls_before"),
         F.coalesce(F.sum("_piece_strikes").over(before), F.lit(0)).alias("_strikes_before"),
         F.lag("_piece_last_pitcher", 1).over(earlier).alias("_pitcher_before"),
         F.lead(F.lit(1), 1).over(earlier).isNull().alias("_last_piece"),
     )
-    joined = windowed.join(offsets, on=[*AT_BAT, "_piece"], how="inner")
+    # Pitches that lack a game or at-bat number form an at-bat of their own.
+    same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
+    joined = windowed.join(offsets, on=same_piece, how="inner")
     balls_to_date = F.col("_balls_before") + F.col("_balls_in_piece")
     strikes_to_date = F.col("_strikes_before") + F.col("_strikes_in_piece")
     last = F.col("_last_in_piece") & F.col("_last_piece")

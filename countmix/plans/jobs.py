@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countmix.functions import ordered_sum, share
 from countmix.operators.chart import heatmap_corners, heatmap_labels, heatmap_tiles
@@ -28,7 +29,7 @@ from countmix.sources.documents_json import (
     write_document_lines,
     write_document_object,
 )
-from countmix.sources.tables import PITCH_SCHEMA, read_parquet_if_present, read_players
+from countmix.sources.tables import PITCH_SCHEMA, read_parquet_if_present, read_pitches, read_players
 
 
 class ExportCheckError(RuntimeError):
@@ -179,29 +180,44 @@ def export_documents(season: Season, path: str) -> DataFrame:
 PITCH_COLUMNS = PITCH_SCHEMA.fieldNames()
 
 
+MERGED_SCHEMA = T.StructType([*PITCH_SCHEMA.fields, T.StructField("batch", T.StringType())])
+
+
 def merge_pitch_batch(spark: SparkSession, batch: DataFrame, target_dir: str, batch_id: str) -> None:
-    """Upsert one batch of scraped pitches into the clean table at ``target_dir``, keyed by
-    pitch id: ids already present stay as they are, new ids are inserted with their earliest
-    copy in the batch.
-
-    The target is a set of per-batch partitions. The batch's rows go to partition
-    ``batch=<batch_id>`` with dynamic overwrite, and the existing keys it is checked against
-    exclude that partition, so replaying a batch (same id) rewrites identical rows and replaying
-    its rows under another id inserts nothing.
+    """Insert one batch of scraped pitches into the clean table at ``target_dir`` by pitch id.
+
+    Ids already present stay as they are, whichever batch brought them; new ids are inserted with
+    their earliest copy in the batch. Nothing is ever overwritten, so replaying a batch, or a part
+    of it, under the same id or another inserts only what is missing.
     """
     incoming = dedup_pitches(batch.select(*PITCH_COLUMNS))
-    target = read_parquet_if_present(spark, target_dir)
+    target = read_parquet_if_present(spark, target_dir, MERGED_SCHEMA)
     if target is not None:
-        existing = target.where(F.col("batch") != F.lit(batch_id)).select("pitch_id")
-        incoming = incoming.join(existing, "pitch_id", "left_anti")
+        incoming = incoming.join(target.select("pitch_id"), "pitch_id", "left_anti")
     (
         incoming.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("batch")
         .parquet(target_dir)
     )
 
 
 def read_merged_pitches(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir).select(*PITCH_COLUMNS)
+    merged = read_parquet_if_present(spark, target_dir, MERGED_SCHEMA)
+    if merged is None:
+        merged = spark.createDataFrame([], MERGED_SCHEMA)
+    return merged.select(*PITCH_COLUMNS)
+
+
+def pitch_log_dedup(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the log with one row per pitch to ``<out_dir>/pitches`` and a one-row report of
+    ``rows``, ``pitches`` and dropped ``copies`` to ``<out_dir>/report``. Returns the clean log."""
+    raw = read_pitches(spark, base_dir)
+    dedup_pitches(raw).write.mode("overwrite").parquet(f"{out_dir}/pitches")
+    clean = spark.read.schema(PITCH_SCHEMA).parquet(f"{out_dir}/pitches")
+    kept = clean.agg(F.count("*").alias("pitches"))
+    report = raw.agg(F.count("*").alias("rows")).crossJoin(kept)  # one row each
+    report.withColumn("copies", F.col("rows") - F.col("pitches")).write.mode("overwrite").parquet(
+        f"{out_dir}/report"
+    )
+    return clean

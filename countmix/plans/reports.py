@@ -48,8 +48,8 @@ def player_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pitch_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pitch log with one row per pitch id (earliest load)."""
-    return Season(spark, base_dir).pitches
+    """The pitch log with one row per pitch id (earliest load); writes it and a count of copies."""
+    return jobs.pitch_log_dedup(spark, base_dir, fresh_dir(spark, "pitch_log_dedup"))
 
 
 def enriched_pitches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def enriched_pitches(spark: SparkSession, base_dir: str) -> DataFrame:
         on="pitch_type",
         how="left",
     )
-    joined = lk.name_of(joined, s.directory, "batter", "batter_name")
-    joined = lk.name_of(joined, s.directory, "pitcher", "pitcher_name")
+    joined = lk.name_of(joined, s.written_directory, "batter", "batter_name")
+    joined = lk.name_of(joined, s.written_directory, "pitcher", "pitcher_name")
     return joined.select(
         "pitch_id", "gid", "ab_num", "pitch_seq", "pitcher", "batter", "event", "pitch_type",
         "type", "simple_event", "simple_pitch_type", "fastball", "batter_name", "pitcher_name",
@@ -79,7 +79,9 @@ def count_states(spark: SparkSession, base_dir: str) -> DataFrame:
 def eligible_pitches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scorable pitches with the count they were thrown in and the pitcher's name."""
     s = Season(spark, base_dir)
-    return lk.name_of(s.eligible, s.directory, "pitcher", "pitcher_name").select(*ELIGIBLE_COLUMNS)
+    return lk.name_of(s.eligible, s.written_directory, "pitcher", "pitcher_name").select(
+        *ELIGIBLE_COLUMNS
+    )
 
 
 # -- cells ---------------------------------------------------------------------------------
@@ -388,15 +390,20 @@ def pitch_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     month; replays and re-loads never duplicate a pitch."""
     target = fresh_dir(spark, "pitch_upsert_merge")
     raw = read_pitches(spark, base_dir)
-    month = F.date_format("loaded_at", "yyyy-MM")
-    bounds = raw.agg(F.min(month).alias("lo"), F.max(month).alias("hi")).first()
+    bounds = raw.agg(
+        F.date_format(F.min("loaded_at"), "yyyy-MM").alias("lo"),
+        F.date_format(F.max("loaded_at"), "yyyy-MM").alias("hi"),
+    ).first()
     if bounds.lo is None:
         jobs.merge_pitch_batch(spark, raw, target, "empty")
         return jobs.read_merged_pitches(spark, target)
     months = _month_range(bounds.lo, bounds.hi)
-    for m in months:
-        jobs.merge_pitch_batch(spark, raw.where(month == F.lit(m)), target, m)
-    jobs.merge_pitch_batch(spark, raw.where(month == F.lit(months[-1])), target, months[-1])
+    for m in [*months, months[-1]]:
+        # Compared as plain timestamps, so that the scan skips the other months' row groups.
+        start = F.lit(f"{m}-01").cast("timestamp")
+        end = F.add_months(F.lit(f"{m}-01"), 1).cast("timestamp")
+        batch = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        jobs.merge_pitch_batch(spark, batch, target, m)
     return jobs.read_merged_pitches(spark, target)
 
 

@@ -28,7 +28,7 @@ from countmix.operators.scores import (
     score_ranking,
 )
 from countmix.operators.states import count_states, scorable
-from countmix.session import checkpointed
+from countmix.session import checkpointed, written_table
 from countmix.sources.tables import (
     read_outcome_codes,
     read_pitch_codes,
@@ -95,10 +95,27 @@ class Season:
     def directory(self) -> DataFrame:
         return player_directory(self.players)
 
+    @cached_property
+    def written_directory(self) -> DataFrame:
+        """The directory as a table of known size, for joins with single pitches: it is broadcast
+        if small, and otherwise Spark can split a pitcher who threw a large share of them."""
+        return written_table(self.directory, "directory")
+
     # -- pitch level -------------------------------------------------------------------------
+    @cached_property
+    def clean_log(self) -> DataFrame:
+        """The deduplicated log without its long texts, written once.
+
+        Rebuilding the counts reads the pitches twice, once for the running totals and once for
+        those of whole pieces; both then read this table instead of the raw log.
+        """
+        if not self.dedup:
+            return self.pitches
+        return written_table(self.pitches.drop("des", "tfs", "start_speed"), "clean_log")
+
     @cached_property
     def states(self) -> DataFrame:
-        return count_states(self.pitches, self.outcomes, self.order, self.piece)
+        return count_states(self.clean_log, self.outcomes, self.order, self.piece)
 
     @cached_property
     def eligible(self) -> DataFrame:

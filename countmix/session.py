@@ -59,3 +59,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/countmix/{name}/{uuid.uuid4().hex}"
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder for job ``name`` and read it back.
+
+    Later steps then read only the columns they need, know the table's size, and never send Spark
+    back to the work behind it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

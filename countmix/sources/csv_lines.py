@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countmix.session import written_table
 from countmix.sources.tables import MissingColumnError, read_parquet_if_present
 
 #: Columns of a raw pitch file, with the type each is read as.
@@ -36,8 +37,9 @@ INTEGER_COLUMNS = [name for name, t in CSV_COLUMNS if isinstance(t, (T.IntegerTy
 NUMBER_COLUMNS = [name for name, t in CSV_COLUMNS if isinstance(t, T.DoubleType)]
 GOOD_COLUMNS = ["file_name", "line_no"] + [name for name, _ in CSV_COLUMNS]
 
-#: A comma with an even number of double quotes after it, i.e. outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Stands for a comma between fields while a line is split; a private-use character.
+FIELD_MARK = "\uE000"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NA = "NA"
 
 
@@ -79,9 +81,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fields(text: Column) -> Column:
-    """Split a line into unquoted field strings."""
+    """Split a line into unquoted field strings.
+
+    Cut at its quotes, a line alternates between text outside and inside of them, so only commas in
+    the first, third, fifth piece and so on part fields. Time and memory grow with the line alone.
+    """
+    marked = F.transform(
+        F.split(text, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", FIELD_MARK)).otherwise(piece),
+    )
     return F.transform(
-        F.split(text, FIELD_SEPARATOR, -1),
+        F.split(F.array_join(marked, '"'), FIELD_MARK, -1),
         lambda f: F.when(
             f.rlike(r'^".*"$') & (F.length(f) >= 2),
             F.regexp_replace(F.regexp_replace(F.substring(f, 2, 1 << 30), r'"$', ""), '""', '"'),
@@ -128,7 +138,8 @@ def parse_pitch_lines(lines: DataFrame) -> DataFrame:
     values and validity flags, then the reason) so that every expression is evaluated once per
     line; the stages still fuse into one generated code span.
     """
-    headers = file_headers(lines)
+    # Written first, so that Spark knows how small it is and leaves the lines where they are.
+    headers = written_table(file_headers(lines), "file_headers")
     data = lines.where(F.col("line_no") > 1).join(headers, on="file_name", how="left")
     parsed = data.select("*", _fields(_clean(F.col("line"))).alias("_fields"))
 
@@ -140,7 +151,11 @@ def parse_pitch_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        (F.col("header").isNull() | (F.size("_fields") != F.size("header"))).alias("_bad_shape"),
+        (
+            F.col("header").isNull()
+            | (F.size("_fields") != F.size("header"))
+            | (F.regexp_count("line", F.lit('"')) % 2 == 1)  # a quote left open
+        ).alias("_bad_shape"),
         *[raw(name).alias(f"_text_{name}") for name, _ in CSV_COLUMNS],
     )
     typed = []
@@ -154,8 +169,9 @@ def parse_pitch_lines(lines: DataFrame) -> DataFrame:
             ok = missing | (F.trim(value).rlike(r"^[+-]?[0-9]+$") & cast.isNotNull())
             flags.append((~F.col(f"_ok_{name}"), f"{name} is not an integer"))
         elif name in NUMBER_COLUMNS:
-            missing = value.isNull() | (F.trim(value) == "") | (value == NA)
-            number = F.trim(value).try_cast(T.DoubleType())
+            missing = value.isNull() | (value == "") | (value == NA)
+            # Casting alone would take "95d" and "NaN" for numbers.
+            number = F.when(value.rlike(NUMBER), value.try_cast(T.DoubleType()))
             cast = F.when(missing, F.lit(None)).otherwise(number)
             ok = missing | number.isNotNull()
             flags.append((~F.col(f"_ok_{name}"), f"{name} is not a number"))
@@ -192,12 +208,9 @@ def scan_pitch_files(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse ``lines``, write ``<out_dir>/pitches`` (good typed rows) and ``<out_dir>/quarantine``
     (bad lines with their reason), and return the written pitch table."""
     spark = lines.sparkSession
-    parsed = parse_pitch_lines(lines).persist()
-    try:
-        good_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/pitches")
-        bad_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    parsed = written_table(parse_pitch_lines(lines), "parsed_lines")
+    good_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/pitches")
+    bad_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/pitches")
 
 
@@ -222,24 +235,21 @@ def load_pitch_files(lines: DataFrame, state_dir: str) -> DataFrame:
     if done is not None:
         incoming = lines.join(done.select("file_name"), on="file_name", how="left_anti")
     require_columns(file_headers(incoming))
-    parsed = parse_pitch_lines(incoming).persist()
-    try:
-        writer = {"partitionOverwriteMode": "dynamic"}
-        good_rows(parsed).write.mode("overwrite").options(**writer).partitionBy("file_name").parquet(
-            pitches_path
+    parsed = written_table(parse_pitch_lines(incoming), "parsed_lines")
+    for rows, path in ((good_rows(parsed), pitches_path), (bad_rows(parsed), f"{state_dir}/quarantine")):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .parquet(path)
         )
-        bad_rows(parsed).write.mode("overwrite").options(**writer).partitionBy("file_name").parquet(
-            f"{state_dir}/quarantine"
-        )
-        incoming.select("file_name").distinct().write.mode("append").parquet(manifest_path)
-    finally:
-        parsed.unpersist()
-    loaded = read_parquet_if_present(spark, pitches_path)
+    incoming.select("file_name").distinct().write.mode("append").parquet(manifest_path)
+    schema = T.StructType(
+        [T.StructField("line_no", T.LongType())]
+        + [T.StructField(n, t) for n, t in CSV_COLUMNS]
+        + [T.StructField("file_name", T.StringType())]
+    )
+    loaded = read_parquet_if_present(spark, pitches_path, schema)
     if loaded is None:
-        schema = T.StructType(
-            [T.StructField("line_no", T.LongType())]
-            + [T.StructField(n, t) for n, t in CSV_COLUMNS]
-            + [T.StructField("file_name", T.StringType())]
-        )
-        return spark.createDataFrame([], schema).select(*GOOD_COLUMNS)
+        loaded = spark.createDataFrame([], schema)
     return loaded.select(*GOOD_COLUMNS)

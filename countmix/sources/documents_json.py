@@ -1,103 +1,102 @@
-"""The name-keyed JSON export the viewer loads, written and read without a single-task bottleneck.
+"""The name-keyed JSON export that the viewer loads, written as one file and read from any.
 
-Layout: one JSON object ``{"<doc_key>": {mixingscore, num, outof, allCounts}, ...}`` whose members
-appear in roster order. It is written as an ordered set of part files, one member per line:
+The file is one JSON object ``{"<doc_key>": {mixingscore, num, outof, allCounts}, ...}`` whose
+members appear in roster order, one on each line:
 
     {
     "Ann Able":{...}
     ,"Bo Baker":{...}
     }
 
-so concatenating the parts in part-number order gives the object byte for byte (``cat part-*``
-for the viewer), while writing and reading stay distributed. NULL fields are written as JSON
-``null``. A one-document-per-line (JSON Lines) layout is offered too.
+Spark encodes the members in parallel; the driver only passes their bytes on into the file, a buffer
+at a time. Files in this layout are read line by line in parallel, and any other JSON object of the
+same documents as a whole. NULL fields are written as JSON ``null``. A one-document-per-line (JSON
+Lines) layout is offered too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countmix.operators.documents import DOCUMENT_TYPE
-
-#: Members per part file; bounds the size of any one file the reader loads whole.
-MEMBERS_PER_FILE = 20_000
+from countmix.session import fresh_dir
+from countmix.sources.csv_lines import read_text_lines
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def write_document_object(docs: DataFrame, path: str, members_per_file: int = MEMBERS_PER_FILE) -> None:
-    """Write ``docs`` (``position, doc_key, mixingscore, num, outof, allCounts``) to ``path`` as
-    one JSON object, replacing what was there. No documents give ``{}``."""
+def write_document_object(docs: DataFrame, path: str) -> None:
+    """Write ``docs`` (``position, doc_key, mixingscore, num, outof, allCounts``) to the file
+    ``path`` as one JSON object, replacing an older file. No documents give an empty object."""
     spark = docs.sparkSession
     doc = F.struct("mixingscore", "num", "outof", "allCounts")
     encoded = F.to_json(F.create_map(F.col("doc_key"), doc), _JSON_OPTIONS)
-    member = F.expr("substring(_encoded, 2, length(_encoded) - 2)")
-    members = (
-        docs.withColumn("_encoded", encoded)
-        .select(
-            F.lit(1).alias("section"),
-            F.col("position").cast("bigint").alias("position"),
-            F.concat(F.when(F.col("position") == 1, F.lit("")).otherwise(F.lit(",")), member).alias(
-                "value"
-            ),
-        )
-    )
-    frame = spark.createDataFrame(
-        [(0, 0, "{"), (2, 0, "}")], "section int, position bigint, value string"
-    )
+    comma = F.when(F.col("position") == 1, F.lit("")).otherwise(F.lit(","))
+    parts = fresh_dir(spark, "document_parts")
     (
-        members.unionByName(frame)
-        .orderBy("section", "position")
+        docs.withColumn("_encoded", encoded)
+        .withColumn("value", F.concat(comma, F.expr("substring(_encoded, 2, length(_encoded) - 2)")))
+        .orderBy("position")
         .select("value")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", members_per_file)
-        .text(path)
+        .write.text(parts)
     )
+    _join_files(spark, parts, path, before=b"{\n", after=b"}\n")
+
+
+def _join_files(spark: SparkSession, parts: str, path: str, before: bytes, after: bytes) -> None:
+    """Copy the part files of a folder into one file, in order of their names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.fs.Path(parts), hadoop.fs.Path(path)
+    files = source.getFileSystem(conf)
+    names = sorted(status.getPath().getName() for status in files.listStatus(source))
+    out = target.getFileSystem(conf).create(target, True)
+    try:
+        out.write(bytearray(before))
+        for name in names:
+            if name.startswith("part-"):
+                part = files.open(hadoop.fs.Path(source, name))
+                try:
+                    hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+                finally:
+                    part.close()
+        out.write(bytearray(after))
+    finally:
+        out.close()
 
 
 def read_document_object(spark: SparkSession, path: str) -> DataFrame:
     """Members of an exported object with their 1-based ``position`` in file order:
     ``position, doc_key, mixingscore, num, outof, allCounts``.
 
-    Each part file is read whole (parts are bounded by ``MEMBERS_PER_FILE``); part order comes
-    from the part number in the file name, so the result does not depend on scan order.
+    A file that isn't laid out one member to a line is parsed as a whole by one task, as the viewer
+    does. If it repeats a name, each of its documents is returned.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("_file"), F.col("value").alias("_text")
-    )
-    files = files.select(
-        F.regexp_extract("_file", r"part-(\d+)", 1).cast("bigint").alias("_part"),
-        F.coalesce(F.regexp_extract("_file", r"-c(\d+)\.", 1).cast("bigint"), F.lit(0)).alias(
-            "_chunk"
-        ),
-        "_text",
-    )
-    lines = files.select(
-        "_part", "_chunk", F.posexplode(F.split("_text", "\n")).alias("_line_idx", "_line")
-    )
-    trimmed = F.trim(F.col("_line"))
-    members = lines.where(~trimmed.isin("{", "}", "{}", "")).withColumn(
-        "_member", F.regexp_replace(trimmed, r"^[{,]", "")
-    )
-    per_file = members.groupBy("_part", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_line_idx").alias("_first")
-    )
-    earlier = Window.orderBy("_part", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "_part", "_chunk", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
-    parsed = members.join(offsets, on=["_part", "_chunk"], how="inner").select(
-        (F.col("_offset") + F.col("_line_idx") - F.col("_first") + 1).cast("int").alias("position"),
-        F.explode(
-            F.from_json(
-                F.concat(F.lit("{"), F.col("_member"), F.lit("}")),
-                T.MapType(T.StringType(), DOCUMENT_TYPE),
-            )
-        ).alias("doc_key", "_doc"),
+    lines = read_text_lines(spark, path).select("line_no", F.trim("line").alias("line"))
+    member = F.regexp_replace("line", "^,", "")
+    is_frame = F.col("line").isin("{", "}")
+    is_member = member.startswith('"') & member.endswith("}")
+    other = lines.where(~(is_frame | is_member)).limit(1)
+    documents = T.MapType(T.StringType(), DOCUMENT_TYPE)
+    if other.isEmpty():
+        objects = lines.where(~is_frame).select(
+            (F.col("line_no") - 2).alias("_before"),
+            F.concat(F.lit("{"), member, F.lit("}")).alias("_text"),
+        )
+    else:
+        objects = spark.read.text(path, wholetext=True).select(
+            F.lit(0).alias("_before"), F.col("value").alias("_text")
+        )
+    return objects.select(
+        "_before",
+        F.posexplode(F.map_entries(F.from_json("_text", documents))).alias("_at", "_member"),
+    ).select(
+        (F.col("_before") + F.col("_at") + 1).cast("int").alias("position"),
+        F.col("_member.key").alias("doc_key"),
+        "_member.value.*",
     )
-    return parsed.select("position", "doc_key", "_doc.*")
 
 
 def write_document_lines(docs: DataFrame, path: str) -> None:

@@ -120,9 +120,18 @@ def read_pitch_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_declared(spark, table_path(base_dir, "pitch_files"), PITCH_FILE_SCHEMA)
 
 
-def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def read_parquet_if_present(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    With ``schema``, partition columns keep their declared type; without, Spark guesses it, and a
+    file named ``007`` becomes the number 7. Any other failure to read the table is raised.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

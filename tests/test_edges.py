@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -18,7 +19,7 @@ from countmix.plans import jobs
 from countmix.plans.season import Season
 from countmix.sources.csv_lines import load_pitch_files, parse_pitch_lines, read_text_lines
 from countmix.sources.documents_json import read_document_object, write_document_object
-from countmix.sources.tables import MissingColumnError
+from countmix.sources.tables import PITCH_SCHEMA, MissingColumnError
 from tests.builders import outcome_rows, pitch_code_rows, pitch_rows, write_base
 
 PLAYERS = [(1, "Ann", "Able", "P", "R", "R"), (2, "Bo", "Baker", "P", "R", "R")]
@@ -173,15 +174,32 @@ def test_no_qualified_pitcher_gives_empty_tables_and_empty_object(spark, scratch
 def test_json_export_round_trip(spark, scratch):
     s = _states(spark, scratch, pitch_rows({1: "B/P07 X/P17; S/P07 X/P07", 2: "S/P17 X/P07"}))
     path = f"{scratch}/export"
-    write_document_object(s.documents, path, members_per_file=1)
+    write_document_object(s.documents, path)
     back = read_document_object(spark, path).orderBy("position").collect()
     docs = s.documents.orderBy("position").collect()
     assert [(r.position, r.doc_key, r.mixingscore, r.num, r.outof) for r in back] == [
         (r.position, r.doc_key, r.mixingscore, r.num, r.outof) for r in docs
     ]
     assert [r.allCounts for r in back] == [r.allCounts for r in docs]
-    text = "".join(r.value for r in spark.read.text(path).collect())
+    with open(path) as file:
+        text = file.read()
     assert '"pitches":null' in text
+    assert list(json.loads(text)) == [r.doc_key for r in docs]
+
+
+def test_export_written_by_another_tool_is_read(spark, scratch):
+    s = _states(spark, scratch, pitch_rows({1: "B/P07 X/P17; S/P07 X/P07", 2: "S/P17 X/P07"}))
+    ours = f"{scratch}/export.json"
+    write_document_object(s.documents, ours)
+    expected = read_document_object(spark, ours).orderBy("position").collect()
+    assert expected
+    with open(ours) as file:
+        members = json.load(file)
+    for name, layout in (("line", {}), ("indented", {"indent": 2, "ensure_ascii": True})):
+        with open(f"{scratch}/{name}.json", "w") as file:
+            json.dump(members, file, **layout)
+        back = read_document_object(spark, f"{scratch}/{name}.json")
+        assert back.orderBy("position").collect() == expected
 
 
 def test_distributed_rank_matches_window_rank(spark):
@@ -242,8 +260,6 @@ def test_upsert_merge_keeps_first_load_and_ignores_replays(spark, scratch):
     rows = pitch_rows({1: "B/P07 X/P17"})
     later = [(r[0],) + r[1:16] + (r[16].replace(day=r[16].day + 3),) for r in rows]
     target = f"{scratch}/target"
-    from countmix.sources.tables import PITCH_SCHEMA
-
     first = spark.createDataFrame(rows, PITCH_SCHEMA)
     again = spark.createDataFrame(later, PITCH_SCHEMA)
     jobs.merge_pitch_batch(spark, first, target, "1")
@@ -253,6 +269,51 @@ def test_upsert_merge_keeps_first_load_and_ignores_replays(spark, scratch):
     assert sorted((r.pitch_id, r.loaded_at) for r in out) == sorted((r[0], r[16]) for r in rows)
 
 
+def test_partial_replay_and_mixed_batch_names_lose_nothing(spark, scratch):
+    rows = pitch_rows({1: "B/P07 S/P07 X/P17"})
+    batch = spark.createDataFrame(rows, PITCH_SCHEMA)
+    target = f"{scratch}/target"
+    for part, name in ((batch, "1"), (batch.limit(1), "1"), (batch.limit(2), "late"), (batch, "007")):
+        jobs.merge_pitch_batch(spark, part, target, name)
+        assert jobs.read_merged_pitches(spark, target).count() == len(rows)
+
+
+def test_pitches_without_an_at_bat_number_are_kept(spark, scratch):
+    rows = pitch_rows({1: "B/P07 S/P07 X/P17"})
+    rows += [(r[0] + 100, None, None, *r[3:]) for r in rows]
+    states = _states(spark, scratch, rows).states
+    assert states.count() == 6
+    counts = states.where("gid is null").orderBy("pitch_seq").select("count").collect()
+    assert [r["count"] for r in counts] == ["0-0", "1-0", "1-1"]
+
+
+def test_clean_log_and_its_report_are_written(spark, scratch):
+    rows = pitch_rows({1: "B/P07 X/P17"})
+    base = write_base(spark, scratch, rows + rows[:1], PLAYERS)
+    clean = jobs.pitch_log_dedup(spark, base, f"{scratch}/out")
+    assert sorted(r.pitch_id for r in clean.collect()) == sorted(r[0] for r in rows)
+    assert spark.read.parquet(f"{scratch}/out/pitches").count() == 2
+    assert tuple(spark.read.parquet(f"{scratch}/out/report").first()) == (3, 2, 1)
+
+
+def test_damaged_and_odd_csv_lines(spark, scratch):
+    header = "gid,ab_num,pitcher,batter,event,pitch_type,type,b,s,b_hand,p_throws,start_speed"
+    good = "g1,1,7,8,E1,P07,B,1,0,R,L,"
+    lines = [header, good + "95.5", good + "95d", good + "NaN", good + " ", good, good + "1e2"]
+    lines += ['"a,""b""",1,7,8,E1,P07,B,1,0,R,L,9', '"' * 20_001 + "," * 11, '"",' * 10_000, good + '"9']
+    table = spark.createDataFrame(
+        [("007", i + 1, line) for i, line in enumerate(lines)],
+        "file_name string, line_no bigint, line string",
+    )
+    loaded = load_pitch_files(table, f"{scratch}/state").orderBy("line_no").collect()
+    assert [(r.file_name, r.line_no, r.start_speed) for r in loaded] == [
+        ("007", 2, 95.5), ("007", 6, None), ("007", 7, 100.0), ("007", 8, 9.0)
+    ]
+    assert loaded[3].gid == 'a,"b"'
+    bad = spark.read.parquet(f"{scratch}/state/quarantine")
+    assert {r.line_no for r in bad.collect()} == {3, 4, 5, 9, 10, 11}
+
+
 def test_at_bat_split_into_many_pieces_matches_brute_force(spark, scratch):
     rng = random.Random(9)
     spec = " ".join(rng.choice(["B", "S", "X", "-"]) + "/P07" for _ in range(60))

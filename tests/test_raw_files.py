@@ -23,13 +23,13 @@ THRESHOLD = 60
 
 
 def _replay(good: pd.DataFrame, classes: pd.DataFrame, threshold: int) -> pd.DataFrame:
-    good = good.dropna(subset=["gid", "ab_num"]).sort_values(["gid", "ab_num", "file_name", "line_no"])
-    at_bat = good.groupby(["gid", "ab_num"], sort=False)
+    good = good.sort_values(["gid", "ab_num", "file_name", "line_no"])
+    at_bat = good.groupby(["gid", "ab_num"], sort=False, dropna=False)
     ball = (good["type"] == "B").astype(int)
     strike = (good["type"] == "S").astype(int)
     good = good.assign(
-        balls=np.minimum(ball.groupby([good["gid"], good["ab_num"]]).cumsum() - ball, 3),
-        strikes=np.minimum(strike.groupby([good["gid"], good["ab_num"]]).cumsum() - strike, 2),
+        balls=np.minimum(ball.groupby([good["gid"], good["ab_num"]], dropna=False).cumsum() - ball, 3),
+        strikes=np.minimum(strike.groupby([good["gid"], good["ab_num"]], dropna=False).cumsum() - strike, 2),
     )
     assert at_bat.ngroups > 0
     good["count"] = good["balls"].astype(str) + "-" + good["strikes"].astype(str)
