@@ -28,6 +28,7 @@ NAMES = HALF * HALF
 BESIDE = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 4096
+PIECES = 64  # of the weights, each averaged by itself
 BRANCHES = 64
 ADDED = ("n_words", "log_likelihood", "mean_log_likelihood")
 
@@ -59,6 +60,17 @@ class GapModel:
             draw.normal(0, 0.1, (WIDTH, HALF)).astype(np.float32),
         )
 
+    def weights(self) -> np.ndarray:
+        """All that is learned, as one row of numbers."""
+        return np.concatenate([w.ravel() for w in (self.vectors, self.to_first, self.to_second)])
+
+    def with_weights(self, weights: np.ndarray) -> GapModel:
+        """This model with other weights, which are copied."""
+        shapes = self.vectors.shape, self.to_first.shape, self.to_second.shape
+        ends = np.cumsum([np.prod(shape) for shape in shapes])[:-1]
+        parts = zip(np.split(weights, ends), shapes)
+        return GapModel(self.first, self.second, *(w.reshape(shape).copy() for w, shape in parts))
+
     def _forward(self, beside: np.ndarray, names: np.ndarray):
         """Hidden layer, chances of either half, and log chance of each name."""
         hidden = self.vectors[0][beside[0]]
@@ -146,10 +158,7 @@ def train(docs: DataFrame, stride: int = 4, rate: float = 0.2) -> GapModel:
         shared = spark.sparkContext.broadcast(start)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, learned, offset = shared.value, 0, 0
-            model = GapModel(
-                model.first, model.second, *(w.copy() for w in _weights(model))
-            )
+            model, learned, offset = shared.value.with_weights(shared.value.weights()), 0, 0
             for batch in batches:
                 for part in slices(batch, "text"):
                     beside, names = gaps(split_words(part["text"]))
@@ -159,49 +168,39 @@ def train(docs: DataFrame, stride: int = 4, rate: float = 0.2) -> GapModel:
                         model.learn(beside[:, i : i + BATCH], names[i : i + BATCH], rate)
                     learned += len(names)
             if learned:
+                pieces = np.array_split(model.weights(), PIECES)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "slot": np.arange(3, dtype=np.int32),
-                        "learned": np.full(3, float(learned)),
-                        "weights": [w.tobytes() for w in _weights(model)],
+                        "piece": np.arange(PIECES, dtype=np.int32),
+                        "learned": np.full(PIECES, float(learned)),
+                        "weights": [piece.tobytes() for piece in pieces],
                     }
                 )
 
-        schema = "slot int, learned double, weights binary"
+        schema = "piece int, learned double, weights binary"
         averaged = texts.mapInArrow(learn, schema).withColumn(
             "branch", F.pmod(F.xxhash64("weights"), F.lit(BRANCHES))
         )
-        for keys in (["slot", "branch"], ["slot"]):
+        for keys in (["piece", "branch"], ["piece"]):
             averaged = averaged.groupBy(*keys).applyInArrow(_average, schema)
-        weights = {row["slot"]: row["weights"] for row in averaged.collect()}
-    if not weights:
+        pieces = sorted((row["piece"], row["weights"]) for row in averaged.collect())
+    if not pieces:
         return start
-    return GapModel(
-        start.first,
-        start.second,
-        *(
-            np.frombuffer(weights[slot], np.float32).reshape(w.shape)
-            for slot, w in enumerate(_weights(start))
-        ),
-    )
-
-
-def _weights(model: GapModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return model.vectors, model.to_first, model.to_second
+    return start.with_weights(np.frombuffer(b"".join(w for _, w in pieces), np.float32))
 
 
 def _average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mean of the tasks' weights, one set held at a time."""
-    learned, total, slot = 0.0, 0.0, 0
+    learned, total, piece = 0.0, 0.0, 0
     for part in parts:
         for row in part.to_pylist():
-            slot = row["slot"]
+            piece = row["piece"]
             learned += row["learned"]
             total = total + np.frombuffer(row["weights"], np.float32) * row["learned"]
     mean = (total / learned).astype(np.float32).tobytes()
     yield pa.RecordBatch.from_arrays(
-        [pa.array([slot], pa.int32()), pa.array([learned]), pa.array([mean])],
-        ["slot", "learned", "weights"],
+        [pa.array([piece], pa.int32()), pa.array([learned]), pa.array([mean])],
+        ["piece", "learned", "weights"],
     )
 
 
