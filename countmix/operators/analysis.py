@@ -7,7 +7,6 @@ pitches are spread over pitchers.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -277,24 +276,34 @@ def approx_score_quantiles(ranking: DataFrame, accuracy: int = 10_000) -> DataFr
 
 # -- uncertainty ---------------------------------------------------------------------------
 
-#: Cumulative Poisson(1) probabilities P(K <= k) for k = 0..11, for turning a uniform draw
-#: into a resampling weight.
-_POISSON1_CDF = [
-    sum(math.exp(-1.0) / math.factorial(i) for i in range(k + 1)) for k in range(12)
-]
+RESAMPLED = "rep int, pitcher bigint, count string, num_count double, n_fast double"
+
 
+def _resample(replicates: int, seed: int):
+    """Tallies that each replicate draws from the at-bats of one pattern.
 
-def _poisson1(u):
-    weight = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        weight = F.when(u <= F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(weight)
-    return weight
+    ``m`` alike at-bats that each count a Poisson(1) number of times count a Poisson(m) number of
+    times together, so the work follows the distinct patterns and not the at-bats.
+    """
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                rng = np.random.default_rng([seed, row.pattern_hash & 0x7FFFFFFFFFFFFFFF])
+                times = rng.poisson(row.at_bats, replicates).astype(float)
+                drawn = np.flatnonzero(times)
+                for cell in row.pattern:
+                    yield pd.DataFrame(
+                        {
+                            "rep": drawn,
+                            "pitcher": cell["pitcher"],
+                            "count": cell["count"],
+                            "num_count": times[drawn] * cell["n"],
+                            "n_fast": times[drawn] * cell["f"],
+                        }
+                    )
 
-def _uniform(*cols):
-    """A deterministic uniform draw in [0, 1) from a hash of ``cols``."""
-    h = F.xxhash64(*cols)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
+    return run
 
 
 def bootstrap_score_intervals(
@@ -306,25 +315,27 @@ def bootstrap_score_intervals(
 ) -> DataFrame:
     """Percentile intervals of each qualified pitcher's published score by resampling at-bats.
 
-    The Poisson bootstrap gives each at-bat an independent Poisson(1) weight per replicate, drawn
-    from a hash of the at-bat and replicate, so replicates need no coordination and no
-    materialized resample. At-bat cells are fanned out to the replicates and folded straight back
-    into (replicate, pitcher, count) tallies by a partially aggregated group-by; league weights are
-    recomputed within every replicate.
+    The Poisson bootstrap counts each at-bat an independent Poisson(1) number of times in every
+    replicate. At-bats with the same pitchers, counts and fastballs are drawn together, with a seed
+    that comes from their pattern, so that runs agree. League weights are recomputed within every
+    replicate.
     """
     ab_cells = eligible.groupBy("gid", "ab_num", "pitcher", "count").agg(
-        F.count(F.lit(1)).alias("_n"), flag_count(F.col("fastball") == "F").alias("_f")
+        F.count(F.lit(1)).alias("n"), flag_count(F.col("fastball") == "F").alias("f")
+    )
+    # An at-bat has at most twelve counts for each of its pitchers.
+    cells = F.array_sort(F.collect_list(F.struct("pitcher", "count", "n", "f")))
+    patterns = (
+        ab_cells.groupBy("gid", "ab_num")
+        .agg(cells.alias("pattern"))
+        .groupBy("pattern")
+        .agg(F.count(F.lit(1)).alias("at_bats"))
+        .withColumn("pattern_hash", F.xxhash64("pattern"))
     )
-    fanned = ab_cells.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    weight = _poisson1(_uniform(F.col("gid"), F.col("ab_num"), F.col("rep"), F.lit(seed)))
     weighted = (
-        fanned.withColumn("_w", weight)
-        .where(F.col("_w") > 0)
+        patterns.mapInPandas(_resample(replicates, seed), RESAMPLED)
         .groupBy("rep", "pitcher", "count")
-        .agg(
-            F.sum(F.col("_w") * F.col("_n")).cast("double").alias("num_count"),
-            F.sum(F.col("_w") * F.col("_f")).cast("double").alias("n_fast"),
-        )
+        .agg(F.sum("num_count").alias("num_count"), F.sum("n_fast").alias("n_fast"))
     )
     scored = grouped_published_scores(weighted, ["rep"])
     tail = (1.0 - level) / 2.0
@@ -359,6 +370,43 @@ SHUFFLE_SCHEMA = T.StructType(
 )
 
 
+#: Largest population that numpy draws from at once.
+DIRECT_DRAW = 10**9 - 1
+
+
+def draw_marked(rng: np.random.Generator, marked: np.ndarray, total: np.ndarray, taken: int):
+    """How many of ``taken`` items drawn from ``total`` are among the ``marked`` ones.
+
+    Works for populations of any size. Lay the items out in random order and look at the marked one
+    in the middle: its place follows from a beta and a binomial draw, and settles half of the marked
+    ones as lying before or after the last item taken. Repeating this leaves a population that is
+    small enough to draw from directly.
+    """
+    marked, total = marked.copy(), total.copy()
+    taken = np.full(len(marked), taken, np.int64)
+    found = np.zeros(len(marked), np.int64)
+    while True:
+        # Without marked items, or with all or none taken, the answer is known.
+        open_rows = np.flatnonzero(
+            (total > DIRECT_DRAW) & (marked > 0) & (taken > 0) & (taken < total)
+        )
+        if not len(open_rows):
+            break
+        k, n, t = marked[open_rows], total[open_rows], taken[open_rows]
+        middle = (k + 1) // 2
+        place = middle + rng.binomial(n - k, rng.beta(middle, k + 1 - middle))
+        before = place <= t
+        found[open_rows] += np.where(before, middle, 0)
+        marked[open_rows] = np.where(before, k - middle, middle - 1)
+        total[open_rows] = np.where(before, n - place, place - 1)
+        taken[open_rows] = np.where(before, t - place, t)
+    known = (marked == 0) | (taken == 0) | (taken == total)
+    found[known] += np.where(taken == total, marked, 0)[known]
+    rest = ~known
+    found[rest] += rng.hypergeometric(marked[rest], (total - marked)[rest], taken[rest])
+    return found
+
+
 def _shuffle_batches(permutations: int, seed: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -368,7 +416,13 @@ def _shuffle_batches(permutations: int, seed: int):
                 freq = np.asarray(row.freq, dtype=np.float64)
                 fast = int(np.asarray(row.f, dtype=np.int64).sum())
                 rng = np.random.default_rng([seed, int(row.pitcher) & 0x7FFFFFFF])
-                draws = rng.multivariate_hypergeometric(n, fast, size=permutations)
+                draws = np.empty((permutations, len(n)), np.int64)
+                left = np.full(permutations, fast, np.int64)
+                pitches = np.full(permutations, n.sum(), np.int64)
+                for cell, volume in enumerate(n):
+                    draws[:, cell] = draw_marked(rng, left, pitches, volume)
+                    left -= draws[:, cell]
+                    pitches -= volume
                 rates = draws / n
                 adjusted = rates @ freq
                 null = np.abs(rates - adjusted[:, None]) @ freq
@@ -400,7 +454,9 @@ def count_shuffle_test(cells: DataFrame, permutations: int = 999, seed: int = 11
     """
     per_pitcher = cells.groupBy("pitcher").agg(
         ordered_sum(F.col("weighted_diff_2"), F.col("count")).alias("mixingscore"),
-        F.collect_list(F.struct("count", "num_count", "n_fast", "freq")).alias("_cells"),
+        F.array_sort(F.collect_list(F.struct("count", "num_count", "n_fast", "freq"))).alias(
+            "_cells"
+        ),
     ).select(
         "pitcher",
         "mixingscore",

@@ -123,3 +123,25 @@ def test_observed_month_ends_cover_every_game_month(spark, odd):
     assert [e[:7] for e in ends] == [f"{y}-{m:02d}" for y, m in months]
     scores = an.season_to_date_scores(spark, odd.eligible, as_of=ends, threshold=60)
     assert {r.as_of.isoformat() for r in scores.select("as_of").distinct().collect()} <= set(ends)
+
+
+def test_marked_draws_of_any_size_have_the_right_mean_and_spread():
+    rng = np.random.default_rng(1)
+    for total, marked, taken in ((40, 15, 12), (4 * 10**9, 10**9, 3 * 10**9), (10**12, 7, 10**11)):
+        full = np.full(20_000, total)
+        draws = an.draw_marked(rng, np.full(20_000, marked), full, taken)
+        share = marked / total
+        spread = (taken * share * (1 - share) * (total - taken) / (total - 1)) ** 0.5
+        assert abs(draws.mean() - taken * share) < 5 * spread / 20_000**0.5
+        assert abs(draws.std() / spread - 1) < 0.05
+        assert draws.min() >= max(0, taken + marked - total) and draws.max() <= min(taken, marked)
+
+
+def test_shuffle_test_takes_pitchers_of_any_volume(spark):
+    cells = spark.createDataFrame(
+        [(1, c, n * 10**9, n * 10**9 // 2, 0.5, 0.01) for c, n in (("0-0", 2), ("0-1", 1))],
+        "pitcher bigint, count string, num_count bigint, n_fast bigint, freq double,"
+        " weighted_diff_2 double",
+    )
+    first, again = (an.count_shuffle_test(cells, permutations=50).collect() for _ in range(2))
+    assert first == again and 0 < first[0].p_value < 0.05
