@@ -7,8 +7,8 @@ with a chance equal to their similarity, and only about as many darts as kinds a
 however long the text is.
 
 Documents that agree in a band of darts share a bucket. There, everyone is compared with one leader
-first; only those unlike it go on to other members, four times as many each round. The size of a
-group of copies therefore adds rows, not pairs of rows.
+first; only those of another class go on to other members, four times as many each round. The size
+of a group of copies therefore adds rows, not pairs of rows.
 """
 
 from __future__ import annotations
@@ -114,9 +114,13 @@ def near_duplicate_classes(
     )
     with shuffles_removed(spark):
         versions = written(
-            texts.mapInArrow(_bands(counted), "doc long, version long, bands array<long>")
+            texts.mapInArrow(
+                _bands(counted), "doc long, version long, size int, bands array<long>"
+            )
             .groupBy("version")
-            .agg(F.min("doc").alias("doc"), F.min("bands").alias("bands"))
+            .agg(
+                F.min("doc").alias("doc"), F.min("size").alias("size"), F.min("bands").alias("bands")
+            )
         )
         buckets = written(_shared_buckets(versions))
         members = buckets.select("version").distinct()
@@ -127,10 +131,9 @@ def near_duplicate_classes(
             .groupBy("version")
             .agg(F.min("shingles").alias("shingles"))
         )
-        links = _links(buckets, sets, similarity)
         classes = written(
             versions.select("version", "doc")
-            .join(_connected(links), "version", "left")
+            .join(_classes(buckets, sets, similarity), "version", "left")
             .withColumn("root", F.coalesce("root", "version"))
         )
         names = classes.groupBy("root").agg(F.min("doc").alias("class_id"))
@@ -166,11 +169,12 @@ def _bands(counted: bool):
                 names = np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP
                 for row in range(ROWS):
                     names = mix(names + kept[:, row * BANDS : (row + 1) * BANDS])
-                sizes = np.where(np.isin(np.arange(part.num_rows), places), BANDS, 0)
-                until = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                sizes = np.bincount(places, minlength=part.num_rows).astype(np.int32)
+                until = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
                 bands = pa.ListArray.from_arrays(until, names[sizes > 0].ravel().view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"], part["version"], bands], ["doc", "version", "bands"]
+                    [part["doc"], part["version"], pa.array(sizes), bands],
+                    ["doc", "version", "size", "bands"],
                 )
 
     return run
@@ -193,57 +197,76 @@ def _shingle_sets(counted: bool, chosen):
 
 
 def _shared_buckets(versions: DataFrame) -> DataFrame:
-    """Bucket, version and the bucket's `members`, for the buckets that hold several versions."""
-    buckets = versions.select(F.explode("bands").alias("bucket"), "version")
+    """Bucket, version, its size and the bucket's `members`, where a bucket holds several."""
+    buckets = versions.select(F.explode("bands").alias("bucket"), "version", "size")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return buckets.join(shared, "bucket")
 
 
-def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between similar versions of the same bucket.
+def _classes(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The class of each version in a bucket, as `version` and `root`, its least member.
 
-    Everyone is compared with one leader, then those without a link so far with 4, 16 and more
-    members drawn anew, until they have a link or have met the whole bucket. The first leader is the
-    least version, which tends to be the same one in all buckets of a group.
+    Everyone in a bucket is first compared with one leader. Then the members outside of a leader's
+    class are compared with 4, 16 and more members drawn anew, but never within a class. A bucket is
+    done when it holds one class only, or when all of it has led. The first leader is the least
+    version, which tends to be the same one in all buckets of a group.
     """
-    links, leaders = None, 1
-    waiting = buckets
-    while links is None or not waiting.isEmpty():
-        drawn = F.col("version") if leaders == 1 else F.xxhash64("bucket", "version")
-        asked = buckets if leaders == 1 else buckets.join(
-            waiting.select("bucket").distinct(), "bucket", "left_semi"
-        )
+    versions = buckets.select("version").distinct()
+    classes = written(versions.withColumn("root", F.col("version")))
+    active, links, leaders = buckets, None, 1
+    while not active.isEmpty():
+        drawn = F.col("version") if leaders == 1 else F.xxhash64("bucket", "version", F.lit(leaders))
+        members = active.join(classes, "version")
         leading = written(
-            asked.withColumn(
+            members.withColumn(
                 "place", F.row_number().over(Window.partitionBy("bucket").orderBy(drawn))
             )
             .where(F.col("place") <= leaders)
-            .select("bucket", F.col("version").alias("leader"))
-        )
-        pairs = waiting.join(leading, "bucket").where("leader != version")
-        pairs = pairs.withColumns(
-            {"one": F.least("version", "leader"), "other": F.greatest("version", "leader")}
+            .select(
+                "bucket",
+                "place",
+                F.col("version").alias("leader"),
+                F.col("root").alias("led"),
+                F.col("size").alias("leader_size"),
+            )
         )
+        first = leading.where("place = 1").select("bucket", F.col("led").alias("first_led"))
+        # The larger of two sets that share so much can't be much larger.
+        alike_in_size = F.least("size", "leader_size") >= similarity * F.greatest("size", "leader_size")
         both = F.size(F.array_intersect("shingles", "other_shingles"))
         either = F.size("shingles") + F.size("other_shingles") - both
         alike = written(
-            pairs.select("one", "other")
+            members.join(first, "bucket")
+            .where("root != first_led")
+            .join(leading, "bucket")
+            .where((F.col("root") != F.col("led")) & alike_in_size)
+            .select(
+                F.least("version", "leader").alias("one"),
+                F.greatest("version", "leader").alias("other"),
+            )
             .distinct()
             .join(sets.toDF("one", "shingles"), "one")
             .join(sets.toDF("other", "other_shingles"), "other")
             .where(both >= similarity * either)
             .select("one", "other")
         )
-        links = alike if links is None else links.unionByName(alike)
-        linked = pairs.join(alike, ["one", "other"])
-        settled = linked.select("bucket", "version").union(linked.select("bucket", "leader"))
-        waiting = written(
-            waiting.where(F.col("members") > leaders).join(
-                settled.distinct(), ["bucket", "version"], "left_anti"
+        if not alike.isEmpty():
+            links = alike if links is None else links.unionByName(alike)
+            linked = _connected(links).withColumnRenamed("root", "least")
+            classes = written(
+                versions.join(linked, "version", "left").select(
+                    "version", F.coalesce("least", "version").alias("root")
+                )
+            )
+        roots = active.join(classes, "version").groupBy("bucket")
+        mixed = roots.agg(F.min("root").alias("least"), F.max("root").alias("most"))
+        active = written(
+            active.where(F.col("members") > leaders).join(
+                mixed.where("least < most").select("bucket"), "bucket"
             )
         )
         leaders *= 4
-    return links
+    return classes
 
 
 def _connected(links: DataFrame) -> DataFrame:
