@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -20,6 +21,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from countmix.llm.words import slices
 
 SPACE = "▁"
 KEPT_WORDS = 400_000
@@ -168,7 +172,7 @@ class PieceEncoder:
                 ids.append(pieces)
         return array("i", b"".join(ids))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """Text of the pieces, without the space that encoding puts in front."""
         text = b"".join([self.output[i] for i in ids]).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
@@ -180,36 +184,34 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def piece_functions(spark: SparkSession, model_file: str):
-    """Column functions `encode` (text to ids) and `decode` (ids to text) for a model.
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add to documents the `ids` of their pieces and the text `decoded` from these.
 
-    A null or empty text has no ids, and no ids give an empty text. White space of any kind
-    comes back as it was, but the mark that stands for a space in pieces comes back as a space.
+    A null or empty text has no ids, and no ids give an empty text. White space of any kind comes
+    back as it was, but the mark that stands for a space in pieces comes back as a space. Columns
+    named like the added ones are replaced.
     """
     with open(model_file, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model.value)
-        ids, until = array("i"), [0]
-        for text in texts:
-            ids.extend(encoder.encode(text.as_py() or ""))
-            until.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(until, pa.int32()), np.frombuffer(ids, np.int32))
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    given = docs.drop("ids", "decoded")
+    fields = [
+        T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("decoded", T.StringType()),
+    ]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
-        return pa.array([encoder.decode(x.values.to_pylist() if x.is_valid else []) for x in ids])
-
-    return encode, decode
-
-
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add to documents the `ids` of their pieces and the text `decoded` from these."""
-    encode, decode = piece_functions(docs.sparkSession, model_file)
-    return docs.withColumn("ids", encode("text")).withColumn("decoded", decode("ids"))
+        for batch in batches:
+            for part in slices(batch, "text"):
+                encoded = [encoder.encode(text or "") for text in part["text"].to_pylist()]
+                until = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(until, np.frombuffer(b"".join(encoded), np.int32))
+                decoded = pa.array([encoder.decode(x) for x in encoded], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, ids, decoded], [*part.schema.names, "ids", "decoded"]
+                )
+
+    return given.mapInArrow(run, T.StructType(given.schema.fields + fields))
 
 
 def ids_digest(ids: str) -> Column:
