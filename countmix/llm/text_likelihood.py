@@ -73,22 +73,26 @@ class GapModel:
 
     def _forward(self, beside: np.ndarray, names: np.ndarray):
         """Hidden layer, chances of either half, and log chance of each name."""
-        hidden = self.vectors[0][beside[0]]
+        hidden = self.vectors[0].take(beside[0], 0)
         for table, near in zip(self.vectors[1:], beside[1:]):
-            hidden += table[near]
+            hidden += table.take(near, 0)
         hidden = np.tanh(hidden)
         high, low = names // HALF, names % HALF
         rows = np.arange(len(names))
         total = np.zeros(len(names), np.float32)
         halves = []
-        for scores, wanted in (
-            (hidden @ self.to_first + self.first, high),
-            (hidden @ self.to_second + self.second[high], low),
+        for weights, alone, wanted in (
+            (self.to_first, self.first, high),
+            (self.to_second, self.second.take(high, 0), low),
         ):
-            scores -= scores.max(1, keepdims=True)
+            scores = hidden @ weights
+            scores += alone
+            # The hidden layer lies within -1 and 1, so only large weights can leave exp's range.
+            if np.abs(weights).sum(0).max() > 60:
+                scores -= scores.max(1, keepdims=True)
             total += scores[rows, wanted]
             np.exp(scores, out=scores)
-            sums = scores.sum(1, keepdims=True)
+            sums = scores @ np.ones((HALF, 1), np.float32)
             total -= np.log(sums[:, 0])
             halves.append((scores, sums, wanted))
         return hidden, halves, total
@@ -133,11 +137,11 @@ def gaps(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return beside, names
 
 
-def train(docs: DataFrame, stride: int = 4, rate: float = 0.2) -> GapModel:
+def train(docs: DataFrame, rate: float = 0.2) -> GapModel:
     """Train a model on all texts: count their words, then learn from the gaps of each.
 
-    Every task starts from the same weights and learns from the texts of its own part, at every
-    `stride`-th word; the tasks' weights are then averaged, each counting by its number of words.
+    Every task starts from the same weights and learns from every word of its own part of the texts;
+    the tasks' weights are then averaged, each counting by its number of words.
     The driver receives one count for each name and one set of weights.
     """
     spark = docs.sparkSession
@@ -158,12 +162,10 @@ def train(docs: DataFrame, stride: int = 4, rate: float = 0.2) -> GapModel:
         shared = spark.sparkContext.broadcast(start)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, learned, offset = shared.value.with_weights(shared.value.weights()), 0, 0
+            model, learned = shared.value.with_weights(shared.value.weights()), 0
             for batch in batches:
                 for part in slices(batch, "text"):
                     beside, names = gaps(split_words(part["text"]))
-                    beside, names = beside[:, offset::stride], names[offset::stride]
-                    offset = (offset + 1) % stride
                     for i in range(0, len(names), BATCH):
                         model.learn(beside[:, i : i + BATCH], names[i : i + BATCH], rate)
                     learned += len(names)

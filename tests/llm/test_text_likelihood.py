@@ -43,6 +43,12 @@ def test_held_out_text_scores_above_its_shuffled_words(spark):
     assert rows[0].n_words == len(text.split())
 
 
+def test_every_word_of_a_text_is_learned(spark):
+    docs = documents(spark, ["red apple falls down " * 100_000])
+    row = score_likelihood(docs, train(docs)).first()
+    assert row.mean_log_likelihood > -0.2  # -1.4 for four words that nothing predicts
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS + ["word " * 200_000]).withColumn("n_words", F.lit("x"))
     rows = score_likelihood(docs, train(docs)).orderBy("doc_id").collect()
