@@ -5,8 +5,10 @@ after a gap, bends the sum, and gives every word a chance to fill the gap. A tex
 of the log chances of its own words, its pseudo-likelihood: copied lists, shuffled words and noise
 score low, as their words don't predict each other.
 
-Words are known by hashes, 4096 names for all. A name has two halves, predicted one after the other,
-so that the chances of all names add up to one at the cost of two sums over 64.
+The network knows words by hashes, 4096 names for all. A name has two halves, predicted one after the
+other, so that the chances of all names add up to one at the cost of two sums over 64. The chance of a
+word is that of its name times the word's own share of all occurrences of the name. Shares of frequent
+words are at hand in every task; Spark joins those of the others, however many there are.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countmix.llm.tables import shuffles_removed
+from countmix.llm.tables import shuffles_removed, written
 from countmix.llm.words import Words, slices, split_words
 
 HALF = 64
@@ -30,6 +32,8 @@ WIDTH = 16
 BATCH = 4096
 PIECES = 64  # of the weights, each averaged by itself
 BRANCHES = 64
+COMMON = 2**20  # a word is frequent if it makes up this fraction of all words, so at most as many are
+LOG_STEPS = 2**32  # logs are summed as whole steps, so that their order does not matter
 ADDED = ("n_words", "log_likelihood", "mean_log_likelihood")
 
 
@@ -124,9 +128,29 @@ class GapModel:
         return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
+@dataclass
+class LikelihoodModel:
+    """The network, and how often the words of its texts occur.
+
+    names: occurrences of each name; common, seen: hashes of the frequent words in ascending order,
+    and their occurrences; others: a table of all other words that occur more than once, with the
+    columns `word` and `seen`.
+    """
+
+    network: GapModel
+    names: np.ndarray
+    common: np.ndarray
+    seen: np.ndarray
+    others: DataFrame
+
+
+def name_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(20)).astype(np.int64) % NAMES
+
+
 def gaps(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Names of the words beside each word, and of the word itself."""
-    names = (words.hashes >> np.uint64(20)).astype(np.int64) % NAMES
+    names = name_of(words.hashes)
     beside = np.full((len(BESIDE), len(names)), NAMES)
     document = words.documents()
     for row, step in enumerate(BESIDE):
@@ -137,40 +161,54 @@ def gaps(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return beside, names
 
 
-def train(docs: DataFrame, rate: float = 0.2) -> GapModel:
+def train(docs: DataFrame, rate: float = 0.2, common: int = COMMON) -> LikelihoodModel:
     """Train a model on all texts: count their words, then learn from the gaps of each.
 
     Every task starts from the same weights and learns from every word of its own part of the texts;
     the tasks' weights are then averaged, each counting by its number of words.
-    The driver receives one count for each name and one set of weights.
+    The driver receives one count for each name, those of at most `common` frequent words, and one set
+    of weights.
     """
     spark = docs.sparkSession
     texts = docs.select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(NAMES, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                counts += np.bincount(gaps(split_words(part["text"]))[1], minlength=NAMES)
-        yield pa.RecordBatch.from_pydict({"name": np.arange(NAMES), "seen": counts})
+                found, seen = np.unique(split_words(part["text"]).hashes, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "seen": seen})
 
     with shuffles_removed(spark):
-        seen = texts.mapInArrow(count, "name long, seen long").groupBy("name").sum("seen").toArrow()
+        found = texts.mapInArrow(count, "word long, seen long")
+        words = written(found.groupBy("word").agg(F.sum("seen").alias("seen")))
+        name = F.shiftrightunsigned("word", 20) % NAMES
+        named = words.groupBy(name.alias("name")).agg(F.sum("seen").alias("seen")).toArrow()
         counts = np.zeros(NAMES)
-        counts[seen["name"].to_numpy()] = seen["sum(seen)"].to_numpy()
+        counts[named["name"].to_numpy()] = named["seen"].to_numpy()
+        frequent = F.col("seen") >= float(counts.sum() / common)
+        table = words.where(frequent).toArrow()
+        hashes = table["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
         start = GapModel.untrained(counts)
+        model = LikelihoodModel(
+            start,
+            counts,
+            hashes[order],
+            table["seen"].to_numpy()[order],
+            words.where(~frequent & (F.col("seen") > 1)),
+        )
         shared = spark.sparkContext.broadcast(start)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, learned = shared.value.with_weights(shared.value.weights()), 0
+            network, learned = shared.value.with_weights(shared.value.weights()), 0
             for batch in batches:
                 for part in slices(batch, "text"):
                     beside, names = gaps(split_words(part["text"]))
                     for i in range(0, len(names), BATCH):
-                        model.learn(beside[:, i : i + BATCH], names[i : i + BATCH], rate)
+                        network.learn(beside[:, i : i + BATCH], names[i : i + BATCH], rate)
                     learned += len(names)
             if learned:
-                pieces = np.array_split(model.weights(), PIECES)
+                pieces = np.array_split(network.weights(), PIECES)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "piece": np.arange(PIECES, dtype=np.int32),
@@ -186,9 +224,10 @@ def train(docs: DataFrame, rate: float = 0.2) -> GapModel:
         for keys in (["piece", "branch"], ["piece"]):
             averaged = averaged.groupBy(*keys).applyInArrow(_average, schema)
         pieces = sorted((row["piece"], row["weights"]) for row in averaged.collect())
-    if not pieces:
-        return start
-    return start.with_weights(np.frombuffer(b"".join(w for _, w in pieces), np.float32))
+    if pieces:
+        weights = np.frombuffer(b"".join(w for _, w in pieces), np.float32)
+        model.network = start.with_weights(weights)
+    return model
 
 
 def _average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,29 +245,62 @@ def _average(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def score_likelihood(docs: DataFrame, model: GapModel) -> DataFrame:
+def score_likelihood(docs: DataFrame, model: LikelihoodModel) -> DataFrame:
     """Add n_words, log_likelihood (a sum) and mean_log_likelihood to documents.
 
-    Every word of the whole text counts. A null or empty text has a sum of 0 and no mean. Columns of
-    these names are replaced.
+    Every word of the whole text counts. All words that the model has not seen count together as one
+    more occurrence of their name. A null or empty text has a sum of 0 and no mean. Columns of these
+    names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.drop(*ADDED)
-    fields = [T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())]
+    spark = docs.sparkSession
+    names, seen = np.log(model.names + 1), np.log(model.seen)
+    shared = spark.sparkContext.broadcast((model.network, names, model.common, seen))
+    given = docs.drop(*ADDED).withColumn("_row", F.monotonically_increasing_id())
+    fields = [
+        T.StructField("n_words", T.LongType()),
+        T.StructField("_sum", T.DoubleType()),
+        T.StructField("_others", T.ArrayType(T.LongType())),
+    ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, of_name, common, of_word = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part["text"])
-                chances = shared.value.log_chances(*gaps(words)).astype(np.float64)
+                beside, names = gaps(words)
+                chances = network.log_chances(beside, names) - of_name[names]
+                place = np.searchsorted(common, words.hashes)
+                known = np.append(common, np.uint64(0))[place] == words.hashes
+                known &= place < len(common)
+                chances[known] += of_word[place[known]]
                 until = np.concatenate([[0], np.cumsum(chances)])[words.first]
+                others = np.concatenate([[0], np.cumsum(~known)])[words.first].astype(np.int32)
+                hashes = pa.array(words.hashes[~known].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    part.columns + [pa.array(np.diff(words.first)), pa.array(np.diff(until))],
-                    part.schema.names + ["n_words", "log_likelihood"],
+                    part.columns
+                    + [
+                        pa.array(np.diff(words.first)),
+                        pa.array(np.diff(until)),
+                        pa.ListArray.from_arrays(others, hashes),
+                    ],
+                    part.schema.names + [field.name for field in fields],
                 )
 
-    return given.mapInArrow(run, T.StructType(given.schema.fields + fields)).withColumn(
-        "mean_log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)")
+    with shuffles_removed(spark):
+        scored = written(given.mapInArrow(run, T.StructType(given.schema.fields + fields)))
+    # A word that occurs once, or never, adds the log of one: it needs no row to join.
+    shares = (
+        scored.select("_row", F.explode("_others").alias("word"))
+        .join(model.others.hint("shuffle_hash"), "word")
+        .groupBy("_row")
+        .agg(F.sum(F.round(F.log("seen") * LOG_STEPS).cast("long")).alias("_steps"))
+    )
+    total = F.col("_sum") + F.coalesce(F.col("_steps") / LOG_STEPS, F.lit(0.0))
+    return (
+        scored.join(shares, "_row", "left")
+        .withColumn("log_likelihood", total)
+        .withColumn("mean_log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)"))
+        .drop("_row", "_sum", "_others", "_steps")
     )
 
 

@@ -49,6 +49,22 @@ def test_every_word_of_a_text_is_learned(spark):
     assert row.mean_log_likelihood > -0.2  # -1.4 for four words that nothing predicts
 
 
+def test_words_of_one_name_have_chances_of_their_own(spark):
+    words = [f"w{i}" for i in range(300)]
+    names = gaps(split_words(pa.array(words)))[1].tolist()
+    often, seldom = next(
+        (words[names.index(name)], words[i]) for i, name in enumerate(names) if names.index(name) < i
+    )
+    docs = documents(spark, [often] * 12 + [seldom] * 3 + ["filler"] * 20)
+    asked = documents(spark, [often, seldom, "filler filler", f"{seldom} {often}"])
+    found = []
+    for common in (2**20, 3, 1):  # all words at hand, some joined, all joined
+        rows = score_likelihood(asked, train(docs, common=common)).orderBy("doc_id").collect()
+        assert abs(rows[0].log_likelihood - rows[1].log_likelihood - np.log(12 / 3)) < 1e-4
+        found.append([row.log_likelihood for row in rows])
+    assert np.allclose(found[0], found[1], atol=1e-4) and np.allclose(found[0], found[2], atol=1e-4)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS + ["word " * 200_000]).withColumn("n_words", F.lit("x"))
     rows = score_likelihood(docs, train(docs)).orderBy("doc_id").collect()
