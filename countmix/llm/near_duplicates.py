@@ -106,6 +106,11 @@ def near_duplicate_classes(
 
     A document without id takes no part in naming a class; class_id is null where none has an id.
     """
+    return _rooted(docs, similarity, counted).drop("_root")
+
+
+def _rooted(docs: DataFrame, similarity: float, counted: bool = False) -> DataFrame:
+    """Documents with their `class_id`, and `_root`, which tells classes apart whatever their ids."""
     spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc"),
@@ -137,7 +142,9 @@ def near_duplicate_classes(
             .withColumn("root", F.coalesce("root", "version"))
         )
         names = classes.groupBy("root").agg(F.min("doc").alias("class_id"))
-        named = written(classes.join(names, "root").select("version", "class_id"))
+        named = written(
+            classes.join(names, "root").select("version", "class_id", F.col("root").alias("_root"))
+        )
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     named = named.withColumnRenamed("version", "_text_version")
     return (
@@ -146,10 +153,13 @@ def near_duplicate_classes(
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Keep the first document of each class of near duplicates, with the columns of `docs`."""
-    classes = near_duplicate_classes(docs, similarity)
+    """Keep the first document of each class of near duplicates, with the columns of `docs`.
+
+    Every class keeps one, also where ids are missing or different texts share one.
+    """
+    classes = _rooted(docs, similarity)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return first.dropDuplicates(["class_id"]).select(docs.columns)
+    return first.dropDuplicates(["_root"]).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_id_or_of_one_id_are_kept(spark):
+    texts = [prose(seed, 30) for seed in range(5)]
+    docs = documents(spark, texts + texts[:2])
+    for same in (None, 7):
+        kept = keep_one_of_each(docs.withColumn("doc_id", F.lit(same).cast("long")))
+        assert sorted(row.text for row in kept.collect()) == sorted(texts)
+
+
 def test_share_of_equal_darts_is_the_similarity():
     draw = np.random.default_rng(0)
     equal = []
