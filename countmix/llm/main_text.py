@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose text never shows as text of the page.
-HIDDEN = set("script style noscript template head title svg canvas iframe object select".split())
+HIDDEN = set("script style noscript template title svg canvas iframe object select".split())
 HIDDEN |= {"textarea", "button", "math", "audio", "video"}
 #: Elements that stand within a line; all others start a block of their own.
 INLINE = set(
@@ -23,6 +23,8 @@ INLINE = set(
     small span strike strong sub sup time tt u var wbr br""".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of a page's head that show nothing and have no end tag.
+HEAD_VOID = {"base", "link", "meta"}
 #: Start tags that end an open element of the same kind, as their end tags may be left out.
 CLOSES = {
     "li": {"li"},
@@ -78,25 +80,44 @@ class Node:
 
 
 class PageParser(HTMLParser):
-    """Build the tree of a page's blocks. Elements within a line only add text to their block."""
+    """Build the tree of a page's blocks. Elements within a line only add text to their block.
 
-    def __init__(self):
+    hidden: tag and position of the open elements that hide what they hold; unclosed: positions of
+    those known to lack an end tag, which hide their text up to the next block only.
+    """
+
+    def __init__(self, unclosed: frozenset[tuple[int, int]] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", "", None)
-        self.hidden: list[str] = []
+        self.hidden: list[tuple[str, tuple[int, int]]] = []
+        self.unclosed = unclosed
+        self.skipping = self.in_head = False
         self.links = 0
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
-        elif tag in HIDDEN:
-            self.hidden.append(tag)
+            if tag == self.hidden[-1][0]:
+                self.hidden.append((tag, self.getpos()))
+            return
+        if tag not in INLINE and tag not in HIDDEN and tag not in ("option", "optgroup"):
+            self.skipping = False
+        if tag in HIDDEN:
+            if self.getpos() in self.unclosed:
+                self.skipping = True
+            else:
+                self.hidden.append((tag, self.getpos()))
+        elif tag == "head":
+            self.in_head = True
+        elif self.in_head and tag in HEAD_VOID or self.skipping and tag in ("option", "optgroup"):
+            pass
         elif tag == "br":
             self._add(" ")
         elif tag == "a":
             self.links += 1
-        elif tag not in INLINE and tag not in ("html", "body"):
+        elif tag in ("html", "body"):
+            self.in_head = False
+        elif tag not in INLINE:
+            self.in_head = False
             self._close_implied(tag)
             names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
             node = Node(tag, names.lower(), self.at)
@@ -106,15 +127,18 @@ class PageParser(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.hidden:
-            if tag == self.hidden[-1]:
+            if tag == self.hidden[-1][0]:
                 self.hidden.pop()
         elif tag == "a":
             self.links = max(0, self.links - 1)
-        elif tag not in INLINE:
+        elif tag == "head":
+            self.in_head = self.skipping = False
+        elif tag not in INLINE and not (self.skipping and tag in ("option", "optgroup")):
+            self.skipping = False
             self._close(tag, {tag})
 
     def handle_data(self, data):
-        if not self.hidden:
+        if not self.hidden and not self.skipping:
             self._add(data)
 
     def _close_implied(self, tag):
@@ -143,10 +167,17 @@ class PageParser(HTMLParser):
 
 def parse(html: str) -> list[Node]:
     """All elements of a page, each before those it holds."""
-    parser = PageParser()
-    # An end tag that a page lacks must not hide the rest of it.
-    parser.feed(html)
-    parser.close()
+    unclosed: frozenset[tuple[int, int]] = frozenset()
+    while True:
+        parser = PageParser(unclosed)
+        parser.feed(html)
+        parser.close()
+        # An end tag that a page lacks must not hide the rest of it. Only an open script or style
+        # does, as all that follows is its code.
+        found = {at for tag, at in parser.hidden if tag not in parser.CDATA_CONTENT_ELEMENTS}
+        if not found:
+            break
+        unclosed |= found
     nodes, open_nodes = [], [parser.root]
     while open_nodes:
         node = open_nodes.pop()

@@ -65,6 +65,26 @@ def test_damaged_pages_do_not_fail(html):
     assert isinstance(text_of(html), str)
 
 
+def test_page_without_end_of_head():
+    page = PAGE.format(body="<p>First part of it.</p><p>Second part of it.</p>")
+    whole = text_of(page)
+    assert "Second part" in whole
+    assert text_of(page.replace("</head>", "")) == whole
+    assert text_of(page.replace("</head><body>", "").replace("<head>", "<head><meta name=a>")) == whole
+
+
+@pytest.mark.parametrize(
+    "start", ["<button>Menu", "<select><option>One<option>Two", "<iframe src='/'>", "<svg>", "<title>Name"]
+)
+def test_unclosed_hidden_element_hides_no_block_after_it(start):
+    page = PAGE.format(body="<p>First part of it.</p><p>Second part of it.</p>")
+    closed = "<button>Share</button><select><option>Three</select>"
+    for end in ("", closed):
+        damaged = page.replace("<article>", f"<div>{start}</div><article>")
+        damaged = damaged.replace("<footer>", f"{end}<footer>")
+        assert text_of(damaged) == text_of(page)
+
+
 def test_null_pages_and_clashing_columns(spark):
     page = PAGE.format(body="<p>" + "Long text here. " * 20_000 + "</p>")
     pages = spark.createDataFrame(
