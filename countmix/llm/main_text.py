@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -200,6 +201,8 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     whole = max(1, nodes[0].text)
     rows, inherited = [], [None] * len(nodes)
     depth = [0] * len(nodes)
+    families = [Counter(child.tag for child in node.children()) for node in nodes]
+    sizes = [family.total() for family in families]
     for node in nodes:
         parts = set(_NAME_PART.findall(node.names))
         own = [float(bool(parts & words)) for words in _HINT_WORDS]
@@ -210,10 +213,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             up = node.parent.index
             depth[node.index] = depth[up] + 1
             above = inherited[up]
-            family = node.parent.children()
-            siblings = len(family)
-            # Long lists of siblings are looked at through their parent's counts alone.
-            alike = sum(x.tag == node.tag for x in family) if siblings <= 50 else siblings
+            siblings, alike = sizes[up], families[up][node.tag]
             share = node.text / max(1, node.parent.text)
         marks = own + [kinds[i] for i in (0, 1, 7, 9, 10, 11)]
         inherited[node.index] = [max(a, b) for a, b in zip(above, marks)]

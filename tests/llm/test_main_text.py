@@ -65,6 +65,11 @@ def test_damaged_pages_do_not_fail(html):
     assert isinstance(text_of(html), str)
 
 
+def test_share_of_like_siblings_is_counted_in_long_lists():
+    nodes = parse("<div>" + "<p>a</p>" * 90 + "<h2>b</h2>" * 10 + "</div>")
+    assert node_features(nodes)[2:, -1].tolist() == [0.9] * 90 + [0.1] * 10
+
+
 def test_page_without_end_of_head():
     page = PAGE.format(body="<p>First part of it.</p><p>Second part of it.</p>")
     whole = text_of(page)
