@@ -187,7 +187,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ToxicityModel:
-    """Fit a model on at most `sample_rows` labelled documents, drawn by a hash of their id."""
+    """Fit a model on at most `sample_rows` labelled documents, drawn by a hash of their id.
+
+    An id that several documents share stands for its least text, so that the driver receives one row
+    for each label, however often an id is repeated.
+    """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
         .select("doc_id", "toxic")
@@ -196,6 +200,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000)
     )
     rows = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .toPandas()
         .sort_values(["doc_id", "text"])

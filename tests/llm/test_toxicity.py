@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from countmix.llm import toxicity
 from countmix.llm.toxicity import ToxicityModel, fit, score_toxicity, train_toxicity
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -47,6 +48,16 @@ def test_clauses_are_read_by_their_parts():
     assert not any(model.features("Idiotic stupidity, trashcan"))
 
 
+def test_repeated_ids_add_no_rows_to_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (texts, toxic.tolist()))
+    docs = documents(spark, [f"text {i:03}" for i in range(500)]).withColumn(
+        "doc_id", F.when(F.col("doc_id") < 400, 0).otherwise(F.col("doc_id"))
+    )
+    labels = spark.createDataFrame([(0, 1), (450, 0)], "doc_id long, toxic int")
+    texts, toxic = train_toxicity(docs, labels)
+    assert sorted(zip(texts, toxic)) == [("text 000", True), ("text 450", False)]
+
+
 def test_odd_rows_and_labels_of_one_kind(spark):
     texts = ODD_TEXTS + ["you idiot " * 30_000]
     docs = documents(spark, texts).withColumn("score", F.lit("x"))
