@@ -21,9 +21,9 @@ def top_matches(
     """The `k` vectors with the highest integer inner product for each query.
 
     Both tables hold an id and `values`, an array of long. Returns query_id, rank (from 1), vec_id
-    and score, ties going to the smaller id. A query never finds its own id. Vectors meet only
-    others of their length, so an odd one has fewer matches or none. An id given more than once
-    stands for its least vector. Null ids and null vectors take no part. Scores beyond 64 bits wrap.
+    and score, ties going to the smaller id. A query never finds its own row. Vectors meet only
+    others of their length, so an odd one has fewer matches or none. Different vectors of one id all
+    take part, each as a row of its own; exact copies of a row count once. Null ids and null vectors take no part. Scores beyond 64 bits wrap.
 
     Queries are dealt into blocks of about `query_rows` and vectors into shards of about
     `shard_rows`. Each pair of them is one tile, a matrix product in one task, which keeps the `k`
@@ -40,7 +40,7 @@ def top_matches(
         .cogroup(held.groupBy(*tile))
         .applyInArrow(
             lambda left, right: _best_of_tile(left, right, k),
-            "query_id long, vec_id long, score long, shard int",
+            "query_row long, query_id long, vec_id long, score long, shard int",
         )
     )
     while shards > 1:
@@ -50,18 +50,18 @@ def top_matches(
 
 
 def _ranked(best: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id", "shard").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_row", "query_id", "shard").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def _dealt(vectors: DataFrame, part: str, rows: int) -> tuple[DataFrame, int]:
-    """One vector for each id, dealt evenly into parts of about `rows`."""
+    """Distinct rows, each with a hash as its name, dealt evenly into parts of about `rows`."""
     parts = max(1, -(-vectors.count() // rows))
     return (
         vectors.where("id is not null and values is not null")
-        .groupBy("id")
-        .agg(F.min("values").alias("values"))
-        .withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+        .select("id", "values", F.xxhash64("id", "values").alias("row"))
+        .dropDuplicates(["row", "id"])
+        .withColumn(part, F.pmod("row", F.lit(parts)).cast("int"))
         .withColumn("length", F.size("values")),
         parts,
     )
@@ -71,21 +71,24 @@ def _best_of_tile(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     """The `k` best vectors of one shard for each query of one block."""
     vectors = vectors.sort_by("id")
     query_ids, vec_ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
-    found = [np.zeros((3, 0), np.int64)]
+    query_rows, vec_rows = queries["row"].to_numpy(), vectors["row"].to_numpy()
+    found = [np.zeros((4, 0), np.int64)]
     if len(query_ids) and len(vec_ids):
         left, right = _matrix(queries), _matrix(vectors)
         largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0))
         if largest * left.shape[1] < 2**53:  # every sum is exact in floating point
             left, right = left.astype(np.float64), right.astype(np.float64)
         for begin in range(0, len(query_ids), STRIPE):
-            ids = query_ids[begin : begin + STRIPE]
+            ids, rows = query_ids[begin : begin + STRIPE], query_rows[begin : begin + STRIPE]
             scores = left[begin : begin + STRIPE] @ right.T
-            row, column = _best_of_rows(scores, ids[:, None] == vec_ids, k)
-            found.append(np.stack([ids[row], vec_ids[column], scores[row, column].astype(np.int64)]))
-    query_id, vec_id, score = np.concatenate(found, 1)
+            row, column = _best_of_rows(scores, rows[:, None] == vec_rows, k)
+            score = scores[row, column].astype(np.int64)
+            found.append(np.stack([rows[row], ids[row], vec_ids[column], score]))
+    query_row, query_id, vec_id, score = np.concatenate(found, 1)
     shard = queries["shard"][0].as_py() if len(query_ids) else 0
     return pa.table(
         {
+            "query_row": query_row,
             "query_id": query_id,
             "vec_id": vec_id,
             "score": score,

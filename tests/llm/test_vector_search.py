@@ -31,6 +31,14 @@ def test_matches_a_full_sort_with_many_ties(spark, scale):
     assert sorted(map(tuple, got.collect())) == sorted(brute_force(queries, vectors, 7))
 
 
+def test_different_vectors_of_one_id_are_all_found(spark):
+    table = spark.createDataFrame([(1, [1]), (1, [7]), (2, [5])], SCHEMA)
+    got = top_matches(table.where("id = 2"), table)
+    assert sorted(map(tuple, got.collect())) == [(2, 1, 1, 35), (2, 2, 1, 5)]
+    got = top_matches(table.where("values[0] = 7"), table)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 35), (1, 2, 1, 7)]
+
+
 def test_null_and_repeated_rows_and_empty_tables(spark):
     table = spark.createDataFrame([(1, [1]), (1, [1]), (2, [5]), (None, [9]), (3, None)], SCHEMA)
     assert sorted(map(tuple, top_matches(table, table).collect())) == [(1, 1, 2, 5), (2, 1, 1, 5)]
