@@ -20,3 +20,15 @@ def dedup_pitches(pitches: DataFrame, key: str = "pitch_id", order: str = "loade
         .where(F.col("_copy_rank") == 1)
         .drop("_copy_rank")
     )
+
+
+def without_known_loads(incoming: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The pitches of ``incoming`` that ``known`` lacks or holds only from a later load.
+
+    ``keys`` identify a pitch in both tables. A pitch without a load time is only new if it is
+    lacking.
+    """
+    loads = known.select(*[F.col(key).alias(f"_known_{key}") for key in keys], F.col("loaded_at").alias("_known_at"))
+    same = [F.col(key) == F.col(f"_known_{key}") for key in keys]
+    not_later = F.coalesce(F.col("_known_at") <= F.col("loaded_at"), F.col("loaded_at").isNull())
+    return incoming.join(loads, [*same, not_later], "left_anti")

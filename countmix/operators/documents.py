@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countmix.functions import MAX_BALLS, MAX_STRIKES, count_label
-from countmix.operators.ranking import position_by_name
+from countmix.operators.ranking import position_by_name, position_in_order
 
 #: Cells per document: every count a pitcher can be in.
 CELLS_PER_DOCUMENT = (MAX_BALLS + 1) * (MAX_STRIKES + 1)
@@ -83,8 +83,13 @@ def offspeed_profile_wide(grid_cells: DataFrame) -> DataFrame:
     return wide
 
 
-def pitcher_roster(ranking: DataFrame, directory: DataFrame) -> DataFrame:
-    """Qualified pitchers with a name, numbered by name (binary order), then pitcher id.
+def pitcher_roster(
+    ranking: DataFrame, directory: DataFrame, collation: str | None = None
+) -> DataFrame:
+    """Qualified pitchers with a name, numbered by name, then pitcher id.
+
+    Names are in binary order (``A B a b``), or in that of a Spark ``collation``; ``UNICODE`` is the
+    root order of CLDR (``a A b B``).
 
     Unnamed pitchers are left out but keep their rank and their place in ``outof``.
     """
@@ -93,9 +98,11 @@ def pitcher_roster(ranking: DataFrame, directory: DataFrame) -> DataFrame:
         on="pitcher",
         how="inner",
     ).where(F.col("pitcher_name").isNotNull())
-    return position_by_name(named, "pitcher_name", "pitcher").select(
-        "position", "pitcher", "pitcher_name"
-    )
+    if collation is None:
+        placed = position_by_name(named, "pitcher_name", "pitcher")
+    else:
+        placed = position_in_order(named, [F.collate("pitcher_name", collation), F.col("pitcher")])
+    return placed.select("position", "pitcher", "pitcher_name")
 
 
 def document_keys(roster: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countmix.functions import rank_key
+from countmix.session import written_table
 
 #: Buckets for scores known to lie in [0, 1].
 SCORE_BUCKETS = 4096
@@ -114,3 +115,19 @@ def position_by_name(
         on=[name, tie],
         how="inner",
     )
+
+
+def position_in_order(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
+    """Add ``position_col``: 1-based place in any order that Spark can sort by.
+
+    The rows are sorted over all tasks and written once. Spark's monotonic id numbers the rows of each
+    sorted part, and a table with one row per part tells how many rows the earlier parts hold.
+    """
+    placed = written_table(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    parts = placed.groupBy("_part").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    parts = parts.select("_part", "_first", before.alias("_before"))
+    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return placed.join(parts, "_part").select(*df.columns, place.cast("int").alias(position_col))

@@ -5,10 +5,10 @@ An at-bat is the pitches sharing ``(gid, ab_num)``, ordered by ``pitch_seq`` (ti
 
 The count is a running total, so it is computed as a two-level prefix sum: each at-bat is cut into
 pieces of ``PIECE_WIDTH`` consecutive ``pitch_seq`` values, running totals are taken within each
-piece (one exchange and one sort of the pitches, partitioned by at-bat and piece), and each piece
-adds the totals of the at-bat's earlier pieces from a small table with one row per piece. A normal
-at-bat is a single piece; an at-bat key holding a huge share of the rows is spread over many tasks
-instead of landing in one.
+piece (the one exchange and sort of the pitches, partitioned by at-bat and piece), and each piece of
+a long at-bat adds the totals of its earlier ones. Those are plain counts, combined before they are
+exchanged, and only at-bats of several pieces have any, so the table joined is next to empty. An
+at-bat key holding a huge share of the rows is spread over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -42,8 +42,17 @@ def default_pieces(order: list[str]) -> list[Column]:
     return []
 
 
-def at_bat_order(order: list[str] | None = None) -> Window:
-    return Window.partitionBy(*AT_BAT).orderBy(*(order or PITCH_ORDER))
+def in_pieces(
+    pitches: DataFrame, order: list[str] | None = None, piece: list[Column] | None = None
+) -> DataFrame:
+    """Add ``_at_bat`` and ``_piece``, the keys by which an at-bat is spread over tasks.
+
+    Both are structs, which compare as equal where the same parts are NULL: pitches that lack a game
+    or at-bat number form an at-bat of their own.
+    """
+    piece = default_pieces(order or PITCH_ORDER) if piece is None else piece
+    parts = [part.alias(f"k{i}") for i, part in enumerate(piece)] or [F.lit(0).alias("k0")]
+    return pitches.withColumns({"_at_bat": F.struct(*AT_BAT), "_piece": F.struct(*parts)})
 
 
 def _running(condition: Column, window: Window) -> Column:
@@ -55,7 +64,7 @@ def _running(condition: Column, window: Window) -> Column:
 
 def count_states(
     pitches: DataFrame,
-    outcomes: DataFrame,
+    outcomes: DataFrame | None,
     order: list[str] | None = None,
     piece: list[Column] | None = None,
 ) -> DataFrame:
@@ -70,27 +79,26 @@ def count_states(
       ``prev_pitcher`` is the previous pitch's pitcher (NULL on the first pitch).
 
     ``pitches`` should hold one row per pitch (see :func:`dedup_pitches`); ``outcomes`` maps
-    ``event`` to ``simple_event`` and is small. ``order`` lists the columns that order an at-bat's
+    ``event`` to ``simple_event`` and is small; without it every ``simple_event`` is NULL. ``order`` lists the columns that order an at-bat's
     pitches (by default ``pitch_seq, pitch_id``; raw files use ``file_name, line_no``) and
     ``piece`` the expressions that cut an at-bat into ordered pieces; they must never decrease along
     ``order`` (by default :func:`default_pieces`).
     """
     order = order or PITCH_ORDER
-    if piece is None:
-        piece = default_pieces(order)
-    piece_key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(piece)]) if piece else F.lit(0)
-    in_piece = Window.partitionBy(*AT_BAT, "_piece").orderBy(*order)
+    keys = ["_at_bat", "_piece"]
+    in_piece = Window.partitionBy(*keys).orderBy(*order)
     is_ball = F.col("type") == "B"
     is_strike = F.col("type") == "S"
     ball_here = F.coalesce(is_ball, F.lit(False)).cast("int")
     strike_here = F.coalesce(is_strike, F.lit(False)).cast("int")
-    # One class per outcome, so Spark drops this join (and the ``event`` column) from every plan
-    # that does not use ``simple_event``, such as the cell tallies.
-    outcome_class = unique_lookup(outcomes, "event", ["simple_event"])
-    with_outcome = pitches.join(outcome_class, on="event", how="left").withColumn(
-        "_piece", piece_key
-    )
-    windowed = with_outcome.select(
+    if outcomes is None:
+        with_outcome = pitches.withColumn("simple_event", F.lit(None).cast("string"))
+    else:
+        # One class per outcome, so Spark drops this join (and the ``event`` column) from every plan
+        # that does not use ``simple_event``, such as the cell tallies.
+        outcome_class = unique_lookup(outcomes, "event", ["simple_event"])
+        with_outcome = pitches.join(outcome_class, on="event", how="left")
+    windowed = in_pieces(with_outcome, order, piece).select(
         "*",
         _running(is_ball, in_piece).alias("_balls_in_piece"),
         _running(is_strike, in_piece).alias("_strikes_in_piece"),
@@ -98,30 +106,31 @@ def count_states(
         F.lag(F.lit(1), 1).over(in_piece).isNull().alias("_first_in_piece"),
         F.lag("pitcher", 1).over(in_piece).alias("_prev_in_piece"),
     )
-    # A piece's last row holds its totals.
-    pieces = windowed.where("_last_in_piece").select(
-        *AT_BAT,
-        "_piece",
-        F.col("_balls_in_piece").alias("_piece_balls"),
-        F.col("_strikes_in_piece").alias("_piece_strikes"),
-        F.col("pitcher").alias("_piece_last_pitcher"),
+    keyed = in_pieces(pitches, order, piece)
+    pieces = keyed.groupBy(*keys).agg(
+        F.count_if(is_ball).alias("_balls"), F.count_if(is_strike).alias("_strikes")
     )
-    earlier = Window.partitionBy(*AT_BAT).orderBy("_piece")
-    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    keys = [*AT_BAT, "_piece"]
+    all_pieces = Window.partitionBy("_at_bat")
+    by_piece = all_pieces.orderBy("_piece")
+    before = by_piece.rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
-        *[F.col(key).alias(f"_of_{key}") for key in keys],
-        F.coalesce(F.sum("_piece_balls").over(before), F.lit(0)).alias("_balls_before"),
-        F.coalesce(F.sum("_piece_strikes").over(before), F.lit(0)).alias("_strikes_before"),
-        F.lag("_piece_last_pitcher", 1).over(earlier).alias("_pitcher_before"),
-        F.lead(F.lit(1), 1).over(earlier).isNull().alias("_last_piece"),
+        *keys,
+        F.coalesce(F.sum("_balls").over(before), F.lit(0)).alias("_balls_before"),
+        F.coalesce(F.sum("_strikes").over(before), F.lit(0)).alias("_strikes_before"),
+        F.lead(F.lit(1), 1).over(by_piece).isNull().alias("_last_piece"),
+        F.count("*").over(all_pieces).alias("_pieces"),
+    ).where("_pieces > 1")
+    # Who threw the last pitch of the piece before; dropped by Spark where nobody asks for it.
+    pitchers = (
+        keyed.join(offsets.select("_at_bat").distinct(), "_at_bat", "left_semi")
+        .groupBy(*keys)
+        .agg(F.max_by("pitcher", F.struct(*order)).alias("_pitcher"))
+        .select(*keys, F.lag("_pitcher", 1).over(by_piece).alias("_pitcher_before"))
     )
-    # Pitches that lack a game or at-bat number form an at-bat of their own.
-    same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-    joined = windowed.join(offsets, on=same_piece, how="inner")
-    balls_to_date = F.col("_balls_before") + F.col("_balls_in_piece")
-    strikes_to_date = F.col("_strikes_before") + F.col("_strikes_in_piece")
-    last = F.col("_last_in_piece") & F.col("_last_piece")
+    joined = windowed.join(offsets, keys, "left").join(pitchers, keys, "left")
+    balls_to_date = F.coalesce("_balls_before", F.lit(0)) + F.col("_balls_in_piece")
+    strikes_to_date = F.coalesce("_strikes_before", F.lit(0)) + F.col("_strikes_in_piece")
+    last = F.col("_last_in_piece") & F.coalesce("_last_piece", F.lit(True))
     next_balls = F.least(balls_to_date, F.lit(MAX_BALLS)).cast("int")
     next_strikes = F.least(strikes_to_date, F.lit(MAX_STRIKES)).cast("int")
     balls = F.least(balls_to_date - ball_here, F.lit(MAX_BALLS)).cast("int")

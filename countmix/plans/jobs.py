@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from countmix.functions import ordered_sum, share
 from countmix.operators.chart import heatmap_corners, heatmap_labels, heatmap_tiles
-from countmix.operators.dedup import dedup_pitches
+from countmix.operators.dedup import dedup_pitches, without_known_loads
 from countmix.operators.documents import (
     count_grid,
     offspeed_grid,
@@ -21,7 +21,9 @@ from countmix.operators.documents import (
     pitcher_roster,
 )
 from countmix.operators.lookups import name_of, player_directory_with_conflicts
+from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import DEVIATION_COLUMNS, leaderboard, score_ranking
+from countmix.operators.states import LINE_ORDER
 from countmix.plans.season import Season
 from countmix.sources.documents_json import (
     document_cells,
@@ -29,6 +31,8 @@ from countmix.sources.documents_json import (
     write_document_lines,
     write_document_object,
 )
+from countmix.sources.nightly import load_nightly_files
+from countmix.sources.player_files import load_player_files
 from countmix.sources.tables import PITCH_SCHEMA, read_parquet_if_present, read_pitches, read_players
 
 
@@ -107,7 +111,7 @@ def _documents_from_cells(season: Season, cells: DataFrame) -> tuple[DataFrame,
     scores = _scores_from_cells(cells)
     ranking = score_ranking(scores)
     grid_cells = offspeed_grid(cells, ranking, count_grid(season.spark))
-    roster = pitcher_roster(ranking, season.directory)
+    roster = pitcher_roster(ranking, season.directory, season.collation)
     return roster, pitcher_documents(roster, grid_cells)
 
 
@@ -140,6 +144,45 @@ def document_export_job(
     return document_cells(back)
 
 
+def season_files_job(
+    pitch_lines: DataFrame,
+    player_lines: DataFrame,
+    base_dir: str,
+    out_dir: str,
+    threshold: int = 1500,
+) -> DataFrame:
+    """From raw files to the score file that the viewer loads.
+
+    Loads nightly pitch files and player files (see :func:`load_nightly_files` and
+    :func:`load_player_files`), then writes ``<out_dir>/cells``, ``/scores`` (with ranks) and
+    ``/allPitchers.json``. A pitch's place in its at-bat is its line's place. Members of the JSON object
+    are in the root order of CLDR; the file only replaces an older one once it is complete. A rerun loads
+    what is new and rebuilds the tables. Returns one row per document and cell, read from the file, with
+    the member's ``position``.
+    """
+    spark = pitch_lines.sparkSession
+    season = Season(
+        spark,
+        base_dir,
+        threshold=threshold,
+        pitches=load_nightly_files(pitch_lines, f"{out_dir}/nightly"),
+        order=LINE_ORDER,
+        dedup=False,
+        directory=load_player_files(player_lines, f"{out_dir}/player_list").select("id", "name"),
+        outcomes=False,
+        collation="UNICODE",
+    )
+    cells = write_cell_table(season, out_dir)
+    scores = _scores_from_cells(cells).withColumnRenamed("mean_abs_diff_2", "mixingscore")
+    rank_by_score(scores, "mixingscore").select(*SCORE_TABLE_COLUMNS).write.mode("overwrite").parquet(
+        f"{out_dir}/scores"
+    )
+    _, documents = _documents_from_cells(season, cells)
+    path = f"{out_dir}/allPitchers.json"
+    write_document_object(documents, path)
+    return document_cells(read_document_object(spark, path), keep=["position"])
+
+
 def chart_data_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Heatmap corners and labels and viewer tiles for every qualified pitcher, written as
     ``<out_dir>/heatmap_corners``, ``/heatmap_labels`` and ``/heatmap_tiles``. Returns the
@@ -184,16 +227,16 @@ MERGED_SCHEMA = T.StructType([*PITCH_SCHEMA.fields, T.StructField("batch", T.Str
 
 
 def merge_pitch_batch(spark: SparkSession, batch: DataFrame, target_dir: str, batch_id: str) -> None:
-    """Insert one batch of scraped pitches into the clean table at ``target_dir`` by pitch id.
+    """Merge one batch of scraped pitches into the clean table at ``target_dir`` by pitch id.
 
-    Ids already present stay as they are, whichever batch brought them; new ids are inserted with
-    their earliest copy in the batch. Nothing is ever overwritten, so replaying a batch, or a part
-    of it, under the same id or another inserts only what is missing.
+    A pitch is added if the table lacks it or holds only later loads of it. Nothing is ever
+    overwritten: :func:`read_merged_pitches` shows each pitch's earliest load, so batches may come in
+    any order, and replaying one, or a part of it, under the same id or another adds nothing.
     """
     incoming = dedup_pitches(batch.select(*PITCH_COLUMNS))
     target = read_parquet_if_present(spark, target_dir, MERGED_SCHEMA)
     if target is not None:
-        incoming = incoming.join(target.select("pitch_id"), "pitch_id", "left_anti")
+        incoming = without_known_loads(incoming, target, ["pitch_id"])
     (
         incoming.withColumn("batch", F.lit(batch_id))
         .write.mode("append")
@@ -203,10 +246,11 @@ def merge_pitch_batch(spark: SparkSession, batch: DataFrame, target_dir: str, ba
 
 
 def read_merged_pitches(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The clean table: one row per pitch id with the values of its earliest load."""
     merged = read_parquet_if_present(spark, target_dir, MERGED_SCHEMA)
     if merged is None:
         merged = spark.createDataFrame([], MERGED_SCHEMA)
-    return merged.select(*PITCH_COLUMNS)
+    return dedup_pitches(merged.select(*PITCH_COLUMNS))
 
 
 def pitch_log_dedup(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

@@ -527,6 +527,60 @@ SELECT pitch_id, gid, ab_num, pitch_seq, pitcher, pitch_type, "type", balls, str
 FROM {_STATES}
 """
 
+# The five nearest other pitchers over the counts both were seen in.
+SIMILAR_PITCHERS_SQL = f"""
+WITH c AS ({_CELLS}),
+d AS (
+  SELECT a.pitcher, b.pitcher AS neighbour,
+    sum(a.freq * abs(a.ff_p_diff - b.ff_p_diff)) / sum(a.freq) AS distance
+  FROM c a JOIN c b ON a."count" = b."count" AND a.pitcher <> b.pitcher GROUP BY ALL
+)
+SELECT d.pitcher,
+  CAST(row_number() OVER (PARTITION BY d.pitcher ORDER BY round(distance, 12), neighbour) AS INT)
+    AS position,
+  neighbour, n.name AS neighbour_name, distance
+FROM d LEFT JOIN ({PLAYER_DIRECTORY_SQL}) n ON d.neighbour = n.id
+QUALIFY position <= 5
+"""
+
+# The published score with the class of the pitcher's previous pitch in place of the count.
+SEQUENCE_PREDICTIVITY_SQL = f"""
+WITH e AS (
+  SELECT pitcher, fastball, coalesce(lag(fastball) OVER
+    (PARTITION BY gid, ab_num, pitcher ORDER BY pitch_seq, pitch_id), 'first') AS state
+  FROM ({ELIGIBLE_SQL})
+),
+t AS (SELECT pitcher, state, count(*) AS n, count_if(fastball = 'F') / count(*) AS ff_p FROM e GROUP BY ALL),
+l AS (SELECT state, sum(n) / sum(sum(n)) OVER () AS freq FROM t GROUP BY state),
+j AS (
+  SELECT t.*, l.freq, sum(ff_p * l.freq) OVER (PARTITION BY pitcher) AS adjusted
+  FROM t JOIN l ON t.state = l.state
+)
+SELECT j.pitcher, max(d.name) AS pitcher_name, sum(abs(ff_p - adjusted) * freq) AS sequence_score,
+  max(r.mixingscore) AS count_score,
+  max(CASE WHEN state = 'F' THEN ff_p END) AS after_fastball,
+  max(CASE WHEN state = 'O' THEN ff_p END) AS after_offspeed
+FROM j LEFT JOIN ({SCORE_RANKING_SQL}) r ON j.pitcher = r.pitcher
+LEFT JOIN ({PLAYER_DIRECTORY_SQL}) d ON j.pitcher = d.id
+GROUP BY j.pitcher HAVING sum(n) > 1500
+"""
+
+# Rates of the five outcome classes against the published score.
+PREDICTIVITY_VS_RESULTS_SQL = f"""
+WITH a AS (SELECT last_pitcher AS pitcher, simple_event FROM ({AT_BAT_SUMMARY_SQL})
+           WHERE simple_event IS NOT NULL),
+o AS (SELECT * FROM (VALUES ('Out'), ('Hit'), ('BB'), ('K'), ('HBP')) v(simple_event)),
+r AS (
+  SELECT s.pitcher, s.mixingscore AS score, o.simple_event,
+    count_if(a.simple_event = o.simple_event) / count(*) AS rate
+  FROM ({SCORE_RANKING_SQL}) s JOIN a ON s.pitcher = a.pitcher CROSS JOIN o GROUP BY ALL
+)
+SELECT o.simple_event, count(r.pitcher) AS pitchers, avg(rate) AS mean_rate,
+  CASE WHEN count(DISTINCT score) > 1 AND count(DISTINCT rate) > 1 THEN corr(rate, score) END AS pearson,
+  CASE WHEN count(DISTINCT score) > 1 THEN regr_slope(rate, score) END AS slope
+FROM o LEFT JOIN r ON o.simple_event = r.simple_event GROUP BY o.simple_event
+"""
+
 #: Report name -> reference SQL.
 REFERENCE_SQL = {
     "pitch_log_dedup": PITCH_LOG_DEDUP_SQL,
@@ -572,6 +626,9 @@ REFERENCE_SQL = {
     "split_half_scores": SPLIT_HALF_SCORES_SQL,
     "threshold_sensitivity": THRESHOLD_SENSITIVITY_SQL,
     "season_to_date_scores": SEASON_TO_DATE_SCORES_SQL,
+    "similar_pitchers": SIMILAR_PITCHERS_SQL,
+    "sequence_predictivity": SEQUENCE_PREDICTIVITY_SQL,
+    "predictivity_vs_results": PREDICTIVITY_VS_RESULTS_SQL,
     "player_directory_load": PLAYER_DIRECTORY_LOAD_SQL,
     "season_score_job": SEASON_SCORES_TABLE_SQL,
     "chart_data_job": NAMED_HEATMAP_CORNERS_SQL,

@@ -1,7 +1,7 @@
 """One function per report, each taking ``(spark, base_dir)`` and returning a lazy DataFrame.
 
 ``base_dir`` holds the raw tables as ``<name>.parquet`` (pitches, players, outcome_codes,
-pitch_codes, pitch_files). Parameters default to the published method's values.
+pitch_codes, pitch_files, nightly_files, player_files, export_files). Parameters default to the published method's values.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from countmix.operators import analysis as an
 from countmix.operators import atbats, chart
 from countmix.operators import lookups as lk
+from countmix.operators import persistence, sequences, similarity
 from countmix.operators.documents import offspeed_profile_wide as _wide
 from countmix.operators.quality import pitch_log_quality as _quality
 from countmix.operators.rates import (
@@ -22,13 +23,23 @@ from countmix.operators.rates import (
 )
 from countmix.operators.scores import count_vs_overall as _vs_overall
 from countmix.operators.scores import leaderboard
-from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS, LINE_ORDER
+from countmix.operators.states import COUNT_STATE_COLUMNS, ELIGIBLE_COLUMNS, LINE_ORDER, scorable
 from countmix.plans import jobs
 from countmix.plans.season import QUALIFY_THRESHOLD, Season, season_scores_table
-from countmix.session import fresh_dir
+from countmix.session import fresh_dir, written_table
 from countmix.sources import csv_lines as csv
 from countmix.sources.documents_json import document_cells
-from countmix.sources.tables import read_pitch_files, read_pitches, read_players
+from countmix.sources.export_archive import load_export_archive, parse_exports
+from countmix.sources.nightly import load_nightly_files, resend_changes
+from countmix.sources.player_files import load_player_files
+from countmix.sources.tables import (
+    read_export_files,
+    read_nightly_files,
+    read_pitch_files,
+    read_pitches,
+    read_player_files,
+    read_players,
+)
 
 
 # -- lookups and enrichment ----------------------------------------------------------------
@@ -312,6 +323,40 @@ def fastball_count_model_holdout(spark: SparkSession, base_dir: str) -> DataFram
     return an.model_holdout(s.eligible, s.grid)
 
 
+def similar_pitchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five pitchers whose fastball use shifts with the count most like each qualified one's."""
+    s = Season(spark, base_dir)
+    return similarity.similar_pitchers(s.cells, s.league, s.directory)
+
+
+def pitcher_archetypes(
+    spark: SparkSession, base_dir: str, threshold: int = QUALIFY_THRESHOLD
+) -> DataFrame:
+    """Qualified pitchers in four types by how their fastball use shifts with the count; writes the
+    types' mean profiles."""
+    s = Season(spark, base_dir, threshold=threshold)
+    out = fresh_dir(spark, "pitcher_archetypes")
+    pitchers, centers = similarity.pitcher_archetypes(s.cells, s.league)
+    centers.write.mode("overwrite").parquet(f"{out}/centers")
+    return lk.name_of(pitchers, s.directory, "pitcher", "pitcher_name").select(
+        "pitcher", "pitcher_name", "archetype", "members", "distance"
+    )
+
+
+def sequence_predictivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far fastball use depends on the pitch before, beside how far it depends on the count."""
+    s = Season(spark, base_dir)
+    return sequences.sequence_predictivity(
+        scorable(s.clean_log, s.classes), s.ranking, s.directory, s.threshold
+    )
+
+
+def predictivity_vs_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether predictable pitchers pay for it: the published score against at-bat outcomes."""
+    s = Season(spark, base_dir)
+    return persistence.predictivity_vs_results(s.ranking, s.states)
+
+
 # -- raw files -----------------------------------------------------------------------------
 def pitch_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the raw pitch files into typed rows; writes the pitch and quarantine tables."""
@@ -350,6 +395,35 @@ def csv_predictivity_scores(
     )
 
 
+def nightly_season_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The season's pitch table from nightly files, each in its latest delivery."""
+    state = fresh_dir(spark, "nightly_season_load")
+    return load_nightly_files(read_nightly_files(spark, base_dir), state)
+
+
+def nightly_resend_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each resent nightly file changed: at-bats added, dropped or recorded differently."""
+    state = fresh_dir(spark, "nightly_resend_changes")
+    load_nightly_files(read_nightly_files(spark, base_dir), state)
+    return resend_changes(spark, state)
+
+
+def player_files_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The player directory from raw player files; bad lines go to a quarantine table."""
+    return load_player_files(read_player_files(spark, base_dir), fresh_dir(spark, "player_files_load"))
+
+
+def export_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells of the chart exports of earlier seasons; lists the files that can't be read."""
+    return load_export_archive(read_export_files(spark, base_dir), fresh_dir(spark, "export_archive_load"))
+
+
+def score_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether published scores last from one season to the next."""
+    exports = written_table(parse_exports(read_export_files(spark, base_dir)), "parsed_exports")
+    return persistence.score_persistence(exports)
+
+
 # -- exports and jobs ----------------------------------------------------------------------
 def pitcher_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as one JSON object, then read the cells back from the file."""
@@ -370,6 +444,21 @@ def season_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.season_score_job(spark, base_dir, fresh_dir(spark, "season_score_job"))
 
 
+def season_files_job(
+    spark: SparkSession, base_dir: str, threshold: int = QUALIFY_THRESHOLD
+) -> DataFrame:
+    """The whole run from raw files to the viewer's score file; returns the cells read from it."""
+    cells = jobs.season_files_job(
+        read_nightly_files(spark, base_dir),
+        read_player_files(spark, base_dir),
+        base_dir,
+        fresh_dir(spark, "season_files_job"),
+        threshold,
+    )
+    first = ["doc_key", "cell", "position"]
+    return cells.select(*first, *[c for c in cells.columns if c not in first])
+
+
 def document_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole export job; writes and checks the viewer's JSON file and returns its cells."""
     return jobs.document_export_job(spark, base_dir, fresh_dir(spark, "document_export_job"))

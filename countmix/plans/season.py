@@ -1,8 +1,9 @@
 """The season's scoring plan: raw tables in, every intermediate table as a lazy DataFrame.
 
 ``Season`` reads the raw pitch log, lookups and player list under one folder and exposes each
-stage of the computation as a property. Nothing runs until a caller acts on a result; stages
-that several reports share are built once per ``Season`` so Spark can reuse their exchanges.
+stage of the computation as a property. Two stages run as soon as something asks for them, because
+several others read them: ``clean_log`` writes the deduplicated log and ``tallies`` checkpoints the
+cells. All others are lazy.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ class Season:
 
     ``pitches`` replaces the pitch log read from ``base_dir`` (for example pitches parsed from raw
     files); ``order`` gives the at-bat order columns and ``dedup=False`` keeps repeated rows.
+    ``directory`` (``id, name``) replaces the player list in ``base_dir``. ``outcomes=False`` scores a
+    log without an outcome lookup. ``collation`` orders the roster (see :func:`pitcher_roster`).
     """
 
     def __init__(
@@ -57,6 +60,9 @@ class Season:
         order: list[str] | None = None,
         dedup: bool = True,
         piece: list | None = None,
+        directory: DataFrame | None = None,
+        outcomes: bool = True,
+        collation: str | None = None,
     ):
         self.spark = spark
         self.base_dir = base_dir
@@ -66,6 +72,9 @@ class Season:
         self.order = order
         self.piece = piece
         self.dedup = dedup
+        self._directory = directory
+        self.has_outcomes = outcomes
+        self.collation = collation
 
     # -- inputs ------------------------------------------------------------------------------
     @cached_property
@@ -78,10 +87,10 @@ class Season:
         return dedup_pitches(self.raw_pitches) if self.dedup else self.raw_pitches
 
     @cached_property
-    def outcomes(self) -> DataFrame:
+    def outcomes(self) -> DataFrame | None:
         """Outcome lookup; Spark broadcasts it when its file statistics are under the broadcast
         threshold and shuffles otherwise."""
-        return read_outcome_codes(self.spark, self.base_dir)
+        return read_outcome_codes(self.spark, self.base_dir) if self.has_outcomes else None
 
     @cached_property
     def classes(self) -> DataFrame:
@@ -93,7 +102,7 @@ class Season:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return player_directory(self.players)
+        return self._directory if self._directory is not None else player_directory(self.players)
 
     @cached_property
     def written_directory(self) -> DataFrame:
@@ -170,7 +179,7 @@ class Season:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return pitcher_roster(self.ranking, self.directory)
+        return pitcher_roster(self.ranking, self.directory, self.collation)
 
     @cached_property
     def documents(self) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Raw pitch CSV files, held as one row per text line (``file_name, line_no, line``).
+"""Raw CSV files, held as one row per text line (``file_name, line_no, line``).
 
-Each file's first line is its header; columns bind by header name, so files may order them
-differently. Parsing is all JVM-side string functions: a leading byte-order mark and one trailing
+A table of files is parsed against a given list of columns: those of the pitch log or those of the
+player list. Each file's first line is its header; columns bind by header name, so files may order
+them differently. Parsing is all JVM-side string functions: a leading byte-order mark and one trailing
 carriage return are stripped, fields split on commas outside double quotes, surrounding quotes are
 removed (``""`` inside quotes is one quote). Text: an empty field and ``""`` both give ``''`` and
 ``NA`` gives NULL. Numbers: empty or ``NA`` give NULL. A data line is *bad* when its field count
@@ -33,13 +34,27 @@ CSV_COLUMNS = [
     ("p_throws", T.StringType()),
     ("start_speed", T.DoubleType()),
 ]
-INTEGER_COLUMNS = [name for name, t in CSV_COLUMNS if isinstance(t, (T.IntegerType, T.LongType))]
-NUMBER_COLUMNS = [name for name, t in CSV_COLUMNS if isinstance(t, T.DoubleType)]
 GOOD_COLUMNS = ["file_name", "line_no"] + [name for name, _ in CSV_COLUMNS]
 
-#: Stands for a comma between fields while a line is split; a private-use character.
-FIELD_MARK = "\uE000"
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: Columns of a raw player file; the first three are required.
+PLAYER_CSV_COLUMNS = [
+    ("MLBID", T.LongType()),
+    ("FIRSTNAME", T.StringType()),
+    ("LASTNAME", T.StringType()),
+    ("POS", T.StringType()),
+    ("BATS", T.StringType()),
+    ("THROWS", T.StringType()),
+]
+
+#: What tells one file from another; files that are sent again also need their revision.
+FILE_KEY = ["file_name"]
+DELIVERY_KEY = ["file_name", "revision"]
+
+#: While a line is split, a private-use character and a letter stand for each comma between fields
+#: (``FIELD_MARK``), and for that character itself if the line has it (``MARK_ITSELF``).
+MARK = "\uE000"
+FIELD_MARK, MARK_ITSELF = MARK + "f", MARK + "m"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NA = "NA"
 
 
@@ -87,27 +102,30 @@ def _fields(text: Column) -> Column:
     the first, third, fifth piece and so on part fields. Time and memory grow with the line alone.
     """
     marked = F.transform(
-        F.split(text, '"', -1),
-        lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", FIELD_MARK)).otherwise(piece),
-    )
-    return F.transform(
-        F.split(F.array_join(marked, '"'), FIELD_MARK, -1),
-        lambda f: F.when(
-            f.rlike(r'^".*"$') & (F.length(f) >= 2),
-            F.regexp_replace(F.regexp_replace(F.substring(f, 2, 1 << 30), r'"$', ""), '""', '"'),
-        ).otherwise(f),
+        F.split(F.replace(text, F.lit(MARK), F.lit(MARK_ITSELF)), '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_MARK))).otherwise(
+            piece
+        ),
     )
 
+    def unquoted(field: Column) -> Column:
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+        inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.replace(F.when(quoted, inside).otherwise(field), F.lit(MARK_ITSELF), F.lit(MARK))
+
+    fields = F.transform(F.split(F.array_join(marked, '"'), FIELD_MARK, -1), unquoted)
+    return F.when(F.contains(text, F.lit('"')), fields).otherwise(F.split(text, ",", -1))
+
 
 def _clean(text: Column) -> Column:
     """Drop a leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(text, r"^\uFEFF", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(text, r"^\uFEFF", ""), r"\r\z", "")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_name, header`` (array of column names) from each file's first line."""
+def file_headers(lines: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
+    """The file's key and ``header`` (array of column names) from each file's first line."""
     return lines.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(_fields(_clean(F.col("line"))), lambda c: F.trim(c)).alias("header")
+        *file_key, F.transform(_fields(_clean(F.col("line"))), lambda c: F.trim(c)).alias("header")
     )
 
 
@@ -126,82 +144,77 @@ def require_columns(headers: DataFrame, required: list[str] | None = None, show:
     bad = missing_columns(headers, required).limit(show).collect()
     if bad:
         detail = "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in bad)
-        raise MissingColumnError(f"pitch file header lacks required columns: {detail}")
+        raise MissingColumnError(f"file header lacks required columns: {detail}")
+
+
+def parse_pitch_lines(lines: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
+    """:func:`parse_lines` with the columns of the pitch log."""
+    return parse_lines(lines, CSV_COLUMNS, file_key)
 
 
-def parse_pitch_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: list[tuple[str, T.DataType]], file_key: list[str] = FILE_KEY
+) -> DataFrame:
     """Every data line with its typed columns and ``reason`` (NULL for good lines).
 
-    Output: ``file_name, line_no, line, reason`` plus the typed pitch columns.
+    Output: the file's key, ``line_no, line, reason`` and the given columns. A column that a header
+    lacks is NULL.
 
-    The work is staged as successive projections (fields, then each column's text, then typed
-    values and validity flags, then the reason) so that every expression is evaluated once per
-    line; the stages still fuse into one generated code span.
+    The work is staged as successive projections (fields in the given order, typed values, the reason),
+    so that every expression is evaluated once per line and the generated code stays small enough to
+    be compiled.
     """
+    place = [*file_key, "line_no", "line"]
+    names = F.array(*[F.lit(name) for name, _ in columns])
     # Written first, so that Spark knows how small it is and leaves the lines where they are.
-    headers = written_table(file_headers(lines), "file_headers")
-    data = lines.where(F.col("line_no") > 1).join(headers, on="file_name", how="left")
-    parsed = data.select("*", _fields(_clean(F.col("line"))).alias("_fields"))
-
-    def raw(name: str) -> Column:
-        pos = F.array_position(F.col("header"), name)
-        return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
-
-    texts = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        (
-            F.col("header").isNull()
-            | (F.size("_fields") != F.size("header"))
-            | (F.regexp_count("line", F.lit('"')) % 2 == 1)  # a quote left open
-        ).alias("_bad_shape"),
-        *[raw(name).alias(f"_text_{name}") for name, _ in CSV_COLUMNS],
+    headers = written_table(
+        file_headers(lines, file_key).select(
+            *file_key,
+            F.size("header").alias("_width"),
+            F.transform(names, lambda c: F.array_position("header", c).cast("int")).alias("_places"),
+        ),
+        "file_headers",
+    )
+    data = lines.where(F.col("line_no") > 1).join(headers, on=file_key, how="left")
+    parsed = data.select(*place, "_width", "_places", _fields(_clean(F.col("line"))).alias("_fields"))
+    open_quote = F.length(F.replace("line", F.lit('"'), F.lit('""'))) - F.length("line")
+    found = parsed.select(
+        *place,
+        (F.col("_width").eqNullSafe(F.size("_fields")) & (open_quote % 2 == 0)).alias("_whole"),
+        F.transform(
+            "_places", lambda p: F.nullif(F.when(p > 0, F.try_element_at("_fields", p)), F.lit(NA))
+        ).alias("_texts"),
     )
-    typed = []
-    flags = [(F.col("_bad_shape"), "field count differs from header")]
-    for name, dtype in CSV_COLUMNS:
-        value = F.col(f"_text_{name}")
-        if name in INTEGER_COLUMNS:
-            missing = value.isNull() | (value == "") | (value == NA)
-            cast = F.when(missing, F.lit(None)).otherwise(F.trim(value)).try_cast(dtype)
-            # Integers too large for the column type are bad too.
-            ok = missing | (F.trim(value).rlike(r"^[+-]?[0-9]+$") & cast.isNotNull())
-            flags.append((~F.col(f"_ok_{name}"), f"{name} is not an integer"))
-        elif name in NUMBER_COLUMNS:
-            missing = value.isNull() | (value == "") | (value == NA)
-            # Casting alone would take "95d" and "NaN" for numbers.
-            number = F.when(value.rlike(NUMBER), value.try_cast(T.DoubleType()))
-            cast = F.when(missing, F.lit(None)).otherwise(number)
-            ok = missing | number.isNotNull()
-            flags.append((~F.col(f"_ok_{name}"), f"{name} is not a number"))
-        else:
-            cast = F.when(value == NA, F.lit(None).cast("string")).otherwise(value)
-            ok = F.lit(True)
-        typed += [cast.cast(dtype).alias(f"_value_{name}"), ok.alias(f"_ok_{name}")]
-    values = texts.select("file_name", "line_no", "line", "_bad_shape", *typed)
-    reason = F.lit(None).cast("string")
-    for bad, why in reversed(flags):
-        reason = F.when(bad, F.lit(why)).otherwise(reason)
-    checked = values.select("*", reason.alias("reason"))
+    values, flags = [], [(~F.col("_whole"), "field count differs from header")]
+    for i, (name, dtype) in enumerate(columns):
+        text = F.col("_texts")[i]
+        if isinstance(dtype, T.StringType):
+            values.append(text.alias(name))
+            continue
+        value = text.try_cast(dtype)
+        if isinstance(dtype, T.DoubleType):  # casting alone would take "95d" and "NaN" for numbers
+            value = F.when(text.rlike(NUMBER), value)
+        values.append(value.alias(name))
+        kind = "a number" if isinstance(dtype, T.DoubleType) else "an integer"
+        wrong = F.col(name).isNull() & (F.col("_texts")[i] != "")
+        flags.append((wrong, f"{name} is not {kind}"))
+    reason = F.coalesce(*[F.when(bad, F.lit(why)) for bad, why in flags])
+    checked = found.select(*place, "_whole", "_texts", *values).select("*", reason.alias("reason"))
     return checked.select(
-        "file_name",
-        "line_no",
-        "line",
+        *place,
         "reason",
-        *[
-            F.when(F.col("reason").isNull(), F.col(f"_value_{name}")).cast(dtype).alias(name)
-            for name, dtype in CSV_COLUMNS
-        ],
+        *[F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name, _ in columns],
     )
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    """Good lines with their typed columns, without the text and reason."""
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
-def bad_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+def bad_rows(parsed: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
+    """Bad lines with their text and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(*file_key, "line_no", "line", "reason")
 
 
 def scan_pitch_files(lines: DataFrame, out_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ Lines) layout is offered too.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,11 @@ _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 def write_document_object(docs: DataFrame, path: str) -> None:
     """Write ``docs`` (``position, doc_key, mixingscore, num, outof, allCounts``) to the file
-    ``path`` as one JSON object, replacing an older file. No documents give an empty object."""
+    ``path`` as one JSON object. No documents give an empty object.
+
+    The object is written beside ``path`` and takes its name once it is complete, so an older file
+    stays whole and readable until then.
+    """
     spark = docs.sparkSession
     doc = F.struct("mixingscore", "num", "outof", "allCounts")
     encoded = F.to_json(F.create_map(F.col("doc_key"), doc), _JSON_OPTIONS)
@@ -42,7 +48,20 @@ def write_document_object(docs: DataFrame, path: str) -> None:
         .select("value")
         .write.text(parts)
     )
-    _join_files(spark, parts, path, before=b"{\n", after=b"}\n")
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    _join_files(spark, parts, unfinished, before=b"{\n", after=b"}\n")
+    _replace_file(spark, unfinished, path)
+
+
+def _replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to another's name, taking that one's place in a single step."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = fs.Path(target).getFileSystem(conf).makeQualified(fs.Path(target))
+    fs.FileContext.getFileContext(path.toUri(), conf).rename(fs.Path(source), path, options)
 
 
 def _join_files(spark: SparkSession, parts: str, path: str, before: bytes, after: bytes) -> None:
@@ -114,10 +133,13 @@ def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def document_cells(documents: DataFrame) -> DataFrame:
-    """One row per (document, cell 1-12) with the cell's fields and the document's score."""
+def document_cells(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per (document, cell 1-12) with the cell's fields and the document's score.
+
+    ``keep`` names further columns of ``documents`` to put at the end."""
+    keep = keep or []
     return documents.select(
-        "doc_key", "mixingscore", F.col("num").alias("_rank"), "outof",
+        "doc_key", *keep, "mixingscore", F.col("num").alias("_rank"), "outof",
         F.posexplode("allCounts").alias("_idx", "_cell"),
     ).select(
         "doc_key",
@@ -126,4 +148,5 @@ def document_cells(documents: DataFrame) -> DataFrame:
         "mixingscore",
         F.col("_rank").alias("rank"),
         "outof",
+        *keep,
     )

@@ -70,6 +70,18 @@ PITCH_FILE_SCHEMA = T.StructType(
 )
 
 
+NIGHTLY_FILE_SCHEMA = T.StructType(
+    [*PITCH_FILE_SCHEMA.fields, T.StructField("revision", T.LongType())]
+)
+EXPORT_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("season", T.LongType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
+
 class MissingColumnError(ValueError):
     """A source lacks a column the job needs."""
 
@@ -120,6 +132,18 @@ def read_pitch_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_declared(spark, table_path(base_dir, "pitch_files"), PITCH_FILE_SCHEMA)
 
 
+def read_nightly_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(base_dir, "nightly_files"), NIGHTLY_FILE_SCHEMA)
+
+
+def read_player_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(base_dir, "player_files"), PITCH_FILE_SCHEMA)
+
+
+def read_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(base_dir, "export_files"), EXPORT_FILE_SCHEMA)
+
+
 def read_parquet_if_present(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None
 ) -> DataFrame | None:

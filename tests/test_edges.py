@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import random
@@ -20,6 +21,7 @@ from countmix.plans.season import Season
 from countmix.sources.csv_lines import load_pitch_files, parse_pitch_lines, read_text_lines
 from countmix.sources.documents_json import read_document_object, write_document_object
 from countmix.sources.tables import PITCH_SCHEMA, MissingColumnError
+from countmix.streaming.pitch_stream import PitchStream
 from tests.builders import outcome_rows, pitch_code_rows, pitch_rows, write_base
 
 PLAYERS = [(1, "Ann", "Able", "P", "R", "R"), (2, "Bo", "Baker", "P", "R", "R")]
@@ -269,6 +271,41 @@ def test_upsert_merge_keeps_first_load_and_ignores_replays(spark, scratch):
     assert sorted((r.pitch_id, r.loaded_at) for r in out) == sorted((r[0], r[16]) for r in rows)
 
 
+def test_merges_in_any_order_keep_the_earliest_load(spark, scratch):
+    rows = pitch_rows({1: "B/P07 S/P07 X/P17"})
+    # Made-up later loads of the same pitches, with another description.
+    loads = [[(*r[:14], f"load {d}", r[15], r[16] + dt.timedelta(days=d)) for r in rows] for d in range(3)]
+    for name, order in {"a": (2, 0, 1, 2), "b": (1, 2, 1, 0)}.items():
+        for day in order:
+            batch = spark.createDataFrame(loads[day], PITCH_SCHEMA)
+            jobs.merge_pitch_batch(spark, batch, f"{scratch}/{name}", str(day))
+        merged = jobs.read_merged_pitches(spark, f"{scratch}/{name}").collect()
+        assert sorted(map(tuple, merged)) == loads[0]
+
+
+def test_stream_batches_in_any_order_keep_the_earliest_load(spark, scratch):
+    rows = pitch_rows({1: "B/P07 S/P07 X/P17; S/P07 B/P17"})
+    late = [(*r[:8], "B", *r[9:14], "later", r[15], r[16] + dt.timedelta(days=2)) for r in rows[:4]]
+    s = _states(spark, scratch, rows)
+    options = {"outcomes": s.outcomes, "classes": s.classes, "directory": s.directory}
+    stream = PitchStream(spark, f"{scratch}/stream", keep_tallies=True, keep_stats=True, **options)
+    for number, batch in enumerate([late, rows[1:], rows, late]):
+        stream(spark.createDataFrame(batch, PITCH_SCHEMA), number)
+    assert sorted(map(tuple, stream.clean_table().collect())) == rows
+    want = {(r["pitcher"], r["count"]): (r.ff_p, r.num_count) for r in s.rates.collect()}
+    got = {(r["pitcher"], r["count"]): (r.ff_p, r.num_count) for r in stream.cell_rates().collect()}
+    assert got == want
+    assert [r.new_pitches for r in stream.batch_stats().orderBy("batch").collect()] == [4, 1, 0, 0]
+
+
+def test_private_characters_and_line_separators_in_csv_lines(spark):
+    header = "gid,ab_num,pitcher,batter,event,pitch_type,type,b,s,b_hand,p_throws,start_speed"
+    fields = ["\uE000", '"\uE000f,\u2028"', '"a\u2028"', "\uE000m"]
+    lines = [("f", 1, header)] + [("f", i, f"{f},1,7,8,E,P,B,1,0,R,L,9") for i, f in enumerate(fields, 2)]
+    parsed = parse_pitch_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    assert [r.gid for r in parsed.orderBy("line_no").collect()] == [f.strip('"') for f in fields]
+
+
 def test_partial_replay_and_mixed_batch_names_lose_nothing(spark, scratch):
     rows = pitch_rows({1: "B/P07 S/P07 X/P17"})
     batch = spark.createDataFrame(rows, PITCH_SCHEMA)
