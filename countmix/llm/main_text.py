@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose text never shows as text of the page.
 HIDDEN = set("script style noscript template title svg canvas iframe object select".split())
+LISTS = {"ul", "ol", "table", "dl"}
 HIDDEN |= {"textarea", "button", "math", "audio", "video"}
 #: Elements that stand within a line; all others start a block of their own.
 INLINE = set(
@@ -93,7 +94,8 @@ class PageParser(HTMLParser):
         self.hidden: list[tuple[str, tuple[int, int]]] = []
         self.unclosed = unclosed
         self.skipping = self.in_head = False
-        self.links = 0
+        self.links = self.depth = 0
+        self.open_at = {}
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
@@ -124,7 +126,7 @@ class PageParser(HTMLParser):
             node = Node(tag, names.lower(), self.at)
             self.at.items.append(node)
             if tag not in VOID:
-                self.at = node
+                self._enter(node)
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -144,19 +146,31 @@ class PageParser(HTMLParser):
 
     def _close_implied(self, tag):
         if self.at.tag == "p":
-            self.at = self.at.parent
+            self._leave()
         if tag in CLOSES:
             self._close(tag, CLOSES[tag])
 
     def _close(self, tag, tags):
-        """Close the nearest open element of these kinds, unless a list or table lies between."""
-        node = self.at
-        while node.parent is not None and node.tag not in tags:
-            if node.tag in ("ul", "ol", "table", "dl") and tag not in ("ul", "ol", "table", "dl", "div"):
-                return
-            node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        """Close the nearest open element of these kinds, unless a list or table lies between.
+
+        The depths of open elements are kept by tag, so that an end tag without a start takes no time.
+        """
+        depth = self._nearest(tags)
+        if depth and (tag in LISTS or tag == "div" or self._nearest(LISTS - tags) < depth):
+            while self.depth >= depth:
+                self._leave()
+
+    def _nearest(self, tags):
+        """Depth of the innermost open element of these kinds; 0 if there is none."""
+        return max((self.open_at[tag][-1] for tag in tags if self.open_at.get(tag)), default=0)
+
+    def _enter(self, node):
+        self.at, self.depth = node, self.depth + 1
+        self.open_at.setdefault(node.tag, []).append(self.depth)
+
+    def _leave(self):
+        self.open_at[self.at.tag].pop()
+        self.at, self.depth = self.at.parent, self.depth - 1
 
     def _add(self, data):
         items = self.at.items
@@ -380,8 +394,8 @@ def example_page(draw: random.Random) -> tuple[str, set[str]]:
 
     def article():
         parts = [element(draw.choice(["h1", "h2"]), words(3, 12), main=True)]
-        longest = draw.choice([3, 20, 60, 120])
-        for _ in range(draw.choice([1, 1, 2, 4, 8, 12, 20, 100])):
+        longest = draw.choice([3, 6, 12, 20, 60, 120])
+        for _ in range(draw.choice([1, 1, 1, 1, 2, 4, 8, 12, 20, 100])):
             kind = draw.random()
             if kind < 0.75:
                 text = words(1, longest)
@@ -423,7 +437,7 @@ def example_page(draw: random.Random) -> tuple[str, set[str]]:
 
 
 @lru_cache(maxsize=1)
-def trained_model(pages: int = 700, seed: int = 11) -> BoostedTrees:
+def trained_model(pages: int = 1000, seed: int = 11) -> BoostedTrees:
     """Trees trained on made-up pages of many layouts, the same ones for the same arguments."""
     draw = random.Random(seed)
     rows, labels, weights = [], [], []

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from countmix.llm.words import slices
 
 SPACE = "▁"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 
 class PieceEncoder:

@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, filter_bits: int = FILTER_B
         .join(firsts, "name")
         .where("doc > first_doc")
         .groupBy("doc", "version")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_set("place").alias("places"))  # copies of a row have the same
     )
     kept = docs.drop(*ADDED)
     fields = kept.schema.fields + [

@@ -3,8 +3,8 @@
 A list of terms marks insults and threats. Each clause that holds one is rewritten as a string of
 word classes (insult, threat, target, negation, speech, other), and a chain of patterns over these
 classes reads it: someone's words reported, an insult denied, an insult aimed at someone, or a plain
-one. A text's score rests on the weights of its terms under each reading, not on single words.
-Which terms insult, and how much each reading counts, is learned from labelled texts.
+one. Each reading multiplies the weight of its terms, so that a score rests on clauses, not on single
+words. Which terms insult, and how much their weights tell, is learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -44,21 +44,22 @@ READINGS = {
     "aimed": re.compile(r"Yo{0,4}[IH]|[IH]o{0,2}Y"),
     "plain": re.compile(r"[IH]"),
 }
+#: What a term counts under each reading. These are given, not learned: few labelled texts aim, deny or
+#: report an insult, and learning from them can turn the order around.
+FACTORS = {"reported": 0.25, "denied": 0.25, "aimed": 1.5, "plain": 1.0}
 STEMS = range(4, 9)
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of the terms, and of the features that the grammar gives.
+    """Weights of the terms, and of a constant and the features that the grammar gives.
 
     terms: a whole word, or a stem with a final `*`, and its weight. Without training, the listed
     words count and any of them makes a text toxic.
     """
 
     terms: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS + THREATS, 3.0))
-    weights: np.ndarray = field(
-        default_factory=lambda: np.array([-2.0] + [0.5, 0.5, 2.0, 2.0] + [0.0] * 4 + [0.5])
-    )
+    weights: np.ndarray = field(default_factory=lambda: np.array([-2.0, 2.0, 0.0, 0.5]))
 
     def __post_init__(self):
         self._finder = ahocorasick.Automaton()
@@ -80,8 +81,8 @@ class ToxicityModel:
         stems = (self.terms.get(word[:size] + "*") for size in reversed(STEMS) if size <= len(word))
         return next((weight for weight in stems if weight is not None), 0.0)
 
-    def features(self, text: str) -> list[float]:
-        """Term weights under each reading, as a sum and for each hundred words, and the highest."""
+    def readings(self, text: str) -> tuple[dict[str, float], float]:
+        """Sum of the terms' weights under each reading, and the most that a single match counts."""
         text = text.lower()
         sums = dict.fromkeys(READINGS, 0.0)
         highest, done = 0.0, 0
@@ -102,12 +103,16 @@ class ToxicityModel:
                 for match in pattern.finditer(classes):
                     weight = sum(weights[match.start() : match.end()])
                     sums[reading] += weight
-                    highest = max(highest, weight)
+                    highest = max(highest, FACTORS[reading] * weight)
                 classes = pattern.sub(lambda m: "_" * len(m[0]), classes)
+        return sums, highest
+
+    def features(self, text: str) -> list[float]:
+        """What all matches count, as a sum and for each hundred words, and the most that one does."""
+        sums, highest = self.readings(text)
+        total = sum(FACTORS[reading] * weight for reading, weight in sums.items())
         size = max(1.0, len(text) / 600)  # about a hundred words
-        return [math.log1p(s) for s in sums.values()] + [
-            math.log1p(s / size) for s in sums.values()
-        ] + [highest]
+        return [math.log1p(total), math.log1p(total / size), highest]
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Chance that each text is toxic."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _IS_SEPARATOR = np.isin(np.arange(256), np.frombuffer(SEPARATORS, np.uint8))
 _STEP = np.uint64(0x9E3779B97F4A7C15)

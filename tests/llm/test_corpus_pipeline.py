@@ -1,5 +1,7 @@
 """The corpus pipeline on made-up documents with known faults."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, prose
 
@@ -25,6 +27,18 @@ def test_each_fault_is_mended_and_clean_texts_stay(spark, scratch):
     assert result.count() and result.where("not decodes").count() == 0
 
 
+def test_documents_keep_columns_that_stages_use_themselves(spark, scratch):
+    own = ["score", "predicted", "n_words", "kept_words", "size", "target", "taken", "class_id"]
+    docs = documents(spark, [prose(i, 30) for i in range(12)])
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in own})
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        result = stage(spark, docs, scratch)
+        assert result.columns == docs.columns
+        rows = result.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in own)
+
+
 def test_empty_corpus(spark, scratch):
     documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")

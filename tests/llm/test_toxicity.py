@@ -9,8 +9,6 @@ from countmix.llm import toxicity
 from countmix.llm.toxicity import ToxicityModel, fit, score_toxicity, train_toxicity
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
-FEATURES = ["reported", "denied", "aimed", "plain"]
-
 
 def made_up_texts(seed, count):
     """Texts with labels: toxic ones hold words with the stem `grobb`, unknown to the word lists."""
@@ -43,11 +41,23 @@ def test_clauses_are_read_by_their_parts():
         "She said you are an idiot": "reported",
     }
     for text, reading in readings.items():
-        sums = model.features(f"All is well. {text}. Good day")[:4]
-        assert [name for name, value in zip(FEATURES, sums) if value] == [reading], text
+        sums, _ = model.readings(f"All is well. {text}. Good day")
+        assert [name for name, value in sums.items() if value] == [reading], text
     assert not any(model.features("Idiotic stupidity, trashcan"))
 
 
+def test_a_trained_model_weighs_clauses():
+    texts, toxic = made_up_texts(1, 400)
+    model = fit(texts, toxic)
+    aimed, plain, denied, reported = model.score(
+        ["They are an idiot", "What an idiot", "They are not an idiot", "She said they are an idiot"]
+    )
+    assert aimed >= plain > denied + 0.1 and plain > reported + 0.1
+    assert model.score(["You grobbel", "You are not grobbel"]).tolist() == sorted(
+        model.score(["You grobbel", "You are not grobbel"]), reverse=True
+    )
+
+
 def test_repeated_ids_add_no_rows_to_the_sample(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (texts, toxic.tolist()))
     docs = documents(spark, [f"text {i:03}" for i in range(500)]).withColumn(
