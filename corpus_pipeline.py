@@ -8,6 +8,7 @@ shared folder and hands it to the next stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +16,42 @@ from pyspark.sql import functions as F
 from countmix.llm.near_duplicates import keep_one_of_each
 from countmix.llm.piece_encoding import encode_documents
 from countmix.llm.source_mixing import mix_sources, repeat_documents
-from countmix.llm.substring_dedup import ADDED as REPEAT_COUNTS
 from countmix.llm.substring_dedup import remove_repeats
 from countmix.llm.tables import written
 from countmix.llm.toxicity import score_toxicity, train_toxicity
 
 
+#: Columns that stages work on. All others pass through under names that no stage uses.
+SHARED_COLUMNS = ("doc_id", "text", "source")
+
+
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a stage and return the columns of `docs`, whose own `score` or `size` stay as they are."""
+    hidden = {name: f"_own_{i}" for i, name in enumerate(docs.columns) if name not in SHARED_COLUMNS}
+    result = stage(docs.withColumnsRenamed(hidden))
+    return result.select([hidden.get(name, name) for name in docs.columns]).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents whose text is more likely toxic than not, as learned from `labels`."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    scored = score_toxicity(docs, train_toxicity(docs, labels))
-    return scored.where("predicted = 0").select(docs.columns)
+    model = train_toxicity(docs, labels)
+    return _apart(docs, lambda own: score_toxicity(own, model).where("predicted = 0"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return keep_one_of_each(docs)
+    return _apart(docs, keep_one_of_each)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document has; none is dropped whole."""
-    return _measured(remove_repeats(docs, width=50).drop(*REPEAT_COUNTS))
+    return _measured(_apart(docs, lambda own: remove_repeats(own, width=50)))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or thin out documents so that the sources have their target shares of all words."""
-    return _measured(repeat_documents(mix_sources(docs)))
+    return _measured(_apart(docs, lambda own: repeat_documents(mix_sources(own))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
