@@ -25,6 +25,7 @@ from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import DEVIATION_COLUMNS, leaderboard, score_ranking
 from countmix.operators.states import LINE_ORDER
 from countmix.plans.season import Season
+from countmix.session import written_table
 from countmix.sources.documents_json import (
     document_cells,
     read_document_object,
@@ -111,7 +112,8 @@ def _documents_from_cells(season: Season, cells: DataFrame) -> tuple[DataFrame,
     scores = _scores_from_cells(cells)
     ranking = score_ranking(scores)
     grid_cells = offspeed_grid(cells, ranking, count_grid(season.spark))
-    roster = pitcher_roster(ranking, season.directory, season.collation)
+    # Written once, as the documents and the check of the export both read it.
+    roster = written_table(pitcher_roster(ranking, season.directory, season.collation), "roster")
     return roster, pitcher_documents(roster, grid_cells)
 
 
