@@ -190,8 +190,8 @@ def observed_month_ends(pitches: DataFrame) -> list[str]:
 
 
 def game_date(gid: str = "gid"):
-    """The game's date, written in its id as ``gid_YYYY_MM_DD_...``."""
-    return F.to_date(F.substring(F.col(gid), 5, 10), "yyyy_MM_dd")
+    """The game's date, written in its id as ``gid_YYYY_MM_DD_...``; NULL if that is no date."""
+    return F.try_to_date(F.substring(F.col(gid), 5, 10), "yyyy_MM_dd")
 
 
 def season_to_date_scores(

@@ -1,7 +1,7 @@
-"""At-bat level reports built on the rebuilt counts.
+"""At-bat level reports.
 
-All of them consume :func:`countmix.operators.states.count_states` output, which is already
-hash-partitioned by the at-bat key, so per-at-bat aggregates need no further shuffle.
+All but :func:`at_bat_ends` consume :func:`countmix.operators.states.count_states` output, which is
+already hash-partitioned by the at-bat key, so per-at-bat aggregates need no further shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countmix.functions import share
-from countmix.operators.states import AT_BAT
+from countmix.operators.lookups import unique_lookup
+from countmix.operators.states import AT_BAT, PITCH_ORDER
+
+#: Outcome classes with which the batter reaches base.
+ON_BASE = ["Hit", "BB", "HBP"]
+
+
+def at_bat_ends(pitches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per at-bat with the ``pitcher``, ``batter`` and outcome class of its final pitch.
+
+    ``pitches`` holds one row per pitch. Only each task's last pitch of an at-bat is exchanged.
+    """
+    end = F.max_by(F.struct("pitcher", "batter", "event"), F.struct(*PITCH_ORDER))
+    ends = pitches.groupBy(*AT_BAT).agg(end.alias("_end")).select(*AT_BAT, "_end.*")
+    return ends.join(unique_lookup(outcomes, "event", ["simple_event"]), "event", "left").select(
+        *AT_BAT, "pitcher", "batter", "simple_event"
+    )
 
 
 def at_bat_summary(states: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countmix.functions import ordered_sum, share
+from countmix.operators.career import career_cells, career_documents, season_cells
 from countmix.operators.chart import heatmap_corners, heatmap_labels, heatmap_tiles
 from countmix.operators.dedup import dedup_pitches, without_known_loads
 from countmix.operators.documents import (
@@ -20,6 +21,7 @@ from countmix.operators.documents import (
     pitcher_documents,
     pitcher_roster,
 )
+from countmix.operators.games import pitcher_game_log
 from countmix.operators.lookups import name_of, player_directory_with_conflicts
 from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import DEVIATION_COLUMNS, leaderboard, score_ranking
@@ -32,6 +34,7 @@ from countmix.sources.documents_json import (
     write_document_lines,
     write_document_object,
 )
+from countmix.sources.export_archive import load_export_archive
 from countmix.sources.nightly import load_nightly_files
 from countmix.sources.player_files import load_player_files
 from countmix.sources.tables import PITCH_SCHEMA, read_parquet_if_present, read_pitches, read_players
@@ -185,6 +188,33 @@ def season_files_job(
     return document_cells(read_document_object(spark, path), keep=["position"])
 
 
+def career_export_job(files: DataFrame, out_dir: str) -> DataFrame:
+    """Pool the chart exports of earlier seasons into one career score file that the viewer loads.
+
+    Loads ``files`` (see :func:`load_export_archive`, which lists the unreadable ones) and writes
+    ``<out_dir>/left_out``, the names left out of a season because its files disagree on them, and
+    ``<out_dir>/allPitchers.json``, which only replaces an older file once it is complete. Returns one
+    row per document and cell, read from the file.
+    """
+    spark = files.sparkSession
+    seasons = written_table(season_cells(load_export_archive(files, out_dir)), "season_cells")
+    seasons.where("not agreed").select("season", "doc_key").write.mode("overwrite").parquet(
+        f"{out_dir}/left_out"
+    )
+    careers = written_table(career_cells(seasons), "career_cells")
+    path = f"{out_dir}/allPitchers.json"
+    write_document_object(career_documents(careers), path)
+    return document_cells(read_document_object(spark, path))
+
+
+def game_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write every pitcher's game log to ``<out_dir>/game_log``, replacing the old one; return it."""
+    season = Season(spark, base_dir)
+    log = pitcher_game_log(season.clean_log, season.ends, season.classes, season.directory)
+    log.write.mode("overwrite").parquet(f"{out_dir}/game_log")
+    return spark.read.schema(log.schema).parquet(f"{out_dir}/game_log")
+
+
 def chart_data_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Heatmap corners and labels and viewer tiles for every qualified pitcher, written as
     ``<out_dir>/heatmap_corners``, ``/heatmap_labels`` and ``/heatmap_tiles``. Returns the

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countmix.operators import analysis as an
-from countmix.operators import atbats, chart
+from countmix.operators import atbats, chart, forecast, games
 from countmix.operators import lookups as lk
-from countmix.operators import persistence, sequences, similarity
+from countmix.operators import opponents, persistence, sequences, similarity
 from countmix.operators.documents import offspeed_profile_wide as _wide
 from countmix.operators.quality import pitch_log_quality as _quality
 from countmix.operators.rates import (
@@ -357,6 +357,32 @@ def predictivity_vs_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return persistence.predictivity_vs_results(s.ranking, s.states)
 
 
+def opponent_adjusted_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often pitchers' and batters' at-bats reach base, adjusted for the opponents they faced."""
+    return opponents.opponent_adjusted_rates(Season(spark, base_dir).ends)
+
+
+def familiarity_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results and fastball use by how often the batter has already met the pitcher."""
+    s = Season(spark, base_dir)
+    return opponents.familiarity_effect(s.ends, s.eligible)
+
+
+def fastball_change_dates(
+    spark: SparkSession, base_dir: str, threshold: int = QUALIFY_THRESHOLD
+) -> DataFrame:
+    """The date that best splits each qualified pitcher's season by fastball use."""
+    s = Season(spark, base_dir)
+    return games.fastball_change_dates(s.eligible, s.directory, threshold)
+
+
+def next_pitch_forecast(
+    spark: SparkSession, base_dir: str, split_date: str = "2016-09-01"
+) -> DataFrame:
+    """Probability of a fastball before each pitch from ``split_date`` on, learned from those before."""
+    return forecast.next_pitch_forecast(Season(spark, base_dir).eligible, split_date)
+
+
 # -- raw files -----------------------------------------------------------------------------
 def pitch_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the raw pitch files into typed rows; writes the pitch and quarantine tables."""
@@ -469,6 +495,16 @@ def chart_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.chart_data_job(spark, base_dir, fresh_dir(spark, "chart_data_job"))
 
 
+def pitcher_game_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every pitcher's game log: pitches, results, fastball speed and rest."""
+    return jobs.game_log_job(spark, base_dir, fresh_dir(spark, "pitcher_game_log"))
+
+
+def career_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pools the exports of earlier seasons into one career score file; returns its cells."""
+    return jobs.career_export_job(read_export_files(spark, base_dir), fresh_dir(spark, "career_export_job"))
+
+
 def player_directory_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the player directory and a review table of conflicting spellings."""
     return jobs.player_directory_load(spark, base_dir, fresh_dir(spark, "player_directory_load"))

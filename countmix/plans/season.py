@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countmix.operators.atbats import at_bat_ends
 from countmix.operators.dedup import dedup_pitches
 from countmix.operators.documents import (
     count_grid,
@@ -120,12 +121,17 @@ class Season:
         """
         if not self.dedup:
             return self.pitches
-        return written_table(self.pitches.drop("des", "tfs", "start_speed"), "clean_log")
+        return written_table(self.pitches.drop("des", "tfs"), "clean_log")
 
     @cached_property
     def states(self) -> DataFrame:
         return count_states(self.clean_log, self.outcomes, self.order, self.piece)
 
+    @cached_property
+    def ends(self) -> DataFrame:
+        """How each at-bat ended, and between whom; needs no rebuilt counts."""
+        return at_bat_ends(self.clean_log, self.outcomes)
+
     @cached_property
     def eligible(self) -> DataFrame:
         """Scorable pitches, without names (names are joined after aggregating)."""
