@@ -581,6 +581,94 @@ SELECT o.simple_event, count(r.pitcher) AS pitchers, avg(rate) AS mean_rate,
 FROM o LEFT JOIN r ON o.simple_event = r.simple_event GROUP BY o.simple_event
 """
 
+# How each at-bat ended, and between whom.
+AT_BAT_ENDS_SQL = f"""
+SELECT gid, ab_num, pitcher, batter, simple_event,
+  row_number() OVER (PARTITION BY pitcher, batter ORDER BY gid, ab_num) AS meeting
+FROM (
+  SELECT d.*, o.simple_event,
+    row_number() OVER (PARTITION BY gid, ab_num ORDER BY pitch_seq DESC, pitch_id DESC) AS from_end
+  FROM ({DEDUPED_PITCHES_SQL}) d LEFT JOIN outcome_codes o ON d.event = o.event
+) WHERE from_end = 1
+"""
+
+# What each pitcher threw in each game, how their at-bats ended, and how rested they were.
+PITCHER_GAME_LOG_SQL = f"""
+WITH t AS (
+  SELECT gid, pitcher, try_strptime(substr(gid, 5, 10), '%Y_%m_%d')::DATE AS game_date,
+    count(*) AS pitches,
+    avg(CASE WHEN c.fastball = 'F' AND start_speed > 0 THEN start_speed END) AS fastball_speed
+  FROM ({DEDUPED_PITCHES_SQL}) d LEFT JOIN pitch_codes c ON d.pitch_type = c.pitch_type GROUP BY ALL
+),
+e AS (
+  SELECT gid, pitcher, count(*) AS batters, count_if(simple_event = 'Hit') AS hits,
+    count_if(simple_event = 'BB') AS walks, count_if(simple_event = 'K') AS strikeouts
+  FROM ({AT_BAT_ENDS_SQL}) GROUP BY gid, pitcher
+)
+SELECT t.gid, t.pitcher, n.name AS pitcher_name, t.game_date, t.pitches,
+  coalesce(batters, 0) AS batters, coalesce(hits, 0) AS hits, coalesce(walks, 0) AS walks,
+  coalesce(strikeouts, 0) AS strikeouts, fastball_speed,
+  t.game_date - (SELECT max(b.game_date) FROM t b
+                 WHERE b.pitcher = t.pitcher AND b.game_date < t.game_date) AS days_rest,
+  (SELECT CAST(sum(b.pitches) AS BIGINT) FROM t b WHERE b.pitcher = t.pitcher
+     AND b.game_date BETWEEN t.game_date - 6 AND t.game_date) AS pitches_7_days
+FROM t LEFT JOIN e ON t.gid = e.gid AND t.pitcher = e.pitcher
+LEFT JOIN ({PLAYER_DIRECTORY_SQL}) n ON t.pitcher = n.id
+"""
+
+# Outcomes and fastball use by how often pitcher and batter have met.
+FAMILIARITY_EFFECT_SQL = f"""
+WITH a AS (SELECT *, CASE WHEN simple_event IN ('Hit', 'BB', 'HBP') THEN 1
+                          WHEN simple_event IS NOT NULL THEN 0 END AS reached FROM ({AT_BAT_ENDS_SQL})),
+r AS (
+  SELECT meeting, count(*) AS at_bats, avg(reached) AS on_base,
+    avg(CASE WHEN reached IS NOT NULL THEN usual END) AS expected_on_base
+  FROM (SELECT *, avg(reached) OVER (PARTITION BY pitcher) AS usual FROM a) GROUP BY meeting
+),
+e AS (
+  SELECT gid, ab_num, pitcher, CAST(fastball = 'F' AS INT) AS fast,
+    avg(CAST(fastball = 'F' AS INT)) OVER (PARTITION BY pitcher, "count") AS usual
+  FROM ({ELIGIBLE_SQL})
+),
+p AS (
+  SELECT meeting, count(*) AS pitches, avg(fast) AS fastball_share, avg(usual) AS expected_fastball_share
+  FROM e JOIN a USING (gid, ab_num, pitcher) GROUP BY meeting
+)
+SELECT r.*, coalesce(pitches, 0) AS pitches, fastball_share, expected_fastball_share
+FROM r LEFT JOIN p ON r.meeting = p.meeting
+"""
+
+
+def _likelihood(n: str, fast: str) -> str:
+    """Log-likelihood of ``fast`` fastballs among ``n`` pitches under their own share."""
+    parts = [fast, f"({n} - {fast})"]
+    return "(" + " + ".join(f"CASE WHEN {p} > 0 THEN {p} * ln({p} / {n}) ELSE 0 END" for p in parts) + ")"
+
+
+# The date that best splits each qualified pitcher's season by fastball share.
+FASTBALL_CHANGE_DATES_SQL = f"""
+WITH e AS (SELECT pitcher, try_strptime(substr(gid, 5, 10), '%Y_%m_%d')::DATE AS day,
+             CAST(fastball = 'F' AS INT) AS fast FROM ({ELIGIBLE_SQL})),
+q AS (SELECT pitcher FROM e GROUP BY pitcher HAVING count(*) > 1500),
+d AS (SELECT pitcher, day, count(*) AS n, sum(fast) AS f FROM e WHERE day IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT a.pitcher, a.day, sum(b.n) AS n, sum(b.f) AS f,
+    sum(CASE WHEN b.day < a.day THEN b.n END) AS n0, sum(CASE WHEN b.day < a.day THEN b.f END) AS f0
+  FROM d a JOIN d b ON a.pitcher = b.pitcher GROUP BY ALL
+),
+g AS (
+  SELECT pitcher, day, f0 / n0 AS share_before, (f - f0) / (n - n0) AS share_after,
+    {_likelihood("n0", "f0")} + {_likelihood("(n - n0)", "(f - f0)")} - {_likelihood("n", "f")} AS gain
+  FROM s WHERE n0 > 0
+),
+best AS (
+  SELECT * FROM (SELECT *, max(gain) OVER (PARTITION BY pitcher) AS top FROM g) WHERE gain >= top - 1e-6
+  QUALIFY row_number() OVER (PARTITION BY pitcher ORDER BY day) = 1
+)
+SELECT q.pitcher, n.name AS pitcher_name, day AS change_date, gain, share_before, share_after
+FROM q LEFT JOIN best ON q.pitcher = best.pitcher LEFT JOIN ({PLAYER_DIRECTORY_SQL}) n ON q.pitcher = n.id
+"""
+
 #: Report name -> reference SQL.
 REFERENCE_SQL = {
     "pitch_log_dedup": PITCH_LOG_DEDUP_SQL,
@@ -629,6 +717,9 @@ REFERENCE_SQL = {
     "similar_pitchers": SIMILAR_PITCHERS_SQL,
     "sequence_predictivity": SEQUENCE_PREDICTIVITY_SQL,
     "predictivity_vs_results": PREDICTIVITY_VS_RESULTS_SQL,
+    "pitcher_game_log": PITCHER_GAME_LOG_SQL,
+    "familiarity_effect": FAMILIARITY_EFFECT_SQL,
+    "fastball_change_dates": FASTBALL_CHANGE_DATES_SQL,
     "player_directory_load": PLAYER_DIRECTORY_LOAD_SQL,
     "season_score_job": SEASON_SCORES_TABLE_SQL,
     "chart_data_job": NAMED_HEATMAP_CORNERS_SQL,

@@ -22,7 +22,7 @@ def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None

@@ -18,6 +18,7 @@ ODD_NAMES = sorted(REFERENCE_SQL)
 CORE_NAMES = [
     "count_states", "count_rates", "count_deviations", "predictivity_scores", "score_ranking",
     "pitcher_roster", "pitcher_json_export", "season_to_date_scores", "pitch_log_quality",
+    "pitcher_game_log", "familiarity_effect", "fastball_change_dates",
 ]
 
 
