@@ -242,13 +242,24 @@ def season_to_date_scores(
 # -- approximate summaries -----------------------------------------------------------------
 
 
-def approx_batters_faced(pitches: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Distinct batters per pitcher from mergeable HLL sketches: about 1% relative error,
-    exact at small counts, and constant memory per pitcher however many pitches it has."""
-    return pitches.groupBy("pitcher").agg(
+def approx_batters_faced(pitches: DataFrame, lg_config_k: int = 14, exact_below: int = 100) -> DataFrame:
+    """Distinct batters per pitcher from mergeable HLL sketches: about 1% relative error, and
+    constant memory per pitcher however many pitches it has.
+
+    Numbers below ``exact_below`` are exact: pitchers whose estimate is under twice that many are
+    counted again, which takes few pitches.
+    """
+    estimates = pitches.groupBy("pitcher").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("batter"), lg_config_k))
         .cast("bigint")
-        .alias("batters")
+        .alias("_estimate")
+    )
+    few = estimates.where(F.col("_estimate") < 2 * exact_below).select("pitcher")
+    exact = pitches.join(few, "pitcher", "left_semi").groupBy("pitcher").agg(
+        F.count_distinct("batter").alias("_exact")
+    )
+    return estimates.join(exact, "pitcher", "left").select(
+        "pitcher", F.coalesce("_exact", "_estimate").alias("batters")
     )
 
 

@@ -29,7 +29,7 @@ def _odds(chance: Column) -> Column:
 
 
 def next_pitch_forecast(
-    eligible: DataFrame, split_date: str = "2016-09-01", prior_strength: float = 60.0
+    eligible: DataFrame, split_date: str = "2016-09-01", prior_strength: float = 120.0
 ) -> DataFrame:
     """Probability of a fastball for every scorable pitch dated on or after ``split_date``, learned from
     those before it.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countmix.functions import ordered_sum, share
+from countmix.operators.atbats import at_bat_ends
 from countmix.operators.career import career_cells, career_documents, season_cells
 from countmix.operators.chart import heatmap_corners, heatmap_labels, heatmap_tiles
 from countmix.operators.dedup import dedup_pitches, without_known_loads
@@ -210,7 +211,14 @@ def career_export_job(files: DataFrame, out_dir: str) -> DataFrame:
 def game_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write every pitcher's game log to ``<out_dir>/game_log``, replacing the old one; return it."""
     season = Season(spark, base_dir)
-    log = pitcher_game_log(season.clean_log, season.ends, season.classes, season.directory)
+    pitches = written_table(
+        season.pitches.select(
+            "pitch_id", "gid", "ab_num", "pitch_seq", "pitcher", "batter", "event", "pitch_type", "start_speed"
+        ),
+        "pitches_with_speed",
+    )
+    ends = at_bat_ends(pitches, season.outcomes)
+    log = pitcher_game_log(pitches, ends, season.classes, season.directory)
     log.write.mode("overwrite").parquet(f"{out_dir}/game_log")
     return spark.read.schema(log.schema).parquet(f"{out_dir}/game_log")
 

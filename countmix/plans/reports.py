@@ -292,7 +292,7 @@ def season_to_date_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_batters_faced(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct batters per pitcher."""
-    return an.approx_batters_faced(Season(spark, base_dir).pitches)
+    return an.approx_batters_faced(Season(spark, base_dir).clean_log)
 
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
