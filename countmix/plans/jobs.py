@@ -2,7 +2,8 @@
 
 Every job writes with ``mode("overwrite")`` to the folder it is given, so a rerun replaces its
 tables. Where later steps reuse a big intermediate, the job writes it first and reads it back:
-the written table cuts the lineage, so a lost executor costs one stage, not the whole plan.
+the written table cuts the lineage, so a lost executor costs one stage, not the whole plan. A job
+removes its intermediate tables when it ends; what it returns is read from its own folder.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import DEVIATION_COLUMNS, leaderboard, score_ranking
 from countmix.operators.states import LINE_ORDER
 from countmix.plans.season import Season
-from countmix.session import written_table
+from countmix.session import steps_removed, written_table
 from countmix.sources.documents_json import (
     document_cells,
     read_document_object,
@@ -76,6 +77,7 @@ def write_cell_table(season: Season, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/cells")
 
 
+@steps_removed()
 def season_score_job(
     spark: SparkSession,
     base_dir: str,
@@ -121,6 +123,7 @@ def _documents_from_cells(season: Season, cells: DataFrame) -> tuple[DataFrame,
     return roster, pitcher_documents(roster, grid_cells)
 
 
+@steps_removed()
 def document_export_job(
     spark: SparkSession, base_dir: str, out_dir: str, one_per_line: bool = False
 ) -> DataFrame:
@@ -150,6 +153,7 @@ def document_export_job(
     return document_cells(back)
 
 
+@steps_removed()
 def season_files_job(
     pitch_lines: DataFrame,
     player_lines: DataFrame,
@@ -189,6 +193,7 @@ def season_files_job(
     return document_cells(read_document_object(spark, path), keep=["position"])
 
 
+@steps_removed()
 def career_export_job(files: DataFrame, out_dir: str) -> DataFrame:
     """Pool the chart exports of earlier seasons into one career score file that the viewer loads.
 
@@ -208,6 +213,7 @@ def career_export_job(files: DataFrame, out_dir: str) -> DataFrame:
     return document_cells(read_document_object(spark, path))
 
 
+@steps_removed()
 def game_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write every pitcher's game log to ``<out_dir>/game_log``, replacing the old one; return it."""
     season = Season(spark, base_dir)
@@ -223,6 +229,7 @@ def game_log_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return spark.read.schema(log.schema).parquet(f"{out_dir}/game_log")
 
 
+@steps_removed()
 def chart_data_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Heatmap corners and labels and viewer tiles for every qualified pitcher, written as
     ``<out_dir>/heatmap_corners``, ``/heatmap_labels`` and ``/heatmap_tiles``. Returns the

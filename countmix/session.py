@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +17,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: Folders made within each open `steps_removed` block, innermost last.
+_STEPS: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("steps", default=())
+
 
 def build_session(
     app_name: str = "countmix",
@@ -61,12 +68,45 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/countmix/{name}/{uuid.uuid4().hex}"
 
 
-def written_table(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def steps_removed() -> Iterator[None]:
+    """Remove the intermediate tables that are written within, when the block ends or fails.
+
+    For work whose result is written or counted inside the block: DataFrames that read these tables
+    can't be used after it. Works as a decorator too.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _STEPS.set((*_STEPS.get(), made))
+    try:
+        yield
+    finally:
+        _STEPS.reset(token)
+        for spark, path in made:
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, through the file system that holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def step_dir(spark: SparkSession, name: str, outlive: bool = False) -> str:
+    """A fresh folder that :func:`steps_removed` removes; with `outlive`, only the block around the
+    innermost one does, if there is one."""
+    path = fresh_dir(spark, name)
+    blocks = _STEPS.get()[:-1] if outlive else _STEPS.get()
+    if blocks:
+        blocks[-1].append((spark, path))
+    return path
+
+
+def written_table(df: DataFrame, name: str, outlive: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder for job ``name`` and read it back.
 
     Later steps then read only the columns they need, know the table's size, and never send Spark
-    back to the work behind it.
+    back to the work behind it. See :func:`step_dir` for when the table is removed.
     """
-    path = fresh_dir(df.sparkSession, name)
+    path = step_dir(df.sparkSession, name, outlive)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

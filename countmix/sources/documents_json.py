@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countmix.operators.documents import DOCUMENT_TYPE
-from countmix.session import fresh_dir
+from countmix.session import step_dir
 from countmix.sources.csv_lines import read_text_lines
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -40,7 +40,7 @@ def write_document_object(docs: DataFrame, path: str) -> None:
     doc = F.struct("mixingscore", "num", "outof", "allCounts")
     encoded = F.to_json(F.create_map(F.col("doc_key"), doc), _JSON_OPTIONS)
     comma = F.when(F.col("position") == 1, F.lit("")).otherwise(F.lit(","))
-    parts = fresh_dir(spark, "document_parts")
+    parts = step_dir(spark, "document_parts")
     (
         docs.withColumn("_encoded", encoded)
         .withColumn("value", F.concat(comma, F.expr("substring(_encoded, 2, length(_encoded) - 2)")))
