@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countmix.session import fresh_dir
+from countmix.session import written_table
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -28,15 +28,13 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(CLEANUP, before)
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, outlive: bool = False) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
     This cuts its lineage, so that a lost executor never repeats the work behind it, and tells Spark
-    its size.
+    its size. A `steps_removed` block around the call removes the table, unless it is to `outlive` it.
     """
-    path = fresh_dir(frame.sparkSession, "steps")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written_table(frame, "steps", outlive)
 
 
 def bit_set(names: DataFrame, column: str, bits: int) -> np.ndarray:

@@ -1,8 +1,11 @@
 """The corpus pipeline on made-up documents with known faults."""
 
+import os
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from countmix.session import shared_root
 from tests.llm.rows import SCHEMA, documents, prose
 
 
@@ -23,8 +26,11 @@ def test_each_fault_is_mended_and_clean_texts_stay(spark, scratch):
     assert set(kept[0]) - set(kept[1]) == {20}
     changed = {i for i in kept[2] if kept[2][i] != texts[i]}
     assert changed == {22} and kept[2][22] == prose(22, 90)
+    folder = f"{shared_root(spark).removeprefix('file:')}/countmix/steps"
+    before = set(os.listdir(folder))
     result = corpus_pipeline.run(spark, scratch)
     assert result.count() and result.where("not decodes").count() == 0
+    assert len(set(os.listdir(folder)) - before) == len(corpus_pipeline.STAGES)
 
 
 def test_documents_keep_columns_that_stages_use_themselves(spark, scratch):
