@@ -19,6 +19,7 @@ from countmix.llm.source_mixing import mix_sources, repeat_documents
 from countmix.llm.substring_dedup import remove_repeats
 from countmix.llm.tables import written
 from countmix.llm.toxicity import score_toxicity, train_toxicity
+from countmix.session import steps_removed
 
 
 #: Columns that stages work on. All others pass through under names that no stage uses.
@@ -80,8 +81,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a folder."""
+    """Apply all stages to the documents in a folder.
+
+    What each stage returns stays in the shared folder; the tables it made on the way are removed.
+    """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, base_dir))
+        with steps_removed():
+            docs = written(stage(spark, docs, base_dir), outlive=True)
     return docs
