@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,27 @@ def test_bootstrap_intervals_are_reproducible_and_ordered(spark, odd):
         assert r.lower - 4 * r.std_error <= r.mixingscore <= r.upper + 4 * r.std_error
 
 
+def test_bootstrap_draws_are_summed_by_pitcher_and_count():
+    cells = [
+        [{"pitcher": 7, "count": "0-0", "n": 1, "f": alike % 2}, {"pitcher": None, "count": c, "n": 2, "f": 1}]
+        for alike, c in enumerate(["0-0", "0-1", None] * 50)
+    ]
+    patterns = pa.record_batch(
+        {"pattern": cells, "at_bats": [3] * len(cells), "pattern_hash": list(range(-75, 75))}
+    )
+    (drawn,) = an._resample(20, 1)(iter([patterns]))
+    got = {(r["rep"], r["pitcher"], r["count"]): (r["num_count"], r["n_fast"]) for r in drawn.to_pylist()}
+    want = {}
+    for row in patterns.to_pylist():
+        seed = [1, row["pattern_hash"] & 0x7FFFFFFFFFFFFFFF]
+        for rep, times in enumerate(np.random.default_rng(seed).poisson(3, 20)):
+            for cell in row["pattern"]:
+                key = (rep, cell["pitcher"], cell["count"])
+                n, f = want.get(key, (0, 0))
+                want[key] = (n + times * cell["n"], f + times * cell["f"])
+    assert got == want and drawn.num_rows == 4 * 20
+
+
 def test_observed_month_ends_cover_every_game_month(spark, odd):
     ends = an.observed_month_ends(odd.pitches)
     dates = [r.d for r in odd.pitches.select(an.game_date().alias("d")).distinct().collect() if r.d]
