@@ -29,7 +29,7 @@ from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import DEVIATION_COLUMNS, leaderboard, score_ranking
 from countmix.operators.states import LINE_ORDER
 from countmix.plans.season import Season
-from countmix.session import steps_removed, written_table
+from countmix.session import small_scans, steps_removed, written_table
 from countmix.sources.documents_json import (
     document_cells,
     read_document_object,
@@ -304,7 +304,8 @@ def pitch_log_dedup(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     """Write the log with one row per pitch to ``<out_dir>/pitches`` and a one-row report of
     ``rows``, ``pitches`` and dropped ``copies`` to ``<out_dir>/report``. Returns the clean log."""
     raw = read_pitches(spark, base_dir)
-    dedup_pitches(raw).write.mode("overwrite").parquet(f"{out_dir}/pitches")
+    with small_scans(spark):
+        dedup_pitches(raw).write.mode("overwrite").parquet(f"{out_dir}/pitches")
     clean = spark.read.schema(PITCH_SCHEMA).parquet(f"{out_dir}/pitches")
     kept = clean.agg(F.count("*").alias("pitches"))
     report = raw.agg(F.count("*").alias("rows")).crossJoin(kept)  # one row each

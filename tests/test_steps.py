@@ -7,11 +7,13 @@ import os
 
 import pytest
 
+from countmix.operators.dedup import dedup_pitches
+from countmix.plans import jobs
 from countmix.plans.jobs import document_export_job
-from countmix.session import shared_root, steps_removed, written_table
+from countmix.session import SCAN_SIZE, SMALL_SCAN, shared_root, steps_removed, written_table
 from countmix.sources.tables import PITCH_SCHEMA
 from countmix.streaming.pitch_stream import PitchStream
-from tests.builders import outcome_rows, pitch_code_rows, pitch_rows
+from tests.builders import outcome_rows, pitch_code_rows, pitch_rows, write_base
 
 
 def _tables(spark):
@@ -85,3 +87,18 @@ def test_batches_without_pitches_to_score(spark, scratch):
             assert stream.cell_rates().count() == stream.ranking().count() == 0
     assert [(row["count"], row.num_count) for row in stream.cell_rates().collect()] == [("1-0", 1)]
     assert [row.rows for row in stream.batch_stats().orderBy("batch").collect()] == [0, 1, 1, 0]
+
+
+def test_the_log_is_deduplicated_from_small_parts(spark, scratch, monkeypatch):
+    base = write_base(spark, scratch, pitch_rows({1: "B/P07 X/P17"}), [])
+    sizes = []
+
+    def noted(scan):
+        # Runs when the write starts, inside the block that sets the size.
+        sizes.append(spark.conf.get(SCAN_SIZE))
+        return dedup_pitches(scan)
+
+    monkeypatch.setattr(jobs, "dedup_pitches", noted)
+    before = spark.conf.get(SCAN_SIZE)
+    assert jobs.pitch_log_dedup(spark, base, f"{scratch}/out").count() == 2
+    assert sizes == [SMALL_SCAN] and spark.conf.get(SCAN_SIZE) == before
