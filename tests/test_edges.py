@@ -21,7 +21,7 @@ from countmix.plans.season import Season
 from countmix.sources.csv_lines import load_pitch_files, parse_pitch_lines, read_text_lines
 from countmix.sources.documents_json import read_document_object, write_document_object
 from countmix.sources.tables import PITCH_SCHEMA, MissingColumnError
-from countmix.streaming.pitch_stream import PitchStream
+from countmix.streaming.pitch_stream import PitchStream, run_pitch_stream
 from tests.builders import outcome_rows, pitch_code_rows, pitch_rows, write_base
 
 PLAYERS = [(1, "Ann", "Able", "P", "R", "R"), (2, "Bo", "Baker", "P", "R", "R")]
@@ -298,6 +298,22 @@ def test_stream_batches_in_any_order_keep_the_earliest_load(spark, scratch):
     assert [r.new_pitches for r in stream.batch_stats().orderBy("batch").collect()] == [4, 1, 0, 0]
 
 
+def test_a_delivery_of_many_files_is_one_batch(spark, scratch):
+    rows = pitch_rows({1: "B/P07 S/P07 X/P17; S/P07 B/P17"})
+    rows += [(r[0] + 100, None, *r[2:]) for r in rows]  # made-up pitches of an unknown game
+    s = _states(spark, scratch, rows)
+    options = {"outcomes": s.outcomes, "classes": s.classes, "directory": s.directory}
+    stream = PitchStream(spark, f"{scratch}/stream", keep_tallies=True, keep_stats=True, **options)
+    for delivery in (rows[1:], rows):
+        files = spark.createDataFrame(delivery, PITCH_SCHEMA).repartition(3)
+        files.write.mode("append").parquet(f"{scratch}/landing")
+        run_pitch_stream(spark, f"{scratch}/landing", stream, files_per_trigger=None)
+    assert [r.rows for r in stream.batch_stats().orderBy("batch").collect()] == [len(rows) - 1, len(rows)]
+    want = {(r["pitcher"], r["count"]): (r.ff_p, r.num_count) for r in s.rates.collect()}
+    got = {(r["pitcher"], r["count"]): (r.ff_p, r.num_count) for r in stream.cell_rates().collect()}
+    assert got == want
+
+
 def test_private_characters_and_line_separators_in_csv_lines(spark):
     header = "gid,ab_num,pitcher,batter,event,pitch_type,type,b,s,b_hand,p_throws,start_speed"
     fields = ["\uE000", '"\uE000f,\u2028"', '"a\u2028"', "\uE000m"]
