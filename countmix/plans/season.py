@@ -30,7 +30,7 @@ from countmix.operators.scores import (
     score_ranking,
 )
 from countmix.operators.states import count_states, scorable
-from countmix.session import checkpointed, written_table
+from countmix.session import checkpointed, small_scans, written_table
 from countmix.sources.tables import (
     read_outcome_codes,
     read_pitch_codes,
@@ -121,7 +121,8 @@ class Season:
         """
         if not self.dedup:
             return self.pitches
-        return written_table(self.pitches.drop("des", "tfs", "start_speed"), "clean_log")
+        with small_scans(self.spark):
+            return written_table(self.pitches.drop("des", "tfs", "start_speed"), "clean_log")
 
     @cached_property
     def states(self) -> DataFrame:
