@@ -16,7 +16,7 @@ from countmix.functions import ordered_sum, share
 from countmix.operators.atbats import at_bat_ends
 from countmix.operators.career import career_cells, career_documents, season_cells
 from countmix.operators.chart import heatmap_corners, heatmap_labels, heatmap_tiles
-from countmix.operators.dedup import dedup_pitches, without_known_loads
+from countmix.operators.dedup import dedup_pitches, earliest_loads, new_loads
 from countmix.operators.documents import (
     count_grid,
     offspeed_grid,
@@ -273,6 +273,7 @@ PITCH_COLUMNS = PITCH_SCHEMA.fieldNames()
 MERGED_SCHEMA = T.StructType([*PITCH_SCHEMA.fields, T.StructField("batch", T.StringType())])
 
 
+@steps_removed()
 def merge_pitch_batch(spark: SparkSession, batch: DataFrame, target_dir: str, batch_id: str) -> None:
     """Merge one batch of scraped pitches into the clean table at ``target_dir`` by pitch id.
 
@@ -280,12 +281,10 @@ def merge_pitch_batch(spark: SparkSession, batch: DataFrame, target_dir: str, ba
     overwritten: :func:`read_merged_pitches` shows each pitch's earliest load, so batches may come in
     any order, and replaying one, or a part of it, under the same id or another adds nothing.
     """
-    incoming = dedup_pitches(batch.select(*PITCH_COLUMNS))
     target = read_parquet_if_present(spark, target_dir, MERGED_SCHEMA)
-    if target is not None:
-        incoming = without_known_loads(incoming, target, ["pitch_id"])
     (
-        incoming.withColumn("batch", F.lit(batch_id))
+        new_loads(batch.select(*PITCH_COLUMNS), target)
+        .withColumn("batch", F.lit(batch_id))
         .write.mode("append")
         .partitionBy("batch")
         .parquet(target_dir)
@@ -297,7 +296,7 @@ def read_merged_pitches(spark: SparkSession, target_dir: str) -> DataFrame:
     merged = read_parquet_if_present(spark, target_dir, MERGED_SCHEMA)
     if merged is None:
         merged = spark.createDataFrame([], MERGED_SCHEMA)
-    return dedup_pitches(merged.select(*PITCH_COLUMNS))
+    return earliest_loads(merged.select(*PITCH_COLUMNS))
 
 
 def pitch_log_dedup(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

@@ -283,6 +283,16 @@ def test_merges_in_any_order_keep_the_earliest_load(spark, scratch):
         assert sorted(map(tuple, merged)) == loads[0]
 
 
+def test_reading_pitches_that_were_loaded_once_shuffles_nothing(spark, scratch):
+    batch = spark.createDataFrame(pitch_rows({1: "B/P07 S/P07 X/P17"}), PITCH_SCHEMA)
+    jobs.merge_pitch_batch(spark, batch, f"{scratch}/merged", "1")
+    stream = PitchStream(spark, f"{scratch}/stream")
+    stream(batch, 0)
+    for table in (jobs.read_merged_pitches(spark, f"{scratch}/merged"), stream.clean_table()):
+        assert table.count() == 3
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_batches_in_any_order_keep_the_earliest_load(spark, scratch):
     rows = pitch_rows({1: "B/P07 S/P07 X/P17; S/P07 B/P17"})
     late = [(*r[:8], "B", *r[9:14], "later", r[15], r[16] + dt.timedelta(days=2)) for r in rows[:4]]
