@@ -7,8 +7,9 @@ with a chance equal to their similarity, and only about as many darts as kinds a
 however long the text is.
 
 Documents that agree in a band of darts share a bucket. There, everyone is compared with one leader
-first; only those of another class go on to other members, four times as many each round. The size
-of a group of copies therefore adds rows, not pairs of rows.
+from the middle of the group. Where that leaves several classes, documents are compared if they share
+one of their rarest shingles, as two that are similar enough must. The size of a group of copies
+therefore adds rows, not pairs of rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countmix.llm.substring_dedup import window_prints, window_starts
@@ -28,6 +29,8 @@ from countmix.llm.words import Words, mix, slices, split_words
 SHINGLE = 5
 BANDS, ROWS = 32, 6
 FILTER_BITS = 27
+SIZE_BAND = 1.04
+_SLACK = 1e-6  # for rounded products of sizes
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -207,76 +210,136 @@ def _shingle_sets(counted: bool, chosen):
 
 
 def _shared_buckets(versions: DataFrame) -> DataFrame:
-    """Bucket, version, its size and the bucket's `members`, where a bucket holds several."""
+    """Bucket, version, its size and `met`, where a bucket holds several versions.
+
+    `met` counts whom a version meets in all its buckets. It is largest in the middle of a group.
+    """
     buckets = versions.select(F.explode("bands").alias("bucket"), "version", "size")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return buckets.join(shared, "bucket")
+    met = F.sum("members").over(Window.partitionBy("version"))
+    return buckets.join(shared, "bucket").select("bucket", "version", "size", met.alias("met"))
 
 
 def _classes(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The class of each version in a bucket, as `version` and `root`, its least member.
 
-    Everyone in a bucket is first compared with one leader. Then the members outside of a leader's
-    class are compared with 4, 16 and more members drawn anew, but never within a class. A bucket is
-    done when it holds one class only, or when all of it has led. The first leader is the least
-    version, which tends to be the same one in all buckets of a group.
+    Everyone in a bucket is compared with its leader. Versions in buckets that still hold several
+    classes then share new buckets, one for each of their rare shingles: again everyone is compared
+    with the leader first, and then with all members of other classes.
     """
-    versions = buckets.select("version").distinct()
-    classes = written(versions.withColumn("root", F.col("version")))
-    active, links, leaders = buckets, None, 1
-    while not active.isEmpty():
-        drawn = F.col("version") if leaders == 1 else F.xxhash64("bucket", "version", F.lit(leaders))
-        members = active.join(classes, "version")
-        leading = written(
-            members.withColumn(
-                "place", F.row_number().over(Window.partitionBy("bucket").orderBy(drawn))
-            )
-            .where(F.col("place") <= leaders)
-            .select(
-                "bucket",
-                "place",
-                F.col("version").alias("leader"),
-                F.col("root").alias("led"),
-                F.col("size").alias("leader_size"),
-            )
+    classes = written(buckets.select("version", F.col("version").alias("root")).distinct())
+    classes = _merged(classes, _led_pairs(buckets, classes, similarity), sets, similarity)
+    mixed = _leaders(buckets.join(classes, "version")).select("bucket")
+    unsettled = buckets.join(mixed, "bucket").select("version", "size", "met").distinct()
+    rare = written(_rare_shingles(unsettled.join(classes, "version"), sets, similarity))
+    classes = _merged(classes, _led_pairs(rare, classes, similarity), sets, similarity)
+    return _merged(classes, _other_pairs(rare, classes, similarity), sets, similarity)
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """The leader of each bucket that holds several classes: the member that meets most others."""
+    return (
+        members.groupBy("bucket")
+        .agg(
+            F.max(F.struct("met", "version", "size", "root")).alias("first"),
+            F.min("root").alias("least"),
+            F.max("root").alias("most"),
         )
-        first = leading.where("place = 1").select("bucket", F.col("led").alias("first_led"))
-        # The larger of two sets that share so much can't be much larger.
-        alike_in_size = F.least("size", "leader_size") >= similarity * F.greatest("size", "leader_size")
-        both = F.size(F.array_intersect("shingles", "other_shingles"))
-        either = F.size("shingles") + F.size("other_shingles") - both
-        alike = written(
-            members.join(first, "bucket")
-            .where("root != first_led")
-            .join(leading, "bucket")
-            .where((F.col("root") != F.col("led")) & alike_in_size)
-            .select(
-                F.least("version", "leader").alias("one"),
-                F.greatest("version", "leader").alias("other"),
-            )
-            .distinct()
-            .join(sets.toDF("one", "shingles"), "one")
-            .join(sets.toDF("other", "other_shingles"), "other")
-            .where(both >= similarity * either)
-            .select("one", "other")
+        .where("least < most")
+        .select(
+            "bucket",
+            F.col("first.version").alias("leader"),
+            F.col("first.size").alias("leader_size"),
+            F.col("first.root").alias("led"),
         )
-        if not alike.isEmpty():
-            links = alike if links is None else links.unionByName(alike)
-            linked = _connected(links).withColumnRenamed("root", "least")
-            classes = written(
-                versions.join(linked, "version", "left").select(
-                    "version", F.coalesce("least", "version").alias("root")
-                )
-            )
-        roots = active.join(classes, "version").groupBy("bucket")
-        mixed = roots.agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        active = written(
-            active.where(F.col("members") > leaders).join(
-                mixed.where("least < most").select("bucket"), "bucket"
-            )
+    )
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("one"), F.greatest(one, other).alias("other")]
+
+
+def _led_pairs(buckets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Each member of a bucket with the leader, if that is of another class."""
+    members = buckets.join(classes, "version")
+    # The larger of two sets that share so much can't be much larger.
+    alike_in_size = F.least("size", "leader_size") >= similarity * F.greatest("size", "leader_size")
+    led = members.join(_leaders(members), "bucket").where((F.col("root") != F.col("led")) & alike_in_size)
+    return led.select(_pair("version", "leader")).distinct()
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The rare shingles of each version as buckets, with `most`, the largest set to meet there.
+
+    All shingles have one order: first those that a single class has, then from rare to frequent. If
+    the first one that two sets share has `place` others before it in one set, they share at most the
+    rest of that set. This must be enough for the size of both, so later shingles need no bucket.
+    """
+    held = members.join(sets, "version").withColumn("bucket", F.explode("shingles")).drop("shingles")
+    holders = (
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), F.min("root").alias("least"), F.max("root").alias("most"))
+        .where("least < most")
+        .select("bucket", "holders")
+    )
+    own = Window.partitionBy("version")
+    after = F.row_number().over(own.orderBy(F.desc("holders"), F.desc("bucket")))
+    most = F.col("after") * (1 + similarity) / similarity - F.col("size") + _SLACK
+    # One leader for all shingles of a group would again miss those whom it missed before.
+    met = F.col("met") * F.pmod(F.xxhash64("bucket", "version"), F.lit(1000))
+    return (
+        held.join(holders, "bucket")
+        .withColumn("after", after)
+        .select("bucket", "version", "size", met.alias("met"), most.alias("most"))
+        .where(F.col("most") >= similarity * F.col("size"))
+    )
+
+
+def _other_pairs(rare: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Versions of different classes that share a rare shingle and may be similar enough.
+
+    Sizes are part of the key, in bands, and so is being of another class than the leader: two
+    members of the leader's class, often the most of a bucket, never meet.
+    """
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_BAND))
+
+    members = rare.join(classes, "version")
+    members = members.join(_leaders(members), "bucket").select(
+        "bucket", "version", "size", "most", "root", (F.col("root") != F.col("led")).alias("apart")
+    )
+    smaller = members.where("most >= size").withColumn("band", band(F.col("size")))
+    smaller = smaller.withColumnsRenamed({c: f"small_{c}" for c in ["version", "size", "most", "root"]})
+    bands = F.sequence(
+        band(similarity * F.col("size") - _SLACK), band(F.least(F.col("size"), F.col("most")))
+    )
+    meets = F.when(F.col("apart"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    larger = members.withColumn("band", F.explode(bands)).withColumn("apart", F.explode(meets))
+    fits = "root != small_root and small_size <= size and small_size <= most and size <= small_most"
+    pairs = larger.join(smaller, ["bucket", "band", "apart"]).where(fits)
+    return pairs.select(_pair("version", "small_version")).distinct()
+
+
+def _merged(classes: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The classes after linking those pairs whose sets are similar enough."""
+    both = F.size(F.array_intersect("shingles", "other_shingles"))
+    either = F.size("shingles") + F.size("other_shingles") - both
+    links = written(
+        pairs.join(sets.toDF("one", "shingles"), "one")
+        .join(sets.toDF("other", "other_shingles"), "other")
+        .where(both >= similarity * either)
+        .select("one", "other")
+    )
+    if links.isEmpty():
+        return classes
+    known = classes.where("root < version").select("root", "version").toDF("one", "other")
+    linked = _connected(links.unionByName(known)).withColumnRenamed("root", "least")
+    return written(
+        classes.join(linked, "version", "left").select(
+            "version", F.coalesce("least", "root").alias("root")
         )
-        leaders *= 4
-    return classes
+    )
 
 
 def _connected(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from countmix.llm import near_duplicates
 from countmix.llm.near_duplicates import dart_signatures, keep_one_of_each, near_duplicate_classes
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -48,6 +49,28 @@ def test_large_group_of_near_copies(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 300} and kept.columns == docs.columns
 
 
+def test_variants_too_different_to_link_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(8)
+    base = prose(7, 150).split()
+    texts = []
+    for _ in range(400):
+        words = list(base)
+        for _ in range(draw.choice([1, 2, 4, 5, 6])):
+            words[draw.randrange(150)] = prose(draw.random(), 1)
+        texts.append(" ".join(words))
+    compared = []
+    merged = near_duplicates._merged
+
+    def counted(classes, pairs, *others):
+        compared.append(pairs.count())
+        return merged(classes, pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_merged", counted)
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(brute_force(texts)))
+    assert len({r.class_id for r in rows}) > 50 and sum(compared) < 20 * len(texts)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = documents(spark, ["same text", "same text"]).withColumn("version", F.lit(1))
     docs = docs.union(docs).union(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
