@@ -8,11 +8,13 @@ import os
 import pytest
 
 from countmix.operators.dedup import dedup_pitches
+from countmix.operators.rates import league_count_frequency
+from countmix.operators.scores import predictivity_scores, qualified_cells, score_ranking
 from countmix.plans import jobs
 from countmix.plans.jobs import document_export_job
 from countmix.session import SCAN_SIZE, SMALL_SCAN, shared_root, steps_removed, written_table
 from countmix.sources.tables import PITCH_SCHEMA
-from countmix.streaming.pitch_stream import PitchStream
+from countmix.streaming.pitch_stream import TALLY_COLUMNS, PitchStream
 from tests.builders import outcome_rows, pitch_code_rows, pitch_rows, write_base
 
 
@@ -89,6 +91,26 @@ def test_batches_without_pitches_to_score(spark, scratch):
     assert [row.rows for row in stream.batch_stats().orderBy("batch").collect()] == [0, 1, 1, 0]
 
 
+def test_a_ranking_is_planned_with_few_calls_to_the_jvm(spark, monkeypatch):
+    cell = "pitcher long, count string, balls int, strikes int"
+    rows = [(7, "0-0", 0, 0, 4, 1, 0, 0, 0, 0, 1), (7, "0-1", 0, 1, 4, 3, 0, 0, 0, 0, 3)]
+    tallies = spark.createDataFrame(rows, ", ".join([cell, *(f"{column} long" for column in TALLY_COLUMNS)]))
+    directory = spark.createDataFrame([(7, "A B")], "id long, name string")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *args, **kwargs):
+        calls.append(command.startswith("c\n"))
+        return send(command, *args, **kwargs)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    cells = qualified_cells(tallies, league_count_frequency(tallies), 0)
+    ranking = score_ranking(predictivity_scores(cells, directory))
+    # A stream plans a ranking for every batch, which must not take longer than the ranking itself.
+    assert sum(calls) < 600
+    assert [tuple(row) for row in ranking.collect()] == [(7, 0.25, 1, 1)]
+
+
 def test_the_log_is_deduplicated_from_small_parts(spark, scratch, monkeypatch):
     base = write_base(spark, scratch, pitch_rows({1: "B/P07 X/P17"}), [])
     sizes = []
