sequence_predictivity: add up pieces only of games that have several

Symptom: sequence_predictivity shuffled 654 MB and read 907 MB of shuffled data for 0.09 GB of input.
Evidence: Rebuilding the counts and finding the previous pitch each exchanged about a row per at-bat, twice, to find at-bats of several pieces; about 197 MB went into this, and there were none.
Fix: The games with pitches in several pieces are listed first, from a count per game. Only their pitches are added up by piece. Spark broadcasts the list only while it is under its own size limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1771 -> 1107 s, shuffle 8.22 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 407 MB; at 6 GB of input CPU 8828 -> 4939 s, shuffle 54.68 -> 37.20 GB, spill 0.00 -> 0.00 GB, read 17.56 -> 13.43 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 705 -> 310 MB; with hot keys, at 1 GB of input CPU 1817 -> 1132 s, shuffle 8.35 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 405 MB.

@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from countmix.functions import flag_count, share
 from countmix.operators.lookups import name_of
 from countmix.operators.scores import grouped_published_scores
-from countmix.operators.states import PITCH_ORDER, in_pieces
+from countmix.operators.states import PITCH_ORDER, in_long_games, in_pieces
 
 FIRST = "first"
 
 
 def previous_class(
-    eligible: DataFrame, order: list[str] | None = None, piece: list[Column] | None = None
+    eligible: DataFrame,
+    order: list[str] | None = None,
+    piece: list[Column] | None = None,
+    long_games: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``: the ``fastball`` class of the same pitcher's previous row in the same at-bat,
     or ``'first'``.
 
     Only scorable pitches should be given, so that others are passed over. As for the counts, an at-bat
     is spread over tasks in pieces; the first row of a piece takes the class from the last piece before
-    it in which the pitcher threw.
+    it in which the pitcher threw. With ``long_games`` (see :func:`~countmix.operators.states.find_long_games`),
+    only those games are searched for earlier pieces.
     """
     order = order or PITCH_ORDER
     keys = ["_at_bat", "_pitcher", "_piece"]
@@ -31,6 +35,7 @@ def previous_class(
     rows = keyed.select("*", F.lag("fastball", 1).over(in_piece).alias("_here"))
     by_piece = Window.partitionBy("_at_bat", "_pitcher").orderBy("_piece")
     final = keyed.groupBy(*keys).agg(F.max_by("fastball", F.struct(*order)).alias("_final"))
+    final = in_long_games(final, long_games)
     before = final.select(*keys, F.lag("_final", 1).over(by_piece).alias("_before")).where(
         "_before is not null"
     )
@@ -39,14 +44,18 @@ def previous_class(
 
 
 def sequence_predictivity(
-    eligible: DataFrame, ranking: DataFrame, directory: DataFrame, threshold: int = 1500
+    eligible: DataFrame,
+    ranking: DataFrame,
+    directory: DataFrame,
+    threshold: int = 1500,
+    long_games: DataFrame | None = None,
 ) -> DataFrame:
     """Per qualified pitcher: ``sequence_score``, the published score with the previous pitch's class in
     place of the count; ``count_score``, the published score itself; and the fastball share after a
     fastball and after an offspeed pitch, NULL if there was none."""
     fast = flag_count(F.col("fastball") == "F")
     tallies = (
-        previous_class(eligible)
+        previous_class(eligible, long_games=long_games)
         .groupBy("pitcher", F.col("previous").alias("count"))
         .agg(F.count("*").alias("num_count"), fast.alias("n_fast"))
     )

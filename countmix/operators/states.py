@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from countmix.functions import MAX_BALLS, MAX_STRIKES
 from countmix.operators.lookups import unique_lookup
+from countmix.session import written_table
 
 AT_BAT = ["gid", "ab_num"]
 
@@ -55,6 +56,29 @@ def in_pieces(
     return pitches.withColumns({"_at_bat": F.struct(*AT_BAT), "_piece": F.struct(*parts)})
 
 
+def find_long_games(
+    pitches: DataFrame, order: list[str] | None = None, piece: list[Column] | None = None
+) -> DataFrame:
+    """``_long_gid``: the games with pitches in several pieces. No other game has an at-bat of several.
+
+    The list takes one read of the game and order columns and is written, so that Spark knows how
+    short it is.
+    """
+    pieces = in_pieces(pitches, order, piece).groupBy("gid").agg(F.count_distinct("_piece").alias("_pieces"))
+    return written_table(pieces.where("_pieces > 1").select(F.col("gid").alias("_long_gid")), "long_games")
+
+
+def in_long_games(by_piece: DataFrame, long_games: DataFrame | None) -> DataFrame:
+    """The rows of ``by_piece``, a table aggregated by ``_at_bat`` and more, that belong to ``long_games``;
+    all rows without such a list.
+
+    Spark drops the pitches of other games before it aggregates if the list is small enough to broadcast.
+    """
+    if long_games is None:
+        return by_piece
+    return by_piece.join(long_games, F.col("_at_bat.gid").eqNullSafe(F.col("_long_gid")), "left_semi")
+
+
 def _label(balls: str, strikes: str) -> str:
     """:func:`count_label` as SQL text."""
     return f"concat_ws('-', CAST({balls} AS STRING), CAST({strikes} AS STRING))"
@@ -65,6 +89,7 @@ def count_states(
     outcomes: DataFrame | None,
     order: list[str] | None = None,
     piece: list[Column] | None = None,
+    long_games: DataFrame | None = None,
 ) -> DataFrame:
     """Every pitch with the count before it (``balls, strikes, count``) and after it.
 
@@ -80,7 +105,8 @@ def count_states(
     ``event`` to ``simple_event`` and is small; without it every ``simple_event`` is NULL. ``order`` lists the columns that order an at-bat's
     pitches (by default ``pitch_seq, pitch_id``; raw files use ``file_name, line_no``) and
     ``piece`` the expressions that cut an at-bat into ordered pieces; they must never decrease along
-    ``order`` (by default :func:`default_pieces`).
+    ``order`` (by default :func:`default_pieces`). With ``long_games`` (see :func:`find_long_games`), only
+    the pitches of those games are added up by piece.
     """
     order = order or PITCH_ORDER
     keys = ["_at_bat", "_piece"]
@@ -108,7 +134,7 @@ def count_states(
     )
     by_piece = "PARTITION BY _at_bat ORDER BY _piece"
     before = f"OVER ({by_piece} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    offsets = pieces.selectExpr(
+    offsets = in_long_games(pieces, long_games).selectExpr(
         *keys,
         f"coalesce(sum(_balls) {before}, 0) AS _balls_before",
         f"coalesce(sum(_strikes) {before}, 0) AS _strikes_before",

@@ -345,9 +345,9 @@ def pitcher_archetypes(
 
 def sequence_predictivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far fastball use depends on the pitch before, beside how far it depends on the count."""
-    s = Season(spark, base_dir)
+    s = Season(spark, base_dir, list_long_games=True)
     return sequences.sequence_predictivity(
-        scorable(s.clean_log, s.classes), s.ranking, s.directory, s.threshold
+        scorable(s.clean_log, s.classes), s.ranking, s.directory, s.threshold, s.long_games
     )
 
 

@@ -29,7 +29,7 @@ from countmix.operators.scores import (
     qualified_cells,
     score_ranking,
 )
-from countmix.operators.states import count_states, scorable
+from countmix.operators.states import count_states, find_long_games, scorable
 from countmix.session import checkpointed, small_scans, written_table
 from countmix.sources.tables import (
     read_outcome_codes,
@@ -49,6 +49,8 @@ class Season:
     files); ``order`` gives the at-bat order columns and ``dedup=False`` keeps repeated rows.
     ``directory`` (``id, name``) replaces the player list in ``base_dir``. ``outcomes=False`` scores a
     log without an outcome lookup. ``collation`` orders the roster (see :func:`pitcher_roster`).
+    ``list_long_games`` looks for games with long at-bats first, so that no others are searched for them:
+    one more small job, worth it for a log of many games.
     """
 
     def __init__(
@@ -64,6 +66,7 @@ class Season:
         directory: DataFrame | None = None,
         outcomes: bool = True,
         collation: str | None = None,
+        list_long_games: bool = False,
     ):
         self.spark = spark
         self.base_dir = base_dir
@@ -76,6 +79,7 @@ class Season:
         self._directory = directory
         self.has_outcomes = outcomes
         self.collation = collation
+        self.list_long_games = list_long_games
 
     # -- inputs ------------------------------------------------------------------------------
     @cached_property
@@ -124,9 +128,14 @@ class Season:
         with small_scans(self.spark):
             return written_table(self.pitches.drop("des", "tfs", "start_speed"), "clean_log")
 
+    @cached_property
+    def long_games(self) -> DataFrame | None:
+        """The games in which an at-bat can have several pieces, if they are to be listed."""
+        return find_long_games(self.clean_log, self.order, self.piece) if self.list_long_games else None
+
     @cached_property
     def states(self) -> DataFrame:
-        return count_states(self.clean_log, self.outcomes, self.order, self.piece)
+        return count_states(self.clean_log, self.outcomes, self.order, self.piece, self.long_games)
 
     @cached_property
     def ends(self) -> DataFrame:

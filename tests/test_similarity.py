@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countmix.operators import similarity
 from countmix.operators.sequences import previous_class
+from countmix.operators.states import count_states, find_long_games
 from countmix.plans import reports
 
 CELL = "pitcher bigint, count string, ff_p_diff double"
@@ -112,3 +113,31 @@ def test_previous_class_across_pieces_of_a_long_at_bat(spark):
         want[pitch_id] = last.get((gid, ab_num, pitcher), "first")
         last[gid, ab_num, pitcher] = fastball
     assert {r.pitch_id: r.previous for r in got.collect()} == want and got.count() == len(rows)
+
+
+def test_only_long_games_are_searched_for_earlier_pieces(spark):
+    draw = random.Random(11)
+    spans = {"long": range(40), None: [None, *range(40)], "early": range(10), "late": range(30, 40)}
+    rows = [
+        (i, gid, draw.choice([1, 2, None]), draw.choice(spans[gid]), draw.choice([5, 6, None]),
+         draw.choice("FO"), draw.choice(["B", "S", None]))
+        for i, gid in enumerate(draw.choices([*spans], k=300))
+    ]
+    columns = "pitch_id bigint, gid string, ab_num int, pitch_seq bigint, pitcher bigint, fastball string, type string"
+    table = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "'Out' AS event", "3 AS b", "2 AS s", "'R' AS b_hand", "'R' AS p_throws"
+    ).repartition(5)
+    piece = [F.floor(F.col("pitch_seq") / 10)]
+    games = find_long_games(table, piece=piece)
+    assert {r[0] for r in games.collect()} == {"long", None}
+
+    def in_order(found):
+        return sorted(map(str, found.collect()))
+
+    listed = count_states(table, None, piece=piece, long_games=games)
+    assert in_order(listed) == in_order(count_states(table, None, piece=piece))
+    classes = previous_class(table, piece=piece, long_games=games)
+    assert in_order(classes) == in_order(previous_class(table, piece=piece))
+    # The pitches of other games are dropped before they are added up, not after.
+    plan = listed.select("count")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [_at_bat") < plan.index("LeftSemi")
