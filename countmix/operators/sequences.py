sequence_predictivity: find each pitch's predecessor once

Symptom: sequence_predictivity read 712 MB of shuffled data while it wrote 460 MB, for 0.09 GB of input.
Evidence: Three stages each read the same 126 MB exchange and ran the window over an at-bat's pitches again, for the league's weights, the scores and the shares.
Fix: The tallies by previous pitch, at most three rows per pitcher, are checkpointed, as the tallies by count are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1771 -> 1107 s, shuffle 8.22 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 407 MB; at 6 GB of input CPU 8828 -> 4939 s, shuffle 54.68 -> 37.20 GB, spill 0.00 -> 0.00 GB, read 17.56 -> 13.43 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 705 -> 310 MB; with hot keys, at 1 GB of input CPU 1817 -> 1132 s, shuffle 8.35 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 405 MB.

@@ -9,6 +9,7 @@ from countmix.functions import flag_count, share
 from countmix.operators.lookups import name_of
 from countmix.operators.scores import grouped_published_scores
 from countmix.operators.states import PITCH_ORDER, in_long_games, in_pieces
+from countmix.session import checkpointed
 
 FIRST = "first"
 
@@ -54,7 +55,8 @@ def sequence_predictivity(
     place of the count; ``count_score``, the published score itself; and the fastball share after a
     fastball and after an offspeed pitch, NULL if there was none."""
     fast = flag_count(F.col("fastball") == "F")
-    tallies = (
+    # Read three times below: at most three rows per pitcher.
+    tallies = checkpointed(
         previous_class(eligible, long_games=long_games)
         .groupBy("pitcher", F.col("previous").alias("count"))
         .agg(F.count("*").alias("num_count"), fast.alias("n_fast"))

@@ -6,6 +6,7 @@ import os
 
 from countmix.operators.lookups import SIMPLE_PITCH_TYPES, name_of
 from countmix.operators.rates import cell_tallies
+from countmix.plans import reports
 from countmix.plans.season import Season
 from tests.builders import pitch_rows, write_base
 
@@ -71,3 +72,9 @@ def test_tallies_plan_skips_the_unused_outcome_lookup(spark, data_root):
     assert "outcome_codes.parquet" not in text
     scans = [line for line in text.splitlines() if "clean_log" in line]
     assert scans and all("event" not in s.split("ReadSchema")[-1] for s in scans)
+
+
+def test_sequence_scores_read_the_pitches_once(spark, data_root):
+    # What is left to do when the report is read starts from the tallies, not from the pitches.
+    text = _plan(reports.sequence_predictivity(spark, os.path.join(data_root, "sf0.001")))
+    assert "clean_log" not in text
