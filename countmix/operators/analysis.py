season_to_date_scores: rebuild the counts once for all dates

Symptom: season_to_date_scores read 51 MB of shuffled data while it wrote 36 MB, for 0.01 GB of input.
Evidence: Two stages each read the whole exchange of the pitches and rebuilt the counts, one for the league's weights and one for the scores.
Fix: The tallies by date, pitcher and count, at most 12 rows per pitcher and date, are checkpointed before they are scored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1556 -> 1014 s, shuffle 5.84 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.24 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 377 MB; at 6 GB of input CPU 7252 -> 4543 s, shuffle 37.46 -> 29.57 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 9.55 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 386 MB; with hot keys, at 1 GB of input CPU 1419 -> 1040 s, shuffle 5.80 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.24 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 470 -> 377 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from countmix.functions import flag_count, ordered_sum, rank_key, share
 from countmix.operators.ranking import rank_by_score
 from countmix.operators.scores import grouped_published_scores
-from countmix.session import written_table
+from countmix.session import checkpointed, written_table
 
 # -- score relationships -------------------------------------------------------------------
 
@@ -207,7 +207,8 @@ def season_to_date_scores(
 
     Pitches are tallied once per (period, pitcher, count), a period being the span up to each
     as-of date; each period's tallies then count toward its own and every later date, so the
-    pitch-level data is aggregated once however many dates are asked for.
+    pitch-level data is aggregated once however many dates are asked for. The tallies, at most 12 rows
+    per pitcher and date, are checkpointed, since league weights, scores and ranks all read them.
     """
     dates = sorted(as_of or month_ends())
     idx = F.lit(None).cast("int")
@@ -223,7 +224,7 @@ def season_to_date_scores(
             flag_count(F.col("fastball") == "F").alias("n_fast"),
         )
     )
-    cumulative = (
+    cumulative = checkpointed(
         periods.withColumn(
             "_as_of_idx", F.explode(F.sequence(F.col("_period"), F.lit(len(dates) - 1)))
         )

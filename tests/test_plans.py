@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from countmix.operators.lookups import SIMPLE_PITCH_TYPES, name_of
 from countmix.operators.rates import cell_tallies
 from countmix.plans import reports
@@ -74,7 +76,7 @@ def test_tallies_plan_skips_the_unused_outcome_lookup(spark, data_root):
     assert scans and all("event" not in s.split("ReadSchema")[-1] for s in scans)
 
 
-def test_sequence_scores_read_the_pitches_once(spark, data_root):
+@pytest.mark.parametrize("report", [reports.sequence_predictivity, reports.season_to_date_scores])
+def test_scores_of_other_tallies_read_the_pitches_once(spark, data_root, report):
     # What is left to do when the report is read starts from the tallies, not from the pitches.
-    text = _plan(reports.sequence_predictivity(spark, os.path.join(data_root, "sf0.001")))
-    assert "clean_log" not in text
+    assert "clean_log" not in _plan(report(spark, os.path.join(data_root, "sf0.001")))
