split_half_scores: rebuild the counts once for both halves and the season

Symptom: split_half_scores shuffled 650 MB and read 790 MB of shuffled data for 0.09 GB of input.
Evidence: The counts were rebuilt once for the season's ranking and twice for the halves. Each of the two plans also exchanged about a row per at-bat, twice, to find at-bats of several pieces, and there were none.
Fix: The cells are tallied once with the half as part of the key, and the season's tallies are their sums. The games with pitches in several pieces are listed first, so that only their pitches are added up by piece.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1543 -> 801 s, shuffle 8.17 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 373 MB; at 6 GB of input CPU 7181 -> 3524 s, shuffle 53.63 -> 28.16 GB, spill 0.00 -> 0.00 GB, read 15.95 -> 9.55 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 604 -> 386 MB; with hot keys, at 1 GB of input CPU 1847 -> 842 s, shuffle 8.13 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.24 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 373 MB.

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,15 +98,15 @@ def export_gaps(ranking: DataFrame, directory: DataFrame) -> DataFrame:
 # -- split and sensitivity analyses -------------------------------------------------------
 
 
-def split_half_scores(eligible: DataFrame, qualified: DataFrame) -> DataFrame:
+def half_of_at_bats() -> Column:
+    """``'odd'`` or ``'even'``, by the at-bat's number."""
+    return F.when(F.col("ab_num") % 2 == 1, F.lit("odd")).otherwise(F.lit("even"))
+
+
+def split_half_scores(tallies: DataFrame, qualified: DataFrame) -> DataFrame:
     """Published score on odd and on even at-bat numbers, each half weighted by its own league
-    mix, for pitchers qualified on the whole data (no threshold within a half)."""
-    halves = eligible.withColumn(
-        "half", F.when(F.col("ab_num") % 2 == 1, F.lit("odd")).otherwise(F.lit("even"))
-    )
-    tallies = halves.groupBy("half", "pitcher", "count").agg(
-        F.count(F.lit(1)).alias("num_count"), flag_count(F.col("fastball") == "F").alias("n_fast")
-    )
+    mix, for pitchers qualified on the whole data (no threshold within a half). ``tallies`` are the cell
+    tallies of each ``half`` apart (see :func:`half_of_at_bats`)."""
     scored = grouped_published_scores(tallies, ["half"])
     wide = scored.groupBy("pitcher").agg(
         F.max(F.when(F.col("half") == "odd", F.col("mixingscore"))).alias("score_odd"),

@@ -32,6 +32,12 @@ def cell_tallies(eligible: DataFrame, groups: list[str] | None = None) -> DataFr
     return eligible.groupBy(*CELL_KEY, *(groups or [])).agg(*[F.expr(text) for text in sums])
 
 
+def total_tallies(group_tallies: DataFrame) -> DataFrame:
+    """Cell tallies over all groups, from those of each group apart."""
+    sums = ["num_count", "n_fast", *[f"n_{flag}" for flag, _ in REPERTOIRE_TYPES]]
+    return group_tallies.groupBy(*CELL_KEY).agg(*[F.sum(column).alias(column) for column in sums])
+
+
 def count_rates(tallies: DataFrame) -> DataFrame:
     """``ff_p`` (fastball share) and ``num_count`` per observed cell; unseen counts give no row."""
     return tallies.select(

@@ -269,8 +269,8 @@ def export_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_half_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published score on odd and even at-bats separately."""
-    s = Season(spark, base_dir)
-    return an.split_half_scores(s.eligible, s.ranking)
+    s = Season(spark, base_dir, list_long_games=True, groups={"half": an.half_of_at_bats()})
+    return an.split_half_scores(s.group_tallies, s.ranking)
 
 
 def platoon_scores(spark: SparkSession, base_dir: str) -> DataFrame:

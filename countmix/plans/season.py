@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countmix.operators.atbats import at_bat_ends
@@ -22,7 +22,7 @@ from countmix.operators.documents import (
     pitcher_roster,
 )
 from countmix.operators.lookups import name_of, player_directory
-from countmix.operators.rates import cell_tallies, count_rates, league_count_frequency
+from countmix.operators.rates import cell_tallies, count_rates, league_count_frequency, total_tallies
 from countmix.operators.scores import (
     count_deviations,
     predictivity_scores,
@@ -50,7 +50,8 @@ class Season:
     ``directory`` (``id, name``) replaces the player list in ``base_dir``. ``outcomes=False`` scores a
     log without an outcome lookup. ``collation`` orders the roster (see :func:`pitcher_roster`).
     ``list_long_games`` looks for games with long at-bats first, so that no others are searched for them:
-    one more small job, worth it for a log of many games.
+    one more small job, worth it for a log of many games. ``groups`` names expressions over the scorable
+    pitches by which ``group_tallies`` are kept apart, for reports that score parts of the season too.
     """
 
     def __init__(
@@ -67,6 +68,7 @@ class Season:
         outcomes: bool = True,
         collation: str | None = None,
         list_long_games: bool = False,
+        groups: dict[str, Column] | None = None,
     ):
         self.spark = spark
         self.base_dir = base_dir
@@ -80,6 +82,7 @@ class Season:
         self.has_outcomes = outcomes
         self.collation = collation
         self.list_long_games = list_long_games
+        self.groups = groups or {}
 
     # -- inputs ------------------------------------------------------------------------------
     @cached_property
@@ -148,6 +151,11 @@ class Season:
         return scorable(self.states, self.classes)
 
     # -- cell level --------------------------------------------------------------------------
+    @cached_property
+    def group_tallies(self) -> DataFrame:
+        """Cell tallies of each of the ``groups`` apart, checkpointed as ``tallies`` are."""
+        return checkpointed(cell_tallies(self.eligible.withColumns(self.groups), list(self.groups)))
+
     @cached_property
     def tallies(self) -> DataFrame:
         """Cell tallies, the boundary between pitch-level and pitcher-level work.
@@ -155,8 +163,10 @@ class Season:
         Every later stage reads them several times (league weights, qualification, ranks, names),
         so they are checkpointed to the shared checkpoint folder: the pitch-level shuffles run once,
         and a lost executor after this point never sends Spark back to the raw pitches. At most
-        12 rows per pitcher are written.
+        12 rows per pitcher are written. With ``groups``, the tallies of the groups are added up instead.
         """
+        if self.groups:
+            return total_tallies(self.group_tallies)
         return checkpointed(cell_tallies(self.eligible))
 
     @cached_property

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from countmix.operators.analysis import half_of_at_bats
 from countmix.operators.lookups import SIMPLE_PITCH_TYPES, name_of
 from countmix.operators.rates import cell_tallies
 from countmix.plans import reports
@@ -76,7 +77,19 @@ def test_tallies_plan_skips_the_unused_outcome_lookup(spark, data_root):
     assert scans and all("event" not in s.split("ReadSchema")[-1] for s in scans)
 
 
-@pytest.mark.parametrize("report", [reports.sequence_predictivity, reports.season_to_date_scores])
+@pytest.mark.parametrize(
+    "report", [reports.sequence_predictivity, reports.season_to_date_scores, reports.split_half_scores]
+)
 def test_scores_of_other_tallies_read_the_pitches_once(spark, data_root, report):
     # What is left to do when the report is read starts from the tallies, not from the pitches.
     assert "clean_log" not in _plan(report(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_tallies_of_groups_add_up_to_those_of_the_season(spark, scratch):
+    rows = pitch_rows({1: "B/P07 S/P17 X/P07; S/P07 B/P03 X/P17; X/P07", 2: "B/P07 B/P07 X/P17"})
+    rows.append((99, None, None, 1, None, *rows[0][5:]))  # a pitch without game, at-bat or pitcher
+    base = write_base(spark, scratch, rows)
+    grouped = Season(spark, base, groups={"half": half_of_at_bats()})
+    whole = Season(spark, base).tallies
+    assert {r.half for r in grouped.group_tallies.collect()} == {"odd", "even"}
+    assert sorted(map(str, grouped.tallies.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
